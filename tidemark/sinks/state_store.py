@@ -1,0 +1,112 @@
+"""Engagement state: per-content counters, latest events and minute buckets.
+
+Each of the three tables is a ``VersionedTable``.  A batch produces version
+``n`` of each from version ``n - 1`` plus the batch (counts add, latest takes
+the greater row, buckets add per minute), tagged with the batch's identity.
+A batch replayed after a crash finds its tag, recomputes from the version
+before it and rewrites the same version, so increments are never applied twice
+and the version being read is never overwritten.  There is no watermark: a
+late event adds to its own minute however old it is.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.functions.payload import event_payload
+from tidemark.functions.timefmt import minute_bucket, minute_start, plus_seconds
+from tidemark.operators.state import BUCKET_TTL_SECONDS, LAST_TTL_SECONDS
+from tidemark.schemas import ENRICHED_COLUMNS
+from tidemark.sinks.versioned import VersionedTable
+
+LATEST_ORDER = ["event_ts", "event_id"]
+
+
+class EngagementState:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        root = root.rstrip("/")
+        self.counts = VersionedTable(spark, f"{root}/content_count")
+        self.latest = VersionedTable(spark, f"{root}/content_last")
+        self.buckets = VersionedTable(spark, f"{root}/minute_counts")
+
+    @staticmethod
+    def _base(table: VersionedTable, tag: str) -> tuple[DataFrame | None, int | None]:
+        """The version a batch builds on, and the version number it writes."""
+        done = table.version_of(tag)
+        if done is not None:
+            return (table.read(done - 1) if done > 0 else None), done
+        return table.read(), None
+
+    def apply(self, batch: DataFrame, tag: str) -> None:
+        """Folds a batch of accepted enriched rows (with ``accepted_at``) in."""
+        batch = batch.select(*ENRICHED_COLUMNS, "accepted_at")
+
+        counts = batch.groupBy("content_id").agg(F.count(F.lit(1)).alias("event_count"))
+        base, version = self._base(self.counts, tag)
+        if base is not None:
+            counts = (
+                base.unionByName(counts)
+                .groupBy("content_id")
+                .agg(F.sum("event_count").cast("bigint").alias("event_count"))
+            )
+        self.counts.commit(counts.checkpoint(eager=True), version, tag)
+
+        rest = [c for c in ENRICHED_COLUMNS if c not in LATEST_ORDER] + ["accepted_at"]
+        latest = batch.select(*ENRICHED_COLUMNS, "accepted_at", F.col("accepted_at").alias("last_written"))
+        base, version = self._base(self.latest, tag)
+        if base is not None:
+            latest = base.unionByName(latest)
+        latest = latest.groupBy("content_id").agg(
+            F.max(F.struct(*LATEST_ORDER, *rest)).alias("_row"), F.max("last_written").alias("last_written")
+        )
+        latest = latest.select(
+            *[F.col(f"_row.{c}").alias(c) for c in ENRICHED_COLUMNS], F.col("_row.accepted_at").alias("accepted_at"), "last_written"
+        )
+        self.latest.commit(latest.checkpoint(eager=True), version, tag)
+
+        buckets = batch.groupBy(minute_start(F.col("event_ts")).alias("minute"), "content_id").agg(
+            F.count(F.lit(1)).alias("score"), F.max("accepted_at").alias("last_written")
+        )
+        base, version = self._base(self.buckets, tag)
+        if base is not None:
+            buckets = (
+                base.unionByName(buckets)
+                .groupBy("minute", "content_id")
+                .agg(F.sum("score").cast("bigint").alias("score"), F.max("last_written").alias("last_written"))
+            )
+        self.buckets.commit(buckets.checkpoint(eager=True), version, tag)
+
+    def bucket_table(self) -> DataFrame | None:
+        """Buckets with the whole bucket's expiry: last write of any member + 15 min."""
+        buckets = self.buckets.read()
+        if buckets is None:
+            return None
+        renewed = buckets.groupBy("minute").agg(plus_seconds(F.max("last_written"), BUCKET_TTL_SECONDS).alias("expires_at"))
+        return buckets.join(renewed, "minute").select("minute", "content_id", "score", "expires_at")
+
+    def records_for(self, batch: DataFrame) -> DataFrame:
+        """Store records with absolute values for every key the batch touched."""
+        contents = batch.select("content_id").distinct()
+        minutes = batch.select(minute_start(F.col("event_ts")).alias("minute")).distinct()
+        last = self.latest.read().join(contents, "content_id", "left_semi")
+        last_rows = last.select(
+            F.concat(F.lit("content:last:"), F.col("content_id").cast("string")).alias("key"),
+            F.lit(None).cast("string").alias("member"),
+            event_payload().alias("value"),
+            plus_seconds(F.col("last_written"), LAST_TTL_SECONDS).alias("expires_at"),
+        )
+        count_rows = self.counts.read().join(contents, "content_id", "left_semi").select(
+            F.concat(F.lit("content:count:"), F.col("content_id").cast("string")).alias("key"),
+            F.lit(None).cast("string").alias("member"),
+            F.col("event_count").cast("string").alias("value"),
+            F.lit(None).cast("timestamp").alias("expires_at"),
+        )
+        bucket_rows = self.bucket_table().join(minutes, "minute", "left_semi").select(
+            F.concat(F.lit("top:content:bucket:"), minute_bucket(F.col("minute"))).alias("key"),
+            F.col("content_id").cast("string").alias("member"),
+            F.col("score").cast("string").alias("value"),
+            "expires_at",
+        )
+        return last_rows.unionByName(count_rows).unionByName(bucket_rows)

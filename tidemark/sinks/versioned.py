@@ -1,0 +1,69 @@
+"""A folder of immutable versions plus a log naming the committed ones.
+
+Writers never overwrite the version they read: version ``n`` is written from
+version ``n - 1`` into its own folder, and only after the write has committed is
+``n`` added to the log.  Readers take the highest logged version, so they see
+the old state or the new one, never a mix, and a crash mid-write leaves the
+last committed version in place.  Uncommitted folders are ignored.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log_path = f"{self.root}/_versions"
+
+    def latest_version(self) -> int | None:
+        try:
+            row = self.spark.read.parquet(self.log_path).agg(F.max("version")).first()
+        except AnalysisException:
+            return None
+        return None if row is None or row[0] is None else int(row[0])
+
+    def version_path(self, version: int) -> str:
+        return f"{self.root}/v={version:08d}"
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        version = self.latest_version() if version is None else version
+        if version is None:
+            return None
+        entry = (
+            self.spark.read.parquet(self.log_path)
+            .where(F.col("version") == version)
+            .orderBy(F.col("committed_at").desc())
+            .first()
+        )
+        return self.spark.read.parquet(entry["path"])
+
+    def version_of(self, tag: str) -> int | None:
+        """The version a batch tagged ``tag`` produced, if it was committed."""
+        try:
+            row = self.spark.read.parquet(self.log_path).where(F.col("tag") == tag).agg(F.max("version")).first()
+        except AnalysisException:
+            return None
+        return None if row is None or row[0] is None else int(row[0])
+
+    def commit(self, rows: DataFrame, version: int | None = None, tag: str | None = None) -> int:
+        """Writes ``rows`` as the next version (or as ``version``) and logs it.
+
+        Rewriting a version that was already logged (a replay) writes the same
+        rows to a fresh folder of the same version number; readers take the
+        newest entry of the log.  ``tag`` names the batch that produced it.
+        """
+        if version is None:
+            latest = self.latest_version()
+            version = 0 if latest is None else latest + 1
+        path = f"{self.version_path(version)}/w={uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(path)
+        entry = self.spark.createDataFrame([(version, tag, path)], "version int, tag string, path string")
+        entry.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.log_path)
+        return version
