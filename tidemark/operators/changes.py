@@ -28,7 +28,13 @@ def decode_changes(messages: DataFrame, keep_text: bool = False) -> DataFrame:
     """
     text = _value_text()
     env = F.from_json(text, ENVELOPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED_COLUMN})
-    parsed = messages.select("topic", "partition", "offset", "timestamp", text.alias("_text"), env.alias("_env"))
+    # The one-row generator is a barrier: filters on decoded fields stay above
+    # it instead of being pushed down with the parse inlined into each of them,
+    # so every value is parsed exactly once.
+    row = F.struct(
+        F.col("topic"), F.col("partition"), F.col("offset"), F.col("timestamp"), text.alias("_text"), env.alias("_env")
+    )
+    parsed = messages.select(F.inline(F.array(row)))
     broken = F.col("_text").isNotNull() & (
         F.col("_env").isNull()
         | F.when(F.col(f"_env.{MALFORMED_COLUMN}").isNotNull(), F.try_parse_json(F.col("_text")).isNull()).otherwise(

@@ -101,6 +101,21 @@ def in_time_range(events: DataFrame, start=None, end=None) -> DataFrame:
     return events
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` spread round-robin over at least ``min_partitions`` tasks when its
+    scan yields fewer splits (a few large row groups); otherwise unchanged.
+
+    Used before JSON decoding, the costly per-row step, so that it runs on
+    every core.  A scan of a large topic already has many splits and is left
+    alone, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_change_messages(spark: SparkSession, source: str) -> DataFrame:
-    """The landed change topic as a batch table, in the broker source's columns."""
-    return spark.read.parquet(source)
+    """The landed change topic as a batch table, in the broker source's columns,
+    spread over the cluster's cores for decoding."""
+    return spread(spark.read.parquet(source))
