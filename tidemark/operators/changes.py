@@ -112,25 +112,26 @@ def check_required(flat: DataFrame) -> DataFrame:
     return flat.withColumn("reject_reason", reject_reason())
 
 
-def valid_inserts(messages: DataFrame, ops: Sequence[str] = ("c",)) -> DataFrame:
-    """Valid insert events of raw messages, with their topic, partition and offset."""
-    flat = flatten_events(keep_inserts(decode_changes(messages), ops), keep_topic=True)
+def valid_from_decoded(decoded: DataFrame, ops: Sequence[str] = ("c",)) -> DataFrame:
+    """Valid insert events of decoded messages, with topic, partition and offset."""
+    flat = flatten_events(keep_inserts(decoded.drop("raw_value"), ops), keep_topic=True)
     cond = F.lit(True)
     for name in REQUIRED_FIELDS:
         cond = cond & F.col(name).isNotNull()
     return flat.where(cond)
 
 
-def quarantine_rejects(messages: DataFrame, ops: Sequence[str] = ("c",)) -> DataFrame:
-    """Messages that cannot become events, once per message, with a reason.
+def valid_inserts(messages: DataFrame, ops: Sequence[str] = ("c",)) -> DataFrame:
+    """Valid insert events of raw messages, with their topic, partition and offset."""
+    return valid_from_decoded(decode_changes(messages), ops)
 
-    ``corrupt_json`` for a value that is not valid JSON; ``missing_<field>`` for
-    an insert whose first missing required field is ``<field>`` (wrong types and
-    unparseable times count as missing).  Null values, other operations, wrapped
-    envelopes and inserts without an after image are not rejects.  Repeated
-    landings of one message (same topic, partition and offset) count once.
+
+def rejects_from_decoded(decoded: DataFrame, ops: Sequence[str] = ("c",)) -> DataFrame:
+    """The reject rows of messages decoded with ``keep_text=True``.
+
+    Rejects are rare, so repeated landings of a message are removed after the
+    filter, on a handful of rows, instead of shuffling every message.
     """
-    with_text = decode_changes(messages.dropDuplicates(MESSAGE_IDENTITY), keep_text=True)
     event_ts = parse_event_ts(F.col("event_ts_text"))
     missing = F.lit(None).cast("string")
     for name in reversed(REQUIRED_FIELDS):
@@ -139,6 +140,19 @@ def quarantine_rejects(messages: DataFrame, ops: Sequence[str] = ("c",)) -> Data
     reason = F.when(F.col("corrupt"), F.lit("corrupt_json")).when(
         F.col("op").isin(list(ops)) & F.col("has_after"), missing
     )
-    return with_text.select(
+    rejects = decoded.select(
         "topic", "partition", "offset", "timestamp", "raw_value", reason.alias("reject_reason")
     ).where(F.col("reject_reason").isNotNull())
+    return rejects.dropDuplicates(MESSAGE_IDENTITY)
+
+
+def quarantine_rejects(messages: DataFrame, ops: Sequence[str] = ("c",)) -> DataFrame:
+    """Messages that cannot become events, once per message, with a reason.
+
+    ``corrupt_json`` for a value that is not valid JSON; ``missing_<field>`` for
+    an insert whose first missing required field is ``<field>`` (wrong types and
+    unparseable times count as missing).  Null values, other operations, wrapped
+    envelopes and inserts without an after image are not rejects.  Repeated
+    landings of one message (same topic, partition and offset) count once.
+    """
+    return rejects_from_decoded(decode_changes(messages, keep_text=True), ops)

@@ -134,9 +134,9 @@ def run_fan_out_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The per-batch handler's key-value store after the topic has been fanned out."""
+    """The key-value view the per-batch handler leaves, at the last batch's time."""
     _, pipeline = replay_topic(spark, tables_dir, "fan-out", fan_out=True, with_transport=True)
-    return pipeline.store.entries()
+    return pipeline.served()
 
 
 def run_stream_content_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

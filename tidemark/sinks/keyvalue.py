@@ -48,7 +48,7 @@ class TableKeyValueStore:
         if keys:
             touched = touched.unionByName(self.spark.createDataFrame([(k,) for k in keys], "key string")).distinct()
         kept = self.entries().join(touched, "key", "left_anti")
-        return self.table.commit(kept.unionByName(records).checkpoint(eager=True), version)
+        return self.table.commit(kept.unionByName(records), version)
 
 
 def _ttl(expires_at, now: dt.datetime) -> int | None:

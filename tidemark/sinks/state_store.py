@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.payload import event_payload
-from tidemark.functions.timefmt import minute_bucket, minute_start, plus_seconds
+from tidemark.functions.timefmt import minute_bucket, minute_start, parse_instant, plus_seconds
 from tidemark.operators.state import BUCKET_TTL_SECONDS, LAST_TTL_SECONDS
 from tidemark.schemas import ENRICHED_COLUMNS
 from tidemark.sinks.versioned import VersionedTable
@@ -51,7 +51,7 @@ class EngagementState:
                 .groupBy("content_id")
                 .agg(F.sum("event_count").cast("bigint").alias("event_count"))
             )
-        self.counts.commit(counts.checkpoint(eager=True), version, tag)
+        self.counts.commit(counts, version, tag)
 
         rest = [c for c in ENRICHED_COLUMNS if c not in LATEST_ORDER] + ["accepted_at"]
         latest = batch.select(*ENRICHED_COLUMNS, "accepted_at", F.col("accepted_at").alias("last_written"))
@@ -64,7 +64,7 @@ class EngagementState:
         latest = latest.select(
             *[F.col(f"_row.{c}").alias(c) for c in ENRICHED_COLUMNS], F.col("_row.accepted_at").alias("accepted_at"), "last_written"
         )
-        self.latest.commit(latest.checkpoint(eager=True), version, tag)
+        self.latest.commit(latest, version, tag)
 
         buckets = batch.groupBy(minute_start(F.col("event_ts")).alias("minute"), "content_id").agg(
             F.count(F.lit(1)).alias("score"), F.max("accepted_at").alias("last_written")
@@ -76,7 +76,7 @@ class EngagementState:
                 .groupBy("minute", "content_id")
                 .agg(F.sum("score").cast("bigint").alias("score"), F.max("last_written").alias("last_written"))
             )
-        self.buckets.commit(buckets.checkpoint(eager=True), version, tag)
+        self.buckets.commit(buckets, version, tag)
 
     def bucket_table(self) -> DataFrame | None:
         """Buckets with the whole bucket's expiry: last write of any member + 15 min."""
@@ -86,27 +86,40 @@ class EngagementState:
         renewed = buckets.groupBy("minute").agg(plus_seconds(F.max("last_written"), BUCKET_TTL_SECONDS).alias("expires_at"))
         return buckets.join(renewed, "minute").select("minute", "content_id", "score", "expires_at")
 
-    def records_for(self, batch: DataFrame) -> DataFrame:
-        """Store records with absolute values for every key the batch touched."""
-        contents = batch.select("content_id").distinct()
-        minutes = batch.select(minute_start(F.col("event_ts")).alias("minute")).distinct()
-        last = self.latest.read().join(contents, "content_id", "left_semi")
+    def records_for(self, batch: DataFrame | None = None) -> DataFrame:
+        """Store records with absolute values for every key the batch touched
+        (every key when ``batch`` is None), each with its expiry."""
+        last = self.latest.read()
+        counts = self.counts.read()
+        buckets = self.bucket_table()
+        if batch is not None:
+            contents = batch.select("content_id").distinct()
+            minutes = batch.select(minute_start(F.col("event_ts")).alias("minute")).distinct()
+            last = last.join(contents, "content_id", "left_semi")
+            counts = counts.join(contents, "content_id", "left_semi")
+            buckets = buckets.join(minutes, "minute", "left_semi")
         last_rows = last.select(
             F.concat(F.lit("content:last:"), F.col("content_id").cast("string")).alias("key"),
             F.lit(None).cast("string").alias("member"),
             event_payload().alias("value"),
             plus_seconds(F.col("last_written"), LAST_TTL_SECONDS).alias("expires_at"),
         )
-        count_rows = self.counts.read().join(contents, "content_id", "left_semi").select(
+        count_rows = counts.select(
             F.concat(F.lit("content:count:"), F.col("content_id").cast("string")).alias("key"),
             F.lit(None).cast("string").alias("member"),
             F.col("event_count").cast("string").alias("value"),
             F.lit(None).cast("timestamp").alias("expires_at"),
         )
-        bucket_rows = self.bucket_table().join(minutes, "minute", "left_semi").select(
+        bucket_rows = buckets.select(
             F.concat(F.lit("top:content:bucket:"), minute_bucket(F.col("minute"))).alias("key"),
             F.col("content_id").cast("string").alias("member"),
             F.col("score").cast("string").alias("value"),
             "expires_at",
         )
         return last_rows.unionByName(count_rows).unionByName(bucket_rows)
+
+    def served(self, now) -> DataFrame:
+        """What the key-value store serves at ``now``: every record not yet expired."""
+        at = F.lit(parse_instant(now))
+        records = self.records_for()
+        return records.where(F.col("expires_at").isNull() | (F.col("expires_at") > at))

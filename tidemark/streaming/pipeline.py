@@ -24,13 +24,15 @@ import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_BROADCAST_MAX_ROWS
 from tidemark.functions.payload import event_payload
-from tidemark.operators.changes import quarantine_rejects, valid_inserts
+from tidemark.functions.timefmt import parse_instant
+from tidemark.operators.changes import decode_changes, rejects_from_decoded, valid_from_decoded
 from tidemark.operators.dedup import DEFAULT_TTL_SECONDS, accept_first_copies
 from tidemark.operators.enrich import enrich
 from tidemark.operators.ranking import top_content
@@ -40,6 +42,7 @@ from tidemark.sinks.accepted import AcceptedSet
 from tidemark.sinks.analytics import append_enriched
 from tidemark.sinks.http import post_batches
 from tidemark.sinks.keyvalue import TableKeyValueStore, publish_state
+from tidemark.sources.tables import spread
 from tidemark.sinks.state_store import EngagementState
 
 
@@ -118,6 +121,7 @@ class EngagementPipeline:
         self.state = EngagementState(spark, layout.state)
         self.store = TableKeyValueStore(spark, layout.store)
         self.batches_seen = 0
+        self.last_batch_time: dt.datetime | None = None
 
     def tag(self, batch_id: int) -> str:
         return f"{self.writer_id}/{batch_id}"
@@ -133,37 +137,56 @@ class EngagementPipeline:
             .parquet(path)
         )
 
-    def accept(self, messages: DataFrame, batch_id: int) -> DataFrame:
-        """Accepted, enriched copies of a batch, with ``accepted_at``."""
-        copies = valid_inserts(messages, self.ops)
+    def accept(self, decoded: DataFrame, batch_id: int) -> DataFrame:
+        """Accepted, enriched copies of a decoded batch, with ``accepted_at``."""
+        copies = valid_from_decoded(decoded, self.ops)
         prior = self.accepted.prior_for(copies, self.writer_id, batch_id)
         accepted = accept_first_copies(copies, self.ttl_seconds, prior)
         rows = accepted.select(*EVENT_COLUMNS, "accepted_at")
         content = self.content_reader(self.spark)
-        return enrich(rows, content, self.broadcast_max_rows).checkpoint(eager=True)
+        return enrich(rows, content, self.broadcast_max_rows)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         self.batches_seen += 1
-        messages = batch.checkpoint(eager=True)
-        self._write_partition(quarantine_rejects(messages, self.ops), self.layout.rejects, batch_id)
-        enriched = self.accept(messages, batch_id)
-        if enriched.isEmpty():
-            return
-        append_enriched(enriched, self.layout.analytics, batch_id, self.writer_id, ENRICHED_COLUMNS + ["accepted_at"])
-        self.accepted.record(enriched, self.writer_id, batch_id)
-        if not self.fan_out:
-            return
-        batch_time = messages.agg(F.max("timestamp")).first()[0]
-        self.state.apply(enriched, self.tag(batch_id))
-        records = self.state.records_for(enriched).checkpoint(eager=True)
-        self.store.publish(records)
-        if self.kv_client_factory is not None:
-            publish_state(records, self.kv_client_factory, now=batch_time)
-        self.refresh_leaderboard(batch_time)
-        if self.transport is not None:
-            self.post(enriched, batch_id)
+        held: list[DataFrame] = []
+
+        def hold(df: DataFrame) -> DataFrame:
+            held.append(df.persist(StorageLevel.MEMORY_AND_DISK))
+            return held[-1]
+
+        try:
+            decoded = hold(decode_changes(spread(batch), keep_text=True))
+            self._write_partition(rejects_from_decoded(decoded, self.ops), self.layout.rejects, batch_id)
+            enriched = hold(self.accept(decoded, batch_id))
+            if enriched.isEmpty():
+                return
+            columns = ENRICHED_COLUMNS + ["accepted_at"]
+            append_enriched(enriched, self.layout.analytics, batch_id, self.writer_id, columns)
+            self.accepted.record(enriched, self.writer_id, batch_id)
+            if not self.fan_out:
+                return
+            batch_time = decoded.agg(F.max("timestamp")).first()[0]
+            self.last_batch_time = batch_time
+            self.state.apply(enriched, self.tag(batch_id))
+            if self.kv_client_factory is not None:
+                publish_state(self.state.records_for(enriched), self.kv_client_factory, now=batch_time)
+            self.refresh_leaderboard(batch_time)
+            if self.transport is not None:
+                self.post(enriched, batch_id)
+        finally:
+            for df in held:
+                df.unpersist()
+
+    def served(self, now=None) -> DataFrame:
+        """The key-value view at ``now`` (default: the last batch's time): latest
+        events, counters and minute buckets from the state, and the stored
+        leaderboard, all without expired entries."""
+        now = now or self.last_batch_time
+        at = F.lit(parse_instant(now))
+        board = self.store.live(now)
+        return self.state.served(now).unionByName(board).where(F.col("expires_at").isNull() | (F.col("expires_at") > at))
 
     def leaderboard_scores(self, as_of) -> DataFrame:
         """Per content, the sum of its live buckets in the trailing ten minutes."""
