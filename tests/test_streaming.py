@@ -57,10 +57,10 @@ def test_stream_in_many_batches_equals_model(spark, odd):
     assert_counter_equal(rows_of(got, COLS), model_rows(want, COLS))
 
     counts = Counter(r["content_id"] for r in want)
-    state = {r["content_id"]: r["event_count"] for r in pipeline.state.counts.read().collect()}
+    state = {r["content_id"]: r["event_count"] for r in pipeline.state.counts().collect()}
     assert state == dict(counts)
     buckets = Counter((norm(model.minute(r["event_ts"])), r["content_id"]) for r in want)
-    got_b = Counter({(norm(r["minute"]), r["content_id"]): r["score"] for r in pipeline.state.buckets.read().collect()})
+    got_b = Counter({(norm(r["minute"]), r["content_id"]): r["score"] for r in pipeline.state.minute_counts().collect()})
     assert got_b == buckets
 
     # Replaying the last batch through the handler changes no table.
@@ -68,7 +68,7 @@ def test_stream_in_many_batches_equals_model(spark, odd):
     last = spark.read.parquet(f"{folder}/006")
     pipeline(last, 5)
     assert rows_of(streams.analytics_rows(spark, PipelineLayout(root)), COLS) == before
-    assert {r["content_id"]: r["event_count"] for r in pipeline.state.counts.read().collect()} == dict(counts)
+    assert {r["content_id"]: r["event_count"] for r in pipeline.state.counts().collect()} == dict(counts)
 
 
 def test_snapshot_load_admits_reads(spark, odd):

@@ -18,6 +18,7 @@ which cuts the lineage and survives executor loss.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -36,10 +37,16 @@ def _first_copies(pending: DataFrame, payload: list[str]) -> DataFrame:
     return pending.groupBy("event_id").agg(first, F.max("timestamp").alias("_latest"))
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the checkpoint folder, with its lineage cut."""
+    return df.checkpoint(eager=True)
+
+
 def accept_first_copies(
     copies: DataFrame,
     ttl_seconds: int | None = DEFAULT_TTL_SECONDS,
     prior: DataFrame | None = None,
+    materialize: Callable[[DataFrame], DataFrame] = checkpointed,
 ) -> DataFrame:
     """Accepted copies of ``copies`` with ``accepted_at`` (the copy's timestamp).
 
@@ -49,7 +56,9 @@ def accept_first_copies(
     acceptances as ``(event_id, accepted_at)`` rows, from the shared accepted
     table; copies are judged against each id's latest one.  The result does not
     depend on how the copies were split into batches, as long as batches arrive
-    in order.  The returned DataFrame is materialized in the checkpoint folder.
+    in order.  Each round's result is materialized with ``materialize``: by
+    default a checkpoint in the shared folder; a stream handler that releases
+    its data at the end of the batch passes ``persist`` instead.
     """
     checkpoint_root(copies.sparkSession)
     msgs = copies.dropDuplicates(MESSAGE_IDENTITY)
@@ -68,7 +77,7 @@ def accept_first_copies(
 
     rounds: list[DataFrame] = []
     while True:
-        agg = _first_copies(pending, payload).checkpoint(eager=True)
+        agg = materialize(_first_copies(pending, payload))
         rounds.append(agg)
         if ttl_seconds is None:
             break

@@ -128,6 +128,5 @@ def run_stream_then_backfill(spark: SparkSession, tables_dir: str, start=DEFAULT
     """Per-content counts after the stream and then a backfill share one accepted set."""
     layout = _stream_then_layout(spark, tables_dir, "stream-then-backfill")
     backfill(spark, history(spark, tables_dir), content(spark, tables_dir), start, end, layout)
-    counts = EngagementState(spark, layout.state).counts.read()
-    return counts.select("content_id", F.col("event_count").cast("bigint"))
+    return EngagementState(spark, layout.state).counts()
 

@@ -142,19 +142,19 @@ def run_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_stream_content_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time accepted copies per content, kept as versioned stream state."""
     _, pipeline = replay_topic(spark, tables_dir, "stream-content-counts", fan_out=True)
-    return pipeline.state.counts.read().select("content_id", F.col("event_count").cast("bigint"))
+    return pipeline.state.counts()
 
 
 def run_stream_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted copies per content and minute of event time, late ones included."""
     _, pipeline = replay_topic(spark, tables_dir, "stream-minute-counts", fan_out=True)
-    return pipeline.state.buckets.read().select("minute", "content_id", F.col("score").cast("bigint"))
+    return pipeline.state.minute_counts()
 
 
 def run_stream_latest_per_content(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest accepted event per content by event time, kept as stream state."""
     _, pipeline = replay_topic(spark, tables_dir, "stream-latest", fan_out=True)
-    return pipeline.state.latest.read().select(*ENRICHED_COLUMNS, "accepted_at")
+    return pipeline.state.latest().select(*ENRICHED_COLUMNS, "accepted_at")
 
 
 def run_read_change_stream(spark: SparkSession, tables_dir: str, starting_offsets="earliest") -> DataFrame:

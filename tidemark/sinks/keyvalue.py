@@ -46,7 +46,8 @@ class TableKeyValueStore:
         records = records.select("key", "member", "value", "expires_at")
         touched = records.select("key").distinct()
         if keys:
-            touched = touched.unionByName(self.spark.createDataFrame([(k,) for k in keys], "key string")).distinct()
+            listed = self.spark.range(1).select(F.explode(F.array(*[F.lit(k) for k in keys])).alias("key"))
+            touched = touched.unionByName(listed).distinct()
         kept = self.entries().join(touched, "key", "left_anti")
         return self.table.commit(kept.unionByName(records), version)
 

@@ -24,16 +24,19 @@ LATEST_ORDER = ["event_ts", "event_id"]
 
 
 class EngagementState:
+    """Two versioned tables: per content (count, latest row, last write) and per
+    minute bucket (count, last write)."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         root = root.rstrip("/")
-        self.counts = VersionedTable(spark, f"{root}/content_count")
-        self.latest = VersionedTable(spark, f"{root}/content_last")
+        self.contents = VersionedTable(spark, f"{root}/contents")
         self.buckets = VersionedTable(spark, f"{root}/minute_counts")
 
     @staticmethod
     def _base(table: VersionedTable, tag: str) -> tuple[DataFrame | None, int | None]:
         """The version a batch builds on, and the version number it writes."""
+        table.refresh()
         done = table.version_of(tag)
         if done is not None:
             return (table.read(done - 1) if done > 0 else None), done
@@ -42,29 +45,24 @@ class EngagementState:
     def apply(self, batch: DataFrame, tag: str) -> None:
         """Folds a batch of accepted enriched rows (with ``accepted_at``) in."""
         batch = batch.select(*ENRICHED_COLUMNS, "accepted_at")
-
-        counts = batch.groupBy("content_id").agg(F.count(F.lit(1)).alias("event_count"))
-        base, version = self._base(self.counts, tag)
+        rest = [c for c in ENRICHED_COLUMNS if c not in LATEST_ORDER] + ["accepted_at"]
+        contents = batch.groupBy("content_id").agg(
+            F.count(F.lit(1)).alias("event_count"),
+            F.max(F.struct(*LATEST_ORDER, *rest)).alias("latest"),
+            F.max("accepted_at").alias("last_written"),
+        )
+        base, version = self._base(self.contents, tag)
         if base is not None:
-            counts = (
-                base.unionByName(counts)
+            contents = (
+                base.unionByName(contents)
                 .groupBy("content_id")
-                .agg(F.sum("event_count").cast("bigint").alias("event_count"))
+                .agg(
+                    F.sum("event_count").cast("bigint").alias("event_count"),
+                    F.max("latest").alias("latest"),
+                    F.max("last_written").alias("last_written"),
+                )
             )
-        self.counts.commit(counts, version, tag)
-
-        rest = [c for c in ENRICHED_COLUMNS if c not in LATEST_ORDER] + ["accepted_at"]
-        latest = batch.select(*ENRICHED_COLUMNS, "accepted_at", F.col("accepted_at").alias("last_written"))
-        base, version = self._base(self.latest, tag)
-        if base is not None:
-            latest = base.unionByName(latest)
-        latest = latest.groupBy("content_id").agg(
-            F.max(F.struct(*LATEST_ORDER, *rest)).alias("_row"), F.max("last_written").alias("last_written")
-        )
-        latest = latest.select(
-            *[F.col(f"_row.{c}").alias(c) for c in ENRICHED_COLUMNS], F.col("_row.accepted_at").alias("accepted_at"), "last_written"
-        )
-        self.latest.commit(latest, version, tag)
+        self.contents.commit(contents, version, tag)
 
         buckets = batch.groupBy(minute_start(F.col("event_ts")).alias("minute"), "content_id").agg(
             F.count(F.lit(1)).alias("score"), F.max("accepted_at").alias("last_written")
@@ -78,6 +76,28 @@ class EngagementState:
             )
         self.buckets.commit(buckets, version, tag)
 
+    def counts(self) -> DataFrame | None:
+        """All-time accepted copies per content."""
+        table = self.contents.read()
+        return None if table is None else table.select("content_id", F.col("event_count").cast("bigint"))
+
+    def latest(self) -> DataFrame | None:
+        """Per content, the latest row by (event_ts, event_id), its ``accepted_at``
+        and the content's last write."""
+        table = self.contents.read()
+        if table is None:
+            return None
+        return table.select(
+            *[F.col(f"latest.{c}").alias(c) for c in ENRICHED_COLUMNS],
+            F.col("latest.accepted_at").alias("accepted_at"),
+            "last_written",
+        )
+
+    def minute_counts(self) -> DataFrame | None:
+        """Per minute of event time and content, the accepted copies."""
+        table = self.buckets.read()
+        return None if table is None else table.select("minute", "content_id", F.col("score").cast("bigint"))
+
     def bucket_table(self) -> DataFrame | None:
         """Buckets with the whole bucket's expiry: last write of any member + 15 min."""
         buckets = self.buckets.read()
@@ -89,8 +109,8 @@ class EngagementState:
     def records_for(self, batch: DataFrame | None = None) -> DataFrame:
         """Store records with absolute values for every key the batch touched
         (every key when ``batch`` is None), each with its expiry."""
-        last = self.latest.read()
-        counts = self.counts.read()
+        last = self.latest()
+        counts = self.counts()
         buckets = self.bucket_table()
         if batch is not None:
             contents = batch.select("content_id").distinct()

@@ -2,13 +2,17 @@
 
 Writers never overwrite the version they read: version ``n`` is written from
 version ``n - 1`` into its own folder, and only after the write has committed is
-``n`` added to the log.  Readers take the highest logged version, so they see
-the old state or the new one, never a mix, and a crash mid-write leaves the
-last committed version in place.  Uncommitted folders are ignored.
+``n`` added to the log.  Readers take the newest logged entry, so they see the
+old state or the new one, never a mix, and a crash mid-write leaves the last
+committed version in place.  Unlogged folders are ignored.
+
+The log is small (one row per version) and is read once per table object; the
+object then tracks its own commits.  One writer per table at a time.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -21,13 +25,36 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_versions"
+        self._log: list[tuple[int, str | None, str, int]] | None = None
+
+    def refresh(self) -> None:
+        """Forgets the cached log, so the next call reads it again (after
+        another writer, such as a backfill, may have committed)."""
+        self._log = None
+
+    def _entries(self) -> list[tuple[int, str | None, str, int]]:
+        if self._log is None:
+            try:
+                rows = self.spark.read.parquet(self.log_path).collect()
+            except AnalysisException:
+                rows = []
+            self._log = sorted(
+                (int(r["version"]), r["tag"], r["path"], int(r["committed_micros"])) for r in rows
+            )
+        return self._log
+
+    def _newest(self, version: int) -> str | None:
+        paths = [e for e in self._entries() if e[0] == version]
+        return max(paths, key=lambda e: e[3])[2] if paths else None
 
     def latest_version(self) -> int | None:
-        try:
-            row = self.spark.read.parquet(self.log_path).agg(F.max("version")).first()
-        except AnalysisException:
-            return None
-        return None if row is None or row[0] is None else int(row[0])
+        entries = self._entries()
+        return entries[-1][0] if entries else None
+
+    def version_of(self, tag: str) -> int | None:
+        """The version a batch tagged ``tag`` produced, if it was committed."""
+        versions = [e[0] for e in self._entries() if e[1] == tag]
+        return max(versions) if versions else None
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/v={version:08d}"
@@ -36,21 +63,8 @@ class VersionedTable:
         version = self.latest_version() if version is None else version
         if version is None:
             return None
-        entry = (
-            self.spark.read.parquet(self.log_path)
-            .where(F.col("version") == version)
-            .orderBy(F.col("committed_at").desc())
-            .first()
-        )
-        return self.spark.read.parquet(entry["path"])
-
-    def version_of(self, tag: str) -> int | None:
-        """The version a batch tagged ``tag`` produced, if it was committed."""
-        try:
-            row = self.spark.read.parquet(self.log_path).where(F.col("tag") == tag).agg(F.max("version")).first()
-        except AnalysisException:
-            return None
-        return None if row is None or row[0] is None else int(row[0])
+        path = self._newest(version)
+        return None if path is None else self.spark.read.parquet(path)
 
     def commit(self, rows: DataFrame, version: int | None = None, tag: str | None = None) -> int:
         """Writes ``rows`` as the next version (or as ``version``) and logs it.
@@ -64,6 +78,14 @@ class VersionedTable:
             version = 0 if latest is None else latest + 1
         path = f"{self.version_path(version)}/w={uuid.uuid4().hex[:12]}"
         rows.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(version, tag, path)], "version int, tag string, path string")
-        entry.withColumn("committed_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(self.log_path)
+        now = time.time_ns() // 1000
+        entry = self.spark.range(1).select(
+            F.lit(int(version)).cast("int").alias("version"),
+            F.lit(tag).cast("string").alias("tag"),
+            F.lit(path).alias("path"),
+            F.lit(now).cast("bigint").alias("committed_micros"),
+        )
+        entry.write.mode("append").parquet(self.log_path)
+        self._entries().append((version, tag, path, now))
+        self._log.sort()
         return version

@@ -36,14 +36,15 @@ from tidemark.operators.changes import decode_changes, rejects_from_decoded, val
 from tidemark.operators.dedup import DEFAULT_TTL_SECONDS, accept_first_copies
 from tidemark.operators.enrich import enrich
 from tidemark.operators.ranking import top_content
-from tidemark.operators.state import LEADERBOARD_KEY, leaderboard_records, trailing_window
+from tidemark.operators.state import leaderboard_records, trailing_window
 from tidemark.schemas import ENRICHED_COLUMNS, EVENT_COLUMNS
 from tidemark.sinks.accepted import AcceptedSet
 from tidemark.sinks.analytics import append_enriched
 from tidemark.sinks.http import post_batches
-from tidemark.sinks.keyvalue import TableKeyValueStore, publish_state
+from tidemark.sinks.keyvalue import publish_state
 from tidemark.sources.tables import spread
 from tidemark.sinks.state_store import EngagementState
+from tidemark.sinks.versioned import VersionedTable
 
 
 def writer_identity(checkpoint: str) -> str:
@@ -119,7 +120,7 @@ class EngagementPipeline:
         self.broadcast_max_rows = broadcast_max_rows
         self.accepted = AcceptedSet(spark, layout.accepted)
         self.state = EngagementState(spark, layout.state)
-        self.store = TableKeyValueStore(spark, layout.store)
+        self.board = VersionedTable(spark, f"{layout.store}/leaderboard")
         self.batches_seen = 0
         self.last_batch_time: dt.datetime | None = None
 
@@ -137,11 +138,14 @@ class EngagementPipeline:
             .parquet(path)
         )
 
-    def accept(self, decoded: DataFrame, batch_id: int) -> DataFrame:
+    def accept(self, decoded: DataFrame, batch_id: int, hold=None) -> DataFrame:
         """Accepted, enriched copies of a decoded batch, with ``accepted_at``."""
         copies = valid_from_decoded(decoded, self.ops)
         prior = self.accepted.prior_for(copies, self.writer_id, batch_id)
-        accepted = accept_first_copies(copies, self.ttl_seconds, prior)
+        if hold is None:
+            accepted = accept_first_copies(copies, self.ttl_seconds, prior)
+        else:
+            accepted = accept_first_copies(copies, self.ttl_seconds, prior, materialize=hold)
         rows = accepted.select(*EVENT_COLUMNS, "accepted_at")
         content = self.content_reader(self.spark)
         return enrich(rows, content, self.broadcast_max_rows)
@@ -153,13 +157,14 @@ class EngagementPipeline:
         held: list[DataFrame] = []
 
         def hold(df: DataFrame) -> DataFrame:
+            """Keeps ``df`` for the rest of the batch; released when it ends."""
             held.append(df.persist(StorageLevel.MEMORY_AND_DISK))
             return held[-1]
 
         try:
             decoded = hold(decode_changes(spread(batch), keep_text=True))
             self._write_partition(rejects_from_decoded(decoded, self.ops), self.layout.rejects, batch_id)
-            enriched = hold(self.accept(decoded, batch_id))
+            enriched = hold(self.accept(decoded, batch_id, hold))
             if enriched.isEmpty():
                 return
             columns = ENRICHED_COLUMNS + ["accepted_at"]
@@ -185,8 +190,11 @@ class EngagementPipeline:
         leaderboard, all without expired entries."""
         now = now or self.last_batch_time
         at = F.lit(parse_instant(now))
-        board = self.store.live(now)
-        return self.state.served(now).unionByName(board).where(F.col("expires_at").isNull() | (F.col("expires_at") > at))
+        served = self.state.served(now)
+        board = self.board.read()
+        if board is not None:
+            served = served.unionByName(board)
+        return served.where(F.col("expires_at").isNull() | (F.col("expires_at") > at))
 
     def leaderboard_scores(self, as_of) -> DataFrame:
         """Per content, the sum of its live buckets in the trailing ten minutes."""
@@ -201,14 +209,14 @@ class EngagementPipeline:
     def refresh_leaderboard(self, as_of: dt.datetime) -> DataFrame:
         """Replaces the stored leaderboard with all live scores and returns the top.
 
-        The whole set is written as one new store version, so readers see the
+        The whole set is written as one new version, so readers see the
         previous set or this one; contents that stopped scoring disappear.
         """
-        scores = self.leaderboard_scores(as_of).checkpoint(eager=True)
+        scores = self.leaderboard_scores(as_of)
         records = leaderboard_records(scores, as_of).select(
             "key", "member", F.col("score").cast("string").alias("value"), "expires_at"
         )
-        self.store.publish(records, keys=[LEADERBOARD_KEY])
+        self.board.commit(records)
         return top_content(scores)
 
     def post(self, enriched: DataFrame, batch_id: int) -> None:
