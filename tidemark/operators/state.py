@@ -7,13 +7,12 @@ served, but counts are kept, so a later write brings back the full total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.payload import event_payload
 from tidemark.functions.timefmt import minute_bucket, minute_start, parse_instant, plus_seconds
 from tidemark.operators.aggregates import latest_per_content, trailing_window
-from tidemark.schemas import ENRICHED_COLUMNS
 
 LAST_TTL_SECONDS = 3_600
 BUCKET_TTL_SECONDS = 900
@@ -26,26 +25,29 @@ def accepted_by(accepted: DataFrame, now) -> DataFrame:
     return accepted.where(F.col("accepted_at") <= F.lit(parse_instant(now)))
 
 
-def content_last(accepted_enriched: DataFrame) -> DataFrame:
-    """Per content, the latest row by (event_ts, event_id) with the key's expiry.
+def content_last(accepted: DataFrame) -> DataFrame:
+    """Per content, the latest accepted row by (event_ts, event_id) with the key's expiry.
 
     Every write renews the key, so the expiry is the content's greatest
     ``accepted_at`` plus one hour, even when the latest write was an old event
-    that does not replace the shown row.
+    that does not replace the shown row.  Works on narrow rows, so callers
+    enrich only the winners.
     """
-    rows = accepted_enriched.select(*ENRICHED_COLUMNS)
-    latest = latest_per_content(rows)
-    renewed = accepted_enriched.groupBy("content_id").agg(
-        plus_seconds(F.max("accepted_at"), LAST_TTL_SECONDS).alias("expires_at")
+    cols = [c for c in accepted.columns if c != "accepted_at"]
+    order = ["event_ts", "event_id"]
+    rest = [c for c in cols if c not in order]
+    agg = accepted.groupBy("content_id").agg(
+        F.max(F.struct(*order, *rest)).alias("_row"),
+        plus_seconds(F.max("accepted_at"), LAST_TTL_SECONDS).alias("expires_at"),
     )
-    return latest.join(renewed, "content_id").select(*ENRICHED_COLUMNS, "expires_at")
+    return agg.select(*[F.col(f"_row.{c}").alias(c) for c in cols], "expires_at")
 
 
-def served_content_last(accepted_enriched: DataFrame, now) -> DataFrame:
+def served_content_last(accepted: DataFrame, now) -> DataFrame:
     """The latest event of each content as served at ``now``: written by then and
     not yet expired."""
-    state = content_last(accepted_by(accepted_enriched, now))
-    return state.where(F.col("expires_at") > F.lit(parse_instant(now)))
+    last = content_last(accepted_by(accepted, now))
+    return last.where(F.col("expires_at") > F.lit(parse_instant(now)))
 
 
 def lookup_content(served: DataFrame, ids) -> DataFrame:
@@ -100,28 +102,37 @@ def leaderboard_records(scores: DataFrame, as_of) -> DataFrame:
     )
 
 
-def state_records(accepted_enriched: DataFrame) -> DataFrame:
-    """Latest events, counters and minute buckets as (key, member, value, ttl) rows.
-
-    Keys: ``content:last:<id>`` (payload JSON, 3600 s), ``content:count:<id>``
-    (decimal text, no expiry) and ``top:content:bucket:<yyyyMMddHHmm>`` with the
-    content id as member and its count as value (900 s).
-    """
-    rows = accepted_enriched.select(*ENRICHED_COLUMNS)
-    last = latest_per_content(rows).select(
+def _last_records(last_enriched: DataFrame, lifetime: Column) -> DataFrame:
+    return last_enriched.select(
         F.concat(F.lit("content:last:"), F.col("content_id").cast("string")).alias("key"),
         F.lit(None).cast("string").alias("member"),
         event_payload().alias("value"),
-        F.lit(LAST_TTL_SECONDS).alias("ttl_seconds"),
+        lifetime,
     )
-    counts = rows.groupBy("content_id").agg(F.count(F.lit(1)).alias("n")).select(
+
+
+def _count_records(accepted: DataFrame, lifetime: Column) -> DataFrame:
+    return accepted.groupBy("content_id").agg(F.count(F.lit(1)).alias("n")).select(
         F.concat(F.lit("content:count:"), F.col("content_id").cast("string")).alias("key"),
         F.lit(None).cast("string").alias("member"),
         F.col("n").cast("string").alias("value"),
-        F.lit(None).cast("int").alias("ttl_seconds"),
+        lifetime,
     )
+
+
+def state_records(accepted: DataFrame, enrich_rows) -> DataFrame:
+    """Latest events, counters and minute buckets as (key, member, value, ttl) rows.
+
+    Keys: ``content:last:<id>`` (payload JSON, 3600 s), ``content:count:<id>``
+    (decimal text, no expiry) and ``top:content:bucket:<yyyyMMddHHmm>`` with the
+    content id as member and its count as value (900 s).  ``enrich_rows`` turns
+    the narrow latest rows into enriched ones; only those are enriched.
+    """
+    latest = enrich_rows(latest_per_content(accepted.drop("accepted_at")))
+    last = _last_records(latest, F.lit(LAST_TTL_SECONDS).alias("ttl_seconds"))
+    counts = _count_records(accepted, F.lit(None).cast("int").alias("ttl_seconds"))
     buckets = (
-        rows.groupBy(minute_bucket(F.col("event_ts")).alias("bucket"), "content_id")
+        accepted.groupBy(minute_bucket(F.col("event_ts")).alias("bucket"), "content_id")
         .agg(F.count(F.lit(1)).alias("n"))
         .select(
             F.concat(F.lit("top:content:bucket:"), F.col("bucket")).alias("key"),
@@ -133,7 +144,7 @@ def state_records(accepted_enriched: DataFrame) -> DataFrame:
     return last.unionByName(counts).unionByName(buckets)
 
 
-def store_entries(accepted_enriched: DataFrame, now) -> DataFrame:
+def store_entries(accepted: DataFrame, enrich_rows, now) -> DataFrame:
     """The key-value store's live entries at ``now`` as (key, member, value, expires_at).
 
     Built from the writes up to ``now``: latest payloads expire an hour after the
@@ -141,20 +152,9 @@ def store_entries(accepted_enriched: DataFrame, now) -> DataFrame:
     last write of any member.
     """
     at = F.lit(parse_instant(now))
-    written = accepted_by(accepted_enriched, now)
-    last = content_last(written)
-    last_rows = last.select(
-        F.concat(F.lit("content:last:"), F.col("content_id").cast("string")).alias("key"),
-        F.lit(None).cast("string").alias("member"),
-        event_payload().alias("value"),
-        "expires_at",
-    )
-    counts = written.groupBy("content_id").agg(F.count(F.lit(1)).alias("n")).select(
-        F.concat(F.lit("content:count:"), F.col("content_id").cast("string")).alias("key"),
-        F.lit(None).cast("string").alias("member"),
-        F.col("n").cast("string").alias("value"),
-        F.lit(None).cast("timestamp").alias("expires_at"),
-    )
+    written = accepted_by(accepted, now)
+    last_rows = _last_records(enrich_rows(content_last(written)), F.col("expires_at"))
+    counts = _count_records(written, F.lit(None).cast("timestamp").alias("expires_at"))
     buckets = bucket_state(written).select(
         F.concat(F.lit("top:content:bucket:"), minute_bucket(F.col("minute"))).alias("key"),
         F.col("content_id").cast("string").alias("member"),

@@ -95,8 +95,9 @@ def run_trailing_scores(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_O
 
     The event-time range is applied to the scan, so only those minutes are read.
     """
-    events = aggregates.events_in_trailing_window(history(spark, tables_dir), as_of, minutes)
-    return aggregates.trailing_scores(aggregates.minute_counts(events), as_of, minutes)
+    events = aggregates.events_in_trailing_window(history(spark, tables_dir).select("event_ts", "content_id"), as_of, minutes)
+    # The window holds whole minutes, so summing its minute buckets is counting its events.
+    return aggregates.content_counts(events).withColumnRenamed("event_count", "score")
 
 
 def run_top_content(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, k: int = ranking.DEFAULT_K) -> DataFrame:

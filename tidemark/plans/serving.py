@@ -8,34 +8,45 @@ from pyspark.sql import functions as F
 from tidemark.config import work_dir
 from tidemark.operators import ranking, state
 from tidemark.operators.aggregates import latest_per_content
-from tidemark.plans.common import DEFAULT_AS_OF, DEFAULT_NOW, accepted_copies, accepted_enriched
-from tidemark.schemas import ENRICHED_COLUMNS
+from tidemark.operators.enrich import enrich
+from tidemark.plans.common import DEFAULT_AS_OF, DEFAULT_NOW, accepted_copies, content
+from tidemark.schemas import EVENT_COLUMNS
 from tidemark.sinks.keyvalue import TableKeyValueStore
 
 DEFAULT_LOOKUP_IDS = (702114, 702115, 706004, 999999999)
 
 
+def _narrow(accepted: DataFrame) -> DataFrame:
+    """The seven event columns and ``accepted_at`` of accepted copies."""
+    return accepted.select(*EVENT_COLUMNS, "accepted_at")
+
+
+def _enricher(spark: SparkSession, tables_dir: str):
+    dim = content(spark, tables_dir)
+    return lambda rows: enrich(rows, dim)
+
+
 def run_served_content_last(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Latest event per content as served at ``now``, hour-long expiry applied.
 
     Only messages that arrived by ``now`` are read; the latest row is chosen
     on the narrow accepted copies and only the winners are enriched.
     """
-    accepted = accepted_enriched(spark, tables_dir, until=now)
-    return state.served_content_last(accepted, now)
+    accepted = _narrow(accepted_copies(spark, tables_dir, until=now))
+    return enrich(state.served_content_last(accepted, now), content(spark, tables_dir))
 
 
 def run_lookup_content(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, ids=DEFAULT_LOOKUP_IDS) -> DataFrame:
     """Served latest events of the given content ids at ``now``."""
-    accepted = accepted_enriched(spark, tables_dir, until=now)
     wanted = sorted({int(i) for i in ids})
-    return state.served_content_last(accepted.where(F.col("content_id").isin(wanted)), now)
+    accepted = _narrow(accepted_copies(spark, tables_dir, until=now)).where(F.col("content_id").isin(wanted))
+    return enrich(state.served_content_last(accepted, now), content(spark, tables_dir))
 
 
 def run_latest_in_write_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest event per content in the order events were written (accepted)."""
-    rows = accepted_enriched(spark, tables_dir).select(*ENRICHED_COLUMNS, "accepted_at")
-    return latest_per_content(rows, ("accepted_at", "event_id"))
+    latest = latest_per_content(_narrow(accepted_copies(spark, tables_dir)), ("accepted_at", "event_id"))
+    return enrich(latest, content(spark, tables_dir))
 
 
 def run_expire_state(spark: SparkSession, tables_dir: str, now="2026-03-05T12:10:00Z") -> DataFrame:
@@ -60,13 +71,14 @@ def run_merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_state_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest events, counters and buckets as key-value records with lifetimes."""
-    return state.state_records(accepted_enriched(spark, tables_dir))
+    return state.state_records(_narrow(accepted_copies(spark, tables_dir)), _enricher(spark, tables_dir))
 
 
 def run_publish_state(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) -> DataFrame:
     """Publishes the state as of ``now`` to a fresh store and reads back its live entries."""
     store = TableKeyValueStore(spark, work_dir(spark, "publish-state"))
-    store.publish(state.store_entries(accepted_enriched(spark, tables_dir, until=now), now))
+    accepted = _narrow(accepted_copies(spark, tables_dir, until=now))
+    store.publish(state.store_entries(accepted, _enricher(spark, tables_dir), now))
     return store.live(now)
 
 
