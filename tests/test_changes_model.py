@@ -123,3 +123,25 @@ def test_expire_state(spark, tables):
             want[(norm(m), cid, n, norm(exp))] += 1
     got = rows_of(serving.run_expire_state(spark, path), ["minute", "content_id", "score", "expires_at"])
     assert_counter_equal(got, want)
+
+
+def test_reject_counts(spark, tables):
+    path, msgs, _ = tables
+    want = Counter()
+    seen = set()
+    for m in msgs:
+        d = model.decode(m)
+        key = (d["topic"], d["partition"], d["offset"])
+        if key in seen:
+            continue
+        reason = None
+        if d["corrupt"]:
+            reason = "corrupt_json"
+        elif d["op"] == "c" and d["has_after"]:
+            d["event_ts"] = model.parse_ts(d["event_ts_text"])
+            reason = next((f"missing_{n}" for n in model.REQUIRED if d[n] is None), None)
+        if reason:
+            seen.add(key)
+            want[(norm(d["timestamp"].replace(minute=0, second=0, microsecond=0)), reason)] += 1
+    got = Counter({(norm(r["hour"]), r["reject_reason"]): r["messages"] for r in changes.run_reject_counts(spark, path).collect()})
+    assert got == want

@@ -23,6 +23,7 @@ CASES = [
     (history.run_in_time_range, history.IN_TIME_RANGE_SQL),
     (history.run_read_content, history.READ_CONTENT_SQL),
     (history.run_minute_bucket, history.MINUTE_BUCKET_SQL),
+    (history.run_engagement_by_type, history.ENGAGEMENT_BY_TYPE_SQL),
 ]
 
 

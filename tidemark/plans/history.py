@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.config import work_dir
 from tidemark.functions.metrics import engagement_pct, engagement_seconds
 from tidemark.functions.payload import event_payload
-from tidemark.functions.timefmt import minute_bucket
+from tidemark.functions.timefmt import minute_bucket, utc_date
 from tidemark.operators import aggregates, ranking
 from tidemark.operators.enrich import enrich, join_content
 from tidemark.plans.common import DEFAULT_AS_OF, content, enriched_history, history
@@ -145,6 +145,23 @@ def run_approx_top_content(spark: SparkSession, tables_dir: str, k: int = rankin
 
 
 
+def run_engagement_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events, watch time and mean engagement ratio per UTC day and content type.
+
+    The dimension's types are free text, so they are folded to lower case
+    without surrounding spaces; events of unknown content have a null type.
+    The mean ignores events without a ratio.
+    """
+    enriched = enriched_history(spark, tables_dir)
+    return enriched.groupBy(
+        utc_date(F.col("event_ts")).alias("day"), F.lower(F.trim(F.col("content_type"))).alias("content_type")
+    ).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum("engagement_seconds").alias("watch_seconds"),
+        F.avg(F.col("engagement_pct").cast("double")).alias("mean_pct"),
+    )
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names):
 # what the jobs above return, written independently as plain queries.
 
@@ -248,3 +265,9 @@ READ_CONTENT_SQL = "SELECT content_id, content_type, length_seconds FROM content
 MINUTE_BUCKET_SQL = """
 SELECT id AS event_id, event_ts, strftime(timezone('UTC', event_ts), '%Y%m%d%H%M') AS bucket FROM engagement_events
 """
+
+ENGAGEMENT_BY_TYPE_SQL = f"""
+SELECT CAST(timezone('UTC', event_ts) AS DATE) AS day, lower(trim(content_type)) AS content_type,
+       count(*) AS events, sum(engagement_seconds) AS watch_seconds, avg(CAST(engagement_pct AS DOUBLE)) AS mean_pct
+FROM ({ENRICHED_SELECT_SQL}) x GROUP BY 1, 2
+"""

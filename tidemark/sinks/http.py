@@ -47,13 +47,21 @@ class UrlTransport:
 
 
 class FileDropTransport:
-    """Writes each body as one file into a shared folder and answers ``ok``.
+    """Writes each body as one file into a folder and answers ``ok``.
 
     An outbox for receivers that collect files instead of requests, and the
-    way to run delivery jobs where no receiver is reachable.
+    way to run delivery jobs where no receiver is reachable.  The folder must
+    be a path every executor has mounted (a local path in local mode); other
+    file-system schemes are refused rather than written to a local disk.
     """
 
     def __init__(self, folder: str):
+        if folder.startswith("file:"):
+            folder = folder[len("file:") :]
+            while folder.startswith("//"):
+                folder = folder[1:]
+        if "://" in folder:
+            raise ValueError(f"the outbox needs a mounted path, not {folder!r}")
         self.folder = folder
 
     def __call__(self, body: bytes, timeout: float) -> tuple[int, str]:
