@@ -334,3 +334,67 @@ def test_deliver_once_fails_batch_and_replays_only_unacknowledged(spark):
     assert sorted(r[0] for r in acks.collect()) == [2, 4]
     sent = deliver_once(payloads, acknowledged(log).unionByName(acks), transport, root)
     assert [r["event_id"] for r in sent.collect()] == [3]
+
+
+class RecordingPipeline:
+    """Stands in for a networked key-value client: records commands to a folder."""
+
+    def __init__(self, folder):
+        self.folder = folder
+        self.commands = []
+
+    def set(self, key, value):
+        self.commands.append(("set", key, value))
+
+    def zadd(self, key, mapping):
+        self.commands.extend(("zadd", key, m, s) for m, s in mapping.items())
+
+    def expire(self, key, ttl):
+        self.commands.append(("expire", key, ttl))
+
+    def rename(self, src, dst):
+        self.commands.append(("rename", src, dst))
+
+    def delete(self, key):
+        self.commands.append(("delete", key))
+
+    def execute(self):
+        import os
+        import uuid
+
+        with open(os.path.join(self.folder, uuid.uuid4().hex), "w") as out:
+            json.dump(self.commands, out)
+        self.commands = []
+
+
+class RecordingClient:
+    def __init__(self, folder):
+        self.folder = folder
+
+    def pipeline(self, transaction=False):
+        return RecordingPipeline(self.folder)
+
+
+class RecordingFactory:
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self):
+        return RecordingClient(self.folder)
+
+
+def test_leaderboard_swaps_whole_set(spark):
+    import glob
+
+    from tidemark.sinks.keyvalue import TableKeyValueStore, publish_leaderboard
+
+    folder = tempfile.mkdtemp(prefix="tidemark-kv-")
+    store = TableKeyValueStore(spark, tempfile.mkdtemp(prefix="tidemark-store-"))
+    first = spark.createDataFrame([(1, 5), (2, 3)], "content_id bigint, score bigint")
+    publish_leaderboard(first, "2026-01-08T09:00:30Z", store=store)
+    second = spark.createDataFrame([(3, 7)], "content_id bigint, score bigint")
+    publish_leaderboard(second, "2026-01-08T09:01:30Z", store=store, client_factory=RecordingFactory(folder))
+    assert [(r["member"], r["value"]) for r in store.entries().collect()] == [("3", "7")]
+    commands = [c for f in glob.glob(folder + "/*") for c in json.load(open(f))]
+    assert ["zadd", "top:content:10m:next:1767862890", "3", 7.0] in commands
+    assert ["rename", "top:content:10m:next:1767862890", "top:content:10m"] in commands

@@ -73,6 +73,34 @@ def enrich_stream(
     return query, pipeline
 
 
+def fan_out_stream(
+    spark: SparkSession,
+    source: str | Mapping,
+    content_source,
+    root: str,
+    checkpoint: str,
+    transport=None,
+    kv_client_factory=None,
+    starting_offsets="latest",
+    trigger: str = "1 second",
+) -> tuple[StreamingQuery, EngagementPipeline]:
+    """Starts the fan-out stream: each accepted event once into the analytics
+    table, the engagement state, the stored leaderboard and the HTTP receiver,
+    one handler call per batch, from the latest offset by default."""
+    return enrich_stream(
+        spark,
+        source,
+        content_source,
+        root,
+        checkpoint,
+        starting_offsets=starting_offsets,
+        fan_out=True,
+        transport=transport,
+        kv_client_factory=kv_client_factory,
+        trigger=trigger,
+    )
+
+
 def replay_topic(
     spark: SparkSession,
     tables_dir: str,

@@ -95,3 +95,42 @@ def publish_state(
             pipe.execute()
 
     records.select("key", "member", "value", "expires_at").foreachPartition(send)
+
+
+def publish_leaderboard(
+    scores: DataFrame,
+    as_of,
+    store: TableKeyValueStore | None = None,
+    client_factory: Callable[[], object] | None = None,
+    key: str = "top:content:10m",
+    ttl_seconds: int = 120,
+) -> None:
+    """Replaces the stored leaderboard with the whole score set, not only the top.
+
+    ``scores`` holds ``(content_id, score)``.  In the table store the key is
+    replaced as one new version.  In a networked store the set is written under
+    a fresh key from the executors and then renamed over the served key in one
+    step, so readers see the old set or the new one, never a mix; an empty set
+    deletes the key.  Either way the set expires ``ttl_seconds`` after ``as_of``.
+    """
+    at = parse_instant(as_of)
+    expires = F.lit(at + dt.timedelta(seconds=ttl_seconds))
+    records = scores.select(
+        F.lit(key).alias("key"),
+        F.col("content_id").cast("string").alias("member"),
+        F.col("score").cast("string").alias("value"),
+        expires.alias("expires_at"),
+    )
+    if store is not None:
+        store.publish(records, keys=[key])
+    if client_factory is not None:
+        staging = f"{key}:next:{int(at.timestamp())}"
+        publish_state(records.withColumn("key", F.lit(staging)), client_factory, now=at)
+        client = client_factory()
+        pipe = client.pipeline(transaction=True)
+        if records.isEmpty():
+            pipe.delete(key)
+        else:
+            pipe.rename(staging, key)
+            pipe.expire(key, ttl_seconds)
+        pipe.execute()
