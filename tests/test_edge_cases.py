@@ -398,3 +398,19 @@ def test_leaderboard_swaps_whole_set(spark):
     commands = [c for f in glob.glob(folder + "/*") for c in json.load(open(f))]
     assert ["zadd", "top:content:10m:next:1767862890", "3", 7.0] in commands
     assert ["rename", "top:content:10m:next:1767862890", "top:content:10m"] in commands
+
+
+def test_buckets_are_utc_whatever_the_session_zone(spark):
+    from tidemark.functions.timefmt import minute_start, utc_trunc
+
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        row = spark.createDataFrame([("2026-03-08T12:34:56.789Z",)], "t string").select(
+            F.unix_micros(minute_start(parse_event_ts(F.col("t")))).alias("m"),
+            F.unix_micros(utc_trunc("hour", parse_event_ts(F.col("t")))).alias("h"),
+        ).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    base = dt.datetime(2026, 3, 8, tzinfo=dt.timezone.utc)
+    assert row["m"] == int((base + dt.timedelta(hours=12, minutes=34)).timestamp() * 1_000_000)
+    assert row["h"] == int((base + dt.timedelta(hours=12)).timestamp() * 1_000_000)

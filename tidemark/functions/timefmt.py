@@ -49,9 +49,22 @@ def utc_date(ts: Column) -> Column:
     return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
 
 
+UNIT_MICROS = {"second": 1_000_000, "minute": 60_000_000, "hour": 3_600_000_000}
+
+
+def utc_trunc(unit: str, ts: Column) -> Column:
+    """``ts`` truncated to the start of its UTC ``second``, ``minute`` or ``hour``.
+
+    Computed on epoch microseconds, so it does not depend on the session time
+    zone (``date_trunc`` truncates in the session zone).
+    """
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(UNIT_MICROS[unit])))
+
+
 def minute_start(ts: Column) -> Column:
     """The start of the UTC minute holding ``ts``."""
-    return F.date_trunc("minute", ts)
+    return utc_trunc("minute", ts)
 
 
 def minute_bucket(ts: Column) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.timefmt import utc_trunc
+
 # Accuracy of the approximate percentiles: rank error at most 1/10000 of a group.
 PERCENTILE_ACCURACY = 10_000
 LATENCY_TARGET_MS = 5_000.0
@@ -79,7 +81,7 @@ def delivery_latency(accepted: DataFrame, log: DataFrame) -> DataFrame:
     first_sent = distinct_attempts(log).groupBy("event_id").agg(F.min("sent_at").alias("first_sent"))
     events = first_acceptance(accepted).join(first_sent, "event_id")
     delays = events.select(
-        F.date_trunc("hour", F.col("first_sent")).alias("hour"),
+        utc_trunc("hour", F.col("first_sent")).alias("hour"),
         ((F.unix_micros("first_sent") - F.unix_micros("accepted_at")) / F.lit(1000.0)).alias("delay_ms"),
     )
     pct = F.percentile_approx("delay_ms", [0.5, 0.95], PERCENTILE_ACCURACY)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import work_dir
+from tidemark.functions.timefmt import utc_trunc
 from tidemark.operators import ranking, state
 from tidemark.operators.aggregates import latest_per_content
 from tidemark.operators.enrich import enrich
@@ -63,7 +64,7 @@ def run_merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     one aggregation.  ``tidemark.operators.state.merge_counts`` is the
     version-by-version fold the stream uses.
     """
-    batches = accepted_copies(spark, tables_dir).withColumn("batch_time", F.date_trunc("second", F.col("accepted_at")))
+    batches = accepted_copies(spark, tables_dir).withColumn("batch_time", utc_trunc("second", F.col("accepted_at")))
     return state.merge_counts(None, batches).select(
         "minute", "content_id", F.col("score").cast("bigint").alias("score"), "last_batch"
     )
