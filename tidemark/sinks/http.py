@@ -11,16 +11,22 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import sys
 import urllib.error
 import urllib.request
 import uuid
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.delivery import is_success
 
+# Code in this module runs inside tasks; it is shipped to executors by value,
+# so they need pandas and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUTCOME_SCHEMA = (
     "event_id bigint, request_no int, sent_at timestamp, http_status int, "
     "response_body string, error string, elapsed_ms int"

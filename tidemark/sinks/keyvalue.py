@@ -15,14 +15,20 @@ Two writers share one record layout, ``(key, member, value, expires_at)``:
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from collections.abc import Callable
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timefmt import parse_instant
 from tidemark.sinks.versioned import VersionedTable
 
+# Code in this module runs inside tasks; it is shipped to executors by value,
+# so they need pandas and pyarrow but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RECORD_SCHEMA = "key string, member string, value string, expires_at timestamp"
 
 
