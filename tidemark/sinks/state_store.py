@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.payload import event_payload
-from tidemark.functions.timefmt import minute_bucket, minute_start, parse_instant, plus_seconds
+from tidemark.functions.timefmt import minute_bucket, minute_start, parse_instant, plus_seconds, utc_date
 from tidemark.operators.state import BUCKET_TTL_SECONDS, LAST_TTL_SECONDS
 from tidemark.schemas import ENRICHED_COLUMNS
 from tidemark.sinks.versioned import VersionedTable
@@ -64,17 +64,35 @@ class EngagementState:
             )
         self.contents.commit(contents, version, tag)
 
-        buckets = batch.groupBy(minute_start(F.col("event_ts")).alias("minute"), "content_id").agg(
-            F.count(F.lit(1)).alias("score"), F.max("accepted_at").alias("last_written")
+        self._apply_buckets(batch, tag)
+
+    def _apply_buckets(self, batch: DataFrame, tag: str) -> None:
+        """Bucket state is kept in one part per UTC day of event time; a batch
+        rewrites only the days it touches and carries the others over."""
+        day = utc_date(F.col("minute")).cast("string")
+        fresh = (
+            batch.groupBy(minute_start(F.col("event_ts")).alias("minute"), "content_id")
+            .agg(F.count(F.lit(1)).alias("score"), F.max("accepted_at").alias("last_written"))
+            .withColumn("day", day)
+            .persist()
         )
-        base, version = self._base(self.buckets, tag)
-        if base is not None:
-            buckets = (
-                base.unionByName(buckets)
-                .groupBy("minute", "content_id")
-                .agg(F.sum("score").cast("bigint").alias("score"), F.max("last_written").alias("last_written"))
-            )
-        self.buckets.commit(buckets, version, tag)
+        buckets = fresh
+        try:
+            days = [r["day"] for r in fresh.select("day").distinct().collect()]
+            self.buckets.refresh()
+            done = self.buckets.version_of(tag)
+            base_version = (done - 1 if done > 0 else None) if done is not None else self.buckets.latest_version()
+            base = None if base_version is None else self.buckets.read_parts(days, base_version)
+            if base is not None:
+                buckets = (
+                    base.withColumn("day", day)
+                    .unionByName(buckets)
+                    .groupBy("day", "minute", "content_id")
+                    .agg(F.sum("score").cast("bigint").alias("score"), F.max("last_written").alias("last_written"))
+                )
+            self.buckets.commit_parts(buckets, "day", days, base_version, done, tag)
+        finally:
+            fresh.unpersist()
 
     def counts(self) -> DataFrame | None:
         """All-time accepted copies per content."""
@@ -98,9 +116,12 @@ class EngagementState:
         table = self.buckets.read()
         return None if table is None else table.select("minute", "content_id", F.col("score").cast("bigint"))
 
-    def bucket_table(self) -> DataFrame | None:
-        """Buckets with the whole bucket's expiry: last write of any member + 15 min."""
-        buckets = self.buckets.read()
+    def bucket_table(self, days: list[str] | None = None) -> DataFrame | None:
+        """Buckets with the whole bucket's expiry: last write of any member + 15 min.
+
+        ``days`` (UTC dates as ``yyyy-MM-dd``) limits the read to those parts.
+        """
+        buckets = self.buckets.read() if days is None else self.buckets.read_parts(days)
         if buckets is None:
             return None
         renewed = buckets.groupBy("minute").agg(plus_seconds(F.max("last_written"), BUCKET_TTL_SECONDS).alias("expires_at"))

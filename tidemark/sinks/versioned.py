@@ -6,6 +6,11 @@ version ``n - 1`` into its own folder, and only after the write has committed is
 old state or the new one, never a mix, and a crash mid-write leaves the last
 committed version in place.  Unlogged folders are ignored.
 
+A version may also be written in parts: only the parts a batch changed are
+written, and the log lists, for every part, the folder of the version that last
+wrote it.  State that grows with time (one part per day) then costs each batch
+only the days it touches.
+
 The log is small (one row per version) and is read once per table object; the
 object then tracks its own commits.  One writer per table at a time.
 """
@@ -25,27 +30,41 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_versions"
-        self._log: list[tuple[int, str | None, str, int]] | None = None
+        self._log: list[tuple[int, str | None, str, int, dict | None]] | None = None
 
     def refresh(self) -> None:
         """Forgets the cached log, so the next call reads it again (after
         another writer, such as a backfill, may have committed)."""
         self._log = None
 
-    def _entries(self) -> list[tuple[int, str | None, str, int]]:
+    def _entries(self) -> list[tuple[int, str | None, str, int, dict | None]]:
         if self._log is None:
             try:
                 rows = self.spark.read.parquet(self.log_path).collect()
             except AnalysisException:
                 rows = []
-            self._log = sorted(
-                (int(r["version"]), r["tag"], r["path"], int(r["committed_micros"])) for r in rows
-            )
+            entries = [
+                (
+                    int(r["version"]),
+                    r["tag"],
+                    r["path"],
+                    int(r["committed_micros"]),
+                    None if r["parts"] is None else {p["value"]: p["path"] for p in r["parts"]},
+                )
+                for r in rows
+            ]
+            self._log = sorted(entries, key=lambda e: (e[0], e[3]))
         return self._log
 
-    def _newest(self, version: int) -> str | None:
-        paths = [e for e in self._entries() if e[0] == version]
-        return max(paths, key=lambda e: e[3])[2] if paths else None
+    def _newest(self, version: int):
+        entries = [e for e in self._entries() if e[0] == version]
+        return max(entries, key=lambda e: e[3]) if entries else None
+
+    def parts(self, version: int | None = None) -> dict | None:
+        """Part value -> folder for a version written in parts."""
+        version = self.latest_version() if version is None else version
+        entry = None if version is None else self._newest(version)
+        return None if entry is None else entry[4]
 
     def latest_version(self) -> int | None:
         entries = self._entries()
@@ -63,8 +82,18 @@ class VersionedTable:
         version = self.latest_version() if version is None else version
         if version is None:
             return None
-        path = self._newest(version)
-        return None if path is None else self.spark.read.parquet(path)
+        entry = self._newest(version)
+        if entry is None:
+            return None
+        if entry[4] is not None:
+            return self.spark.read.parquet(*entry[4].values()) if entry[4] else None
+        return self.spark.read.parquet(entry[2])
+
+    def read_parts(self, values, version: int | None = None) -> DataFrame | None:
+        """Only the given parts of a version written in parts."""
+        parts = self.parts(version) or {}
+        paths = [parts[v] for v in values if v in parts]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def commit(self, rows: DataFrame, version: int | None = None, tag: str | None = None) -> int:
         """Writes ``rows`` as the next version (or as ``version``) and logs it.
@@ -78,14 +107,45 @@ class VersionedTable:
             version = 0 if latest is None else latest + 1
         path = f"{self.version_path(version)}/w={uuid.uuid4().hex[:12]}"
         rows.write.mode("errorifexists").parquet(path)
+        return self._log_entry(version, tag, path, None)
+
+    def commit_parts(
+        self,
+        rows: DataFrame,
+        part_column: str,
+        values: list[str],
+        base_version: int | None,
+        version: int | None = None,
+        tag: str | None = None,
+    ) -> int:
+        """Writes the parts ``values`` (``rows`` holds exactly those, keyed by
+        ``part_column``) and carries every other part of ``base_version`` over."""
+        if version is None:
+            latest = self.latest_version()
+            version = 0 if latest is None else latest + 1
+        path = f"{self.version_path(version)}/w={uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").partitionBy(part_column).parquet(path)
+        parts = dict(self.parts(base_version) or {}) if base_version is not None else {}
+        parts.update({v: f"{path}/{part_column}={v}" for v in values})
+        return self._log_entry(version, tag, path, parts)
+
+    def _log_entry(self, version: int, tag: str | None, path: str, parts: dict | None) -> int:
         now = time.time_ns() // 1000
+        part_type = "array<struct<value:string,path:string>>"
+        if parts is None:
+            part_col = F.lit(None).cast(part_type)
+        else:
+            part_col = F.array(
+                *[F.struct(F.lit(v).alias("value"), F.lit(p).alias("path")) for v, p in sorted(parts.items())]
+            ).cast(part_type)
         entry = self.spark.range(1).select(
             F.lit(int(version)).cast("int").alias("version"),
             F.lit(tag).cast("string").alias("tag"),
             F.lit(path).alias("path"),
             F.lit(now).cast("bigint").alias("committed_micros"),
+            part_col.alias("parts"),
         )
         entry.write.mode("append").parquet(self.log_path)
-        self._entries().append((version, tag, path, now))
-        self._log.sort()
+        self._entries().append((version, tag, path, now, parts))
+        self._log.sort(key=lambda e: (e[0], e[3]))
         return version

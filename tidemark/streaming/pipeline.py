@@ -172,7 +172,8 @@ class EngagementPipeline:
             self.accepted.record(enriched, self.writer_id, batch_id)
             if not self.fan_out:
                 return
-            batch_time = decoded.agg(F.max("timestamp")).first()[0]
+            latest_micros = decoded.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+            batch_time = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=latest_micros)
             self.last_batch_time = batch_time
             self.state.apply(enriched, self.tag(batch_id))
             if self.kv_client_factory is not None:
@@ -200,7 +201,8 @@ class EngagementPipeline:
         """Per content, the sum of its live buckets in the trailing ten minutes."""
         lo, hi = trailing_window(as_of)
         at = F.lit(as_of)
-        buckets = self.state.bucket_table()
+        days = sorted({d.strftime("%Y-%m-%d") for d in (lo, hi - dt.timedelta(microseconds=1))})
+        buckets = self.state.bucket_table(days)
         if buckets is None:
             return self.spark.createDataFrame([], "content_id bigint, score bigint")
         live = buckets.where((F.col("minute") >= F.lit(lo)) & (F.col("minute") < F.lit(hi)) & (F.col("expires_at") > at))
