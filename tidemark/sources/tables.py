@@ -46,10 +46,14 @@ def read_content(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _id_bounds(spark: SparkSession, source: Mapping) -> tuple[int, int]:
-    """Smallest and largest id of a JDBC table, for splitting its scan."""
+    """Smallest and largest id of a JDBC table, for splitting its scan.
+
+    The aggregate is pushed into the database (one row comes back), and the
+    column name is quoted by Spark's dialect for that database.
+    """
     props = dict(source.get("properties", {}))
-    query = f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {source['dbtable']}) bounds"
-    row = spark.read.jdbc(source["url"], query, properties=props).first()
+    table = spark.read.option("pushDownAggregate", "true").jdbc(source["url"], source["dbtable"], properties=props)
+    row = table.agg(F.min("id"), F.max("id")).first()
     return int(row[0] or 0), int(row[1] or 0)
 
 
