@@ -194,3 +194,35 @@ def test_backfill_and_report(spark, tables):
     assert_counter_equal(rows_of(backfill.run_backfill(spark, path), ENRICHED), model_rows(want, ENRICHED))
     report = backfill.run_backfill_report(spark, path).collect()
     assert [(norm(r["start_ts"]), norm(r["end_ts"]), r["inserted"]) for r in report] == [(norm(lo), norm(hi), len(want))]
+
+
+def test_stream_then_backfill_counts_each_event_once(spark, tables):
+    path, msgs, _, events, _ = tables
+    lo, hi = dt.datetime(2026, 3, 3, tzinfo=UTC), dt.datetime(2026, 3, 4, tzinfo=UTC)
+    acc = model.accepted(msgs)
+    seen = {r["event_id"] for r in acc}
+    want = Counter(r["content_id"] for r in acc)
+    want.update(e["content_id"] for e in events if lo <= model.as_utc(e["event_ts"]) < hi and e["id"] not in seen)
+    got = {r["content_id"]: r["event_count"] for r in backfill.run_stream_then_backfill(spark, path).collect()}
+    assert got == dict(want)
+
+
+def test_event_payload_values(spark, tables):
+    from tidemark.plans import history
+
+    path, _, content, events, _ = tables
+    rows = [dict(e, event_id=e["id"], event_ts=model.as_utc(e["event_ts"])) for e in events]
+    want = {}
+    for r in model.enrich(rows, content):
+        want[r["event_id"]] = {
+            **{k: r[k] for k in ENRICHED if k not in ("event_ts", "engagement_seconds", "engagement_pct")},
+            "event_ts": r["event_ts"].strftime("%Y-%m-%d %H:%M:%S.%f"),
+            "engagement_seconds": None if r["engagement_seconds"] is None else float(r["engagement_seconds"]),
+            "engagement_pct": None if r["engagement_pct"] is None else float(r["engagement_pct"]),
+        }
+    got = {}
+    for r in history.run_event_payload(spark, path).collect():
+        payload = json.loads(r["payload"])
+        assert list(payload) == ENRICHED
+        got[r["event_id"]] = payload
+    assert got == want

@@ -63,6 +63,12 @@ def test_stream_in_many_batches_equals_model(spark, odd):
     got_b = Counter({(norm(r["minute"]), r["content_id"]): r["score"] for r in pipeline.state.minute_counts().collect()})
     assert got_b == buckets
 
+    best = {}
+    for r in want:
+        if r["content_id"] not in best or (r["event_ts"], r["event_id"]) > (best[r["content_id"]]["event_ts"], best[r["content_id"]]["event_id"]):
+            best[r["content_id"]] = r
+    assert_counter_equal(rows_of(pipeline.state.latest(), COLS), model_rows(best.values(), COLS))
+
     # Replaying the last batch through the handler changes no table.
     before = rows_of(got, COLS)
     last = spark.read.parquet(f"{folder}/006")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.config import checkpoint_root
-from tidemark.functions.timefmt import plus_seconds
+from tidemark.functions.timefmt import parse_instant, plus_seconds
 from tidemark.operators.enrich import sized_broadcast
 from tidemark.schemas import ARRIVAL_ORDER, MESSAGE_IDENTITY
 
@@ -100,8 +100,6 @@ def live_claims(accepted: DataFrame, now=None, ttl_seconds: int | None = DEFAULT
 
     A claim is live when ``ttl_seconds`` is None or ``now < accepted_at + ttl``.
     """
-    from tidemark.functions.timefmt import parse_instant
-
     claims = accepted.select("event_id", "accepted_at")
     if now is not None:
         at = F.lit(parse_instant(now))

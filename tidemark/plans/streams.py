@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.config import work_dir
 from tidemark.operators.changes import valid_inserts
 from tidemark.operators.enrich import join_content
-from tidemark.schemas import ENRICHED_COLUMNS, EVENT_COLUMNS
+from tidemark.schemas import ENRICHED_ACCEPTED_DDL, ENRICHED_COLUMNS, EVENT_COLUMNS
 from tidemark.sinks.analytics import read_analytics
 from tidemark.sinks.http import FileDropTransport
 from tidemark.sources.tables import read_content, table_path
@@ -132,14 +132,10 @@ def replay_topic(
 
 
 def analytics_rows(spark: SparkSession, layout: PipelineLayout) -> DataFrame:
+    """The analytics table's rows with their acceptance time (empty if none yet)."""
     rows = read_analytics(spark, layout.analytics)
     if rows is None:
-        return spark.createDataFrame(
-            [],
-            "event_id bigint, content_id bigint, user_id bigint, event_type string, event_ts timestamp, "
-            "duration_ms int, device string, content_type string, length_seconds int, "
-            "engagement_seconds decimal(17,6), engagement_pct decimal(14,2), accepted_at timestamp",
-        )
+        return spark.createDataFrame([], ENRICHED_ACCEPTED_DDL)
     return rows.select(*ENRICHED_COLUMNS, "accepted_at")
 
 

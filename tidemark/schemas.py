@@ -61,3 +61,10 @@ MESSAGE_IDENTITY = ["topic", "partition", "offset"]
 
 # Fields an event must carry, in the order a reject reason names them.
 REQUIRED_FIELDS = ["event_id", "content_id", "user_id", "event_type", "event_ts"]
+
+# DDL of the analytics rows with their acceptance time, for empty results.
+ENRICHED_ACCEPTED_DDL = (
+    "event_id bigint, content_id bigint, user_id bigint, event_type string, event_ts timestamp, "
+    "duration_ms int, device string, content_type string, length_seconds int, "
+    "engagement_seconds decimal(17,6), engagement_pct decimal(14,2), accepted_at timestamp"
+)
