@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB reference SQL and with plain Python."""
+"""Comparing Spark results with DuckDB SQL and with plain Python."""
 
 from __future__ import annotations
 

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from tests import reference_model as model
+from tests import rules_model as model
 from tests.helpers import norm
 from tidemark.plans import changes, serving
 

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tests import reference_model as model
+from tests import rules_model as model
 from tests.helpers import norm
 from tests.test_changes_model import assert_counter_equal, model_rows, rows_of
 from tidemark.plans import backfill, changes, delivery, serving

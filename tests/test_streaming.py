@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests import reference_model as model
+from tests import rules_model as model
 from tests.helpers import norm
 from tests.test_changes_model import assert_counter_equal, model_rows, rows_of
 from tidemark.plans import streams

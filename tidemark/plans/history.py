@@ -162,7 +162,7 @@ def run_engagement_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names):
+# Expected results as SQL (DuckDB dialect, tables registered as views under their names):
 # what the jobs above return, written independently as plain queries.
 
 ENRICHED_SELECT_SQL = """
