@@ -23,7 +23,7 @@ from tidemark.operators.enrich import enrich
 from tidemark.schemas import ENRICHED_COLUMNS
 from tidemark.sinks.accepted import AcceptedSet
 from tidemark.sinks.analytics import append_enriched
-from tidemark.sinks.keyvalue import TableKeyValueStore
+from tidemark.sinks.keyvalue import publish_state
 from tidemark.sinks.state_store import EngagementState
 from tidemark.sources.tables import in_time_range
 from tidemark.plans.common import content, history
@@ -49,12 +49,15 @@ def backfill(
     end,
     layout: PipelineLayout,
     accepted_at: dt.datetime | None = None,
+    kv_client_factory=None,
 ) -> DataFrame:
     """Inserts the range's unseen events; returns the rows this run inserted.
 
     The seen ids are read only for the event dates of the range (the accepted
     set is partitioned by event date) and excluding this range's own earlier
-    write, so a rerun recomputes the same rows and overwrites them.
+    write, so a rerun recomputes the same rows and overwrites them.  State is
+    updated through its versioned tables; with ``kv_client_factory`` the
+    touched keys are also sent to a networked store.
     """
     batch_id = range_batch_id(start, end)
     lo, hi = parse_instant(start), parse_instant(end)
@@ -62,15 +65,18 @@ def backfill(
     events = in_time_range(events, lo, hi)
     written_at = accepted_at or dt.datetime.now(dt.timezone.utc)
 
-    seen = accepted_set.read_with_partitions()
+    days = [lo.date() + dt.timedelta(days=i) for i in range((hi.date() - lo.date()).days + 1)]
+    seen = accepted_set.read_dates(days)
+    already = None
     if seen is not None:
         own = (F.col("_writer") == BACKFILL_WRITER) & (F.col("_batch") == batch_id)
         in_dates = (F.col("event_date") >= F.lit(lo.date())) & (F.col("event_date") <= F.lit(hi.date()))
         seen_ids = seen.where(in_dates & ~own).select("event_id")
         events = events.join(seen_ids, "event_id", "left_anti")
-    already = _own_earlier(spark, layout, batch_id)
+        already = seen.where(own).select("event_id", "accepted_at")
     inserted = enrich(events, content_df).withColumn("accepted_at", F.lit(written_at))
     if already is not None:
+        # A rerun of the same range keeps the acceptance time its first run wrote.
         inserted = inserted.drop("accepted_at").join(already, "event_id", "left")
         inserted = inserted.withColumn("accepted_at", F.coalesce(F.col("accepted_at"), F.lit(written_at)))
     inserted = inserted.select(*ENRICHED_COLUMNS, "accepted_at").checkpoint(eager=True)
@@ -81,20 +87,11 @@ def backfill(
     accepted_set.record(inserted, BACKFILL_WRITER, batch_id)
     state = EngagementState(spark, layout.state)
     state.apply(inserted, f"{BACKFILL_WRITER}/{batch_id}")
-    TableKeyValueStore(spark, layout.store).publish(state.records_for(inserted).checkpoint(eager=True))
+    if kv_client_factory is not None:
+        publish_state(state.records_for(inserted), kv_client_factory)
     return inserted
 
 
-def _own_earlier(spark: SparkSession, layout: PipelineLayout, batch_id: int) -> DataFrame | None:
-    """``accepted_at`` of rows an earlier run of the same range wrote, so a
-    rerun keeps them unchanged."""
-    table = AcceptedSet(spark, layout.accepted).read_with_partitions()
-    if table is None:
-        return None
-    own = table.where((F.col("_writer") == BACKFILL_WRITER) & (F.col("_batch") == batch_id))
-    return own.select("event_id", "accepted_at")
-
-
 def backfill_report(inserted: DataFrame, start, end) -> DataFrame:
     """One row: the range as UTC timestamps and the number of rows inserted."""
     spark = inserted.sparkSession

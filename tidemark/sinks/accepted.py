@@ -1,11 +1,12 @@
 """The accepted set shared by the stream and backfills.
 
 Each accepted copy is recorded as ``(event_id, accepted_at)``, partitioned by
-writer, batch and event date.  The accepted row itself is the dedup marker, so
-a crash between claiming and writing loses nothing: a replayed batch recomputes
-its claims against every *other* batch and overwrites its own partition.
-Copies of one event share its event time, so a batch reads only the event
-dates it touches.
+event date, then writer and batch.  The accepted row itself is the dedup
+marker, so a crash between claiming and writing loses nothing: a replayed batch
+recomputes its claims against every *other* batch and overwrites its own
+partitions.  Copies of one event share its event time, so a batch reads only
+the folders of the event dates it touches: file listing grows with those dates,
+not with the table's history.
 """
 
 from __future__ import annotations
@@ -33,6 +34,24 @@ class AcceptedSet:
         except AnalysisException:
             return None
 
+    def read_dates(self, dates) -> DataFrame | None:
+        """Acceptances (with writer, batch and event date) of the given event
+        dates only; the full table when there are too many dates to list."""
+        dates = list(dates)
+        if len(dates) > MAX_PRUNED_DATES:
+            return self._table()
+        return self._dates(dates)
+
+    def _dates(self, dates) -> DataFrame | None:
+        """Only the folders of the given event dates (None if none exists)."""
+        if not dates:
+            return None
+        names = ",".join(f"event_date={d.isoformat()}" for d in sorted(dates))
+        try:
+            return self.spark.read.option("basePath", self.root).parquet(f"{self.root}/{{{names}}}")
+        except AnalysisException:
+            return None
+
     def read_with_partitions(self) -> DataFrame | None:
         """Every acceptance with its writer, batch and event date, or None."""
         return self._table()
@@ -49,11 +68,13 @@ class AcceptedSet:
         table = self._table()
         if table is None:
             return self.spark.createDataFrame([], SCHEMA)
-        own = (F.col("_writer") == str(writer_id)) & (F.col("_batch") == int(batch_id))
-        table = table.where(~own)
         dates = copies.select(utc_date(F.col("event_ts")).alias("d")).distinct().limit(MAX_PRUNED_DATES + 1).collect()
         if len(dates) <= MAX_PRUNED_DATES:
-            table = table.where(F.col("event_date").isin([r["d"] for r in dates]))
+            table = self._dates([r["d"] for r in dates])
+            if table is None:
+                return self.spark.createDataFrame([], SCHEMA)
+        own = (F.col("_writer") == str(writer_id)) & (F.col("_batch") == int(batch_id))
+        table = table.where(~own)
         ids = sized_broadcast(copies.select("event_id").distinct())
         return table.join(ids, "event_id", "left_semi").select("event_id", "accepted_at")
 
@@ -69,6 +90,6 @@ class AcceptedSet:
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_writer", "_batch", "event_date")
+            .partitionBy("event_date", "_writer", "_batch")
             .parquet(self.root)
         )
