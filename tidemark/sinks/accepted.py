@@ -15,8 +15,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.config import DEFAULT_BROADCAST_MAX_ROWS
 from tidemark.functions.timefmt import utc_date
-from tidemark.operators.enrich import sized_broadcast
 
 SCHEMA = "event_id bigint, accepted_at timestamp"
 # Event dates a batch may list before the read falls back to scanning all dates.
@@ -68,14 +68,23 @@ class AcceptedSet:
         table = self._table()
         if table is None:
             return self.spark.createDataFrame([], SCHEMA)
-        dates = copies.select(utc_date(F.col("event_ts")).alias("d")).distinct().limit(MAX_PRUNED_DATES + 1).collect()
+        # One pass over the batch gives its event dates (a bounded list: at most
+        # MAX_PRUNED_DATES + 1 are kept) and the number of its ids, which bounds
+        # the broadcast of the id list.
+        summary = copies.agg(
+            F.slice(F.collect_set(utc_date(F.col("event_ts"))), 1, MAX_PRUNED_DATES + 1).alias("dates"),
+            F.count_distinct("event_id").alias("ids"),
+        ).first()
+        dates = summary["dates"] or []
         if len(dates) <= MAX_PRUNED_DATES:
-            table = self._dates([r["d"] for r in dates])
+            table = self._dates(dates)
             if table is None:
                 return self.spark.createDataFrame([], SCHEMA)
         own = (F.col("_writer") == str(writer_id)) & (F.col("_batch") == int(batch_id))
         table = table.where(~own)
-        ids = sized_broadcast(copies.select("event_id").distinct())
+        ids = copies.select("event_id").distinct()
+        if summary["ids"] <= DEFAULT_BROADCAST_MAX_ROWS:
+            ids = F.broadcast(ids)
         return table.join(ids, "event_id", "left_semi").select("event_id", "accepted_at")
 
     def record(self, accepted: DataFrame, writer_id: str, batch_id: int) -> None:

@@ -151,8 +151,12 @@ class EngagementPipeline:
         return enrich(rows, content, self.broadcast_max_rows)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
+        # One small job gives both the empty-batch test and the batch's time
+        # (its latest arrival), which drives expiry and the leaderboard.
+        latest_micros = batch.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+        if latest_micros is None:
             return
+        batch_time = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=latest_micros)
         self.batches_seen += 1
         held: list[DataFrame] = []
 
@@ -172,8 +176,6 @@ class EngagementPipeline:
             self.accepted.record(enriched, self.writer_id, batch_id)
             if not self.fan_out:
                 return
-            latest_micros = decoded.agg(F.max(F.unix_micros("timestamp"))).first()[0]
-            batch_time = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=latest_micros)
             self.last_batch_time = batch_time
             self.state.apply(enriched, self.tag(batch_id))
             if self.kv_client_factory is not None:
