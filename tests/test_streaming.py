@@ -99,3 +99,72 @@ def test_join_content_stream(spark, odd):
     want = model.enrich(valid, content)
     cols = COLS[:9]
     assert_counter_equal(rows_of(streams.run_join_content_stream(spark, path), cols), model_rows(want, cols))
+
+
+class Crash(RuntimeError):
+    """Raised by the tests below to stop a batch midway."""
+
+
+def crash_once(obj, name, state):
+    """Makes ``obj.name`` raise the first time it runs for the second batch."""
+    original = getattr(obj, name)
+
+    def wrapped(*args, **kwargs):
+        if state["batch"] == 1 and not state["crashed"]:
+            state["crashed"] = True
+            raise Crash(f"stopped before {name}")
+        return original(*args, **kwargs)
+
+    setattr(obj, name, wrapped)
+
+
+@pytest.mark.parametrize("step", ["accepted.record", "state.apply", "refresh_leaderboard", "post"])
+def test_restart_after_a_crash_between_sinks_equals_clean_run(spark, odd, step):
+    from pyspark.errors import StreamingQueryException
+
+    from tidemark.sinks.http import FileDropTransport
+    from tidemark.streaming.pipeline import EngagementPipeline, PipelineLayout, writer_identity
+    from tidemark.streaming.runner import run_checkpointed
+    from tidemark.sources.topic import read_change_stream
+
+    path, msgs, content = odd
+    folder = land(spark, path, 3)
+    root = tempfile.mkdtemp(prefix="tidemark-crash-")
+    checkpoint = root + "/_ck"
+    dim = spark.read.parquet(table_path(path, "content_catalog"))
+
+    def make():
+        return EngagementPipeline(
+            spark, lambda s: dim, PipelineLayout(root), writer_identity(checkpoint), fan_out=True,
+            transport=FileDropTransport(root + "/outbox"),
+        )
+
+    state = {"batch": -1, "crashed": False}
+    first = make()
+    owner, _, name = step.rpartition(".")
+    crash_once(getattr(first, owner) if owner else first, name, state)
+
+    def handler(batch, batch_id):
+        state["batch"] = batch_id
+        first(batch, batch_id)
+
+    def run(h):
+        stream = read_change_stream(spark, folder + "/*/*.parquet", max_per_trigger=1, checkpoint=checkpoint)
+        run_checkpointed(stream, h, checkpoint, available_now=True).awaitTermination()
+
+    with pytest.raises(StreamingQueryException):
+        run(handler)
+    assert state["crashed"]
+    second = make()
+    run(second)
+
+    want = model.enrich(model.accepted(msgs), content)
+    assert_counter_equal(rows_of(streams.analytics_rows(spark, PipelineLayout(root)), COLS), model_rows(want, COLS))
+    assert {r["content_id"]: r["event_count"] for r in second.state.counts().collect()} == dict(
+        Counter(r["content_id"] for r in want)
+    )
+    scores = Counter({(norm(r["minute"]), r["content_id"]): r["score"] for r in second.state.minute_counts().collect()})
+    assert scores == Counter((norm(model.minute(r["event_ts"])), r["content_id"]) for r in want)
+    assert sum(scores.values()) == sum(r["event_count"] for r in second.state.counts().collect())
+    posted = Counter(r["event_id"] for r in spark.read.parquet(PipelineLayout(root).deliveries).collect())
+    assert posted == Counter(r["event_id"] for r in want)
