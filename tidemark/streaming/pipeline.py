@@ -224,12 +224,14 @@ class EngagementPipeline:
         return top_content(scores)
 
     def post(self, enriched: DataFrame, batch_id: int) -> None:
-        """Posts the batch's accepted events once; a replayed batch posts nothing."""
+        """Posts the batch's accepted events once; a replayed batch posts nothing.
+
+        Only the batch's own outcome folder is read, so the check does not grow
+        with the number of batches delivered.
+        """
+        own = f"{self.layout.deliveries}/_writer={self.writer_id}/_batch={int(batch_id)}"
         try:
-            done = self.spark.read.parquet(self.layout.deliveries).where(
-                (F.col("_writer") == self.writer_id) & (F.col("_batch") == int(batch_id))
-            )
-            if not done.isEmpty():
+            if not self.spark.read.parquet(own).isEmpty():
                 return
         except AnalysisException:
             pass
