@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.config import checkpoint_root
+from tidemark.config import work_dir
 from tidemark.sources.tables import table_path
 
 # White space that separates words: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -35,9 +35,10 @@ def without(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def durable(df: DataFrame) -> DataFrame:
-    """Write the rows to the shared checkpoint folder and go on from there.
+    """Write the rows as a Parquet table below the shared checkpoint folder and read it from there.
 
     A lost executor then costs a reread, and later steps see one fixed copy.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, "text")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,11 +1,55 @@
-"""Whole-table jobs: each applies one text operator to a table and returns one row per input row."""
+"""Whole-table jobs: each applies one text operator to a table and returns its full result."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm.common import table
 from tidemark.llm.line_cleaning import clean_lines
+from tidemark.llm.simhash_trie import near_duplicates
+from tidemark.llm.token_counts import count_tokens
+from tidemark.llm.toxicity import fit_toxicity, language_threshold, toxicity_score
+
+
+def held_out(doc_id: Column) -> Column:
+    """A fixed fifth of all ids, from which no classifier learns."""
+    return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 5 == 0
+
+
+def toxicity_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One toxicity label per id that may be learned from; of several labels the higher counts."""
+    labels = table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
+    return labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+
+
+def run_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The toxicity score of every document, from a network that learned four fifths of the labels.
+
+    ``toxic`` applies the language's calibrated threshold; ``predicted`` the plain one of 0.5.
+    """
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = fit_toxicity(docs.join(toxicity_labels(spark, tables_dir), "doc_id"))
+    scored = docs.select("doc_id", "lang", toxicity_score(model, F.col("text")).alias("score"))
+    return scored.select(
+        "doc_id",
+        held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        (F.col("score") >= language_threshold(model, F.col("lang"))).alias("toxic"),
+    )
+
+
+def run_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Bytes and tokens of every document, for a context of 2,048 tokens.
+
+    The tokenizer's file is sought in ``tokenizer_dir`` or else in ``$TOKENIZER_DIR``.
+    """
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return count_tokens(docs, path).select("doc_id", "n_bytes", "n_tokens", "over_limit")
 
 
 def run_line_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,3 +59,11 @@ def run_line_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "lost_share",
     )
+
+
+def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash of every document and the smallest id among its near-duplicates, direct or through others."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_duplicates(docs).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+    )
