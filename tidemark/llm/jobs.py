@@ -8,10 +8,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import table
+from tidemark.llm.edit_matching import match_items
+from tidemark.llm.hilbert_shards import hilbert_shards
 from tidemark.llm.line_cleaning import clean_lines
+from tidemark.llm.piece_lattice import decode_pieces, encode_pieces
 from tidemark.llm.simhash_trie import near_duplicates
 from tidemark.llm.token_counts import count_tokens
 from tidemark.llm.toxicity import fit_toxicity, language_threshold, toxicity_score
+from tidemark.llm.url_filter import Rule, judge_urls
+
+URL_RULES = (
+    Rule("com", "/", "allow"),
+    Rule("example.com", "/en/", "block"),
+    Rule("www.example.com", "/en/", "allow"),
+    Rule("net", "/es/", "block"),
+    Rule("net", "/fr/", "block"),
+)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -49,7 +61,61 @@ def run_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
-    return count_tokens(docs, path).select("doc_id", "n_bytes", "n_tokens", "over_limit")
+    return count_tokens(docs, path)
+
+
+def run_url_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page's URL: by the longest rule that fits, else by trees that learned from the ruled URLs."""
+    return judge_urls(table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES).select(
+        "page_id", "host", "path", "rule", "verdict", "blocked_probability"
+    )
+
+
+def run_piece_encoding(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's best segmentation into pieces, the next two, and whether decoding gives the text back."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    encoded = encode_pieces(docs, path)
+    return encoded.select(
+        "doc_id",
+        F.size("pieces").cast("long").alias("n_pieces"),
+        "score",
+        "pieces",
+        "alternatives",
+        (decode_pieces(F.col("pieces"), path) == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
+
+
+def run_sharding(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
+    """All documents in shards of nearly equal bytes, near each other in language, source and size.
+
+    A document counts its UTF-8 bytes and 16 more for its other fields.
+    """
+    text = F.coalesce("text", F.lit(""))
+    keys = table(spark, tables_dir, "documents").select(
+        "doc_id",
+        "lang",
+        "source",
+        (F.octet_length(text) + 16).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+    )
+    return hilbert_shards(keys, ["lang", "source", "size"], "size", shards).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("slot").cast("long").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "curve",
+    )
+
+
+def run_benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document with each benchmark item that it holds, the edits between them and the passage."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = match_items(docs, table(spark, tables_dir, "benchmark"))
+    return found.select("doc_id", F.inline("matches"))
 
 
 def run_line_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.common import durable, without
+from tidemark.llm.common import durable
 
 # Pre-tokens whose counts every task has at hand; all others are joined.
 FREQUENT = 1 << 18
@@ -64,17 +64,21 @@ def pre_token_counts(docs: DataFrame, tokenizer_json: str, text: str = "text") -
 
 
 def count_tokens(
-    docs: DataFrame, tokenizer_path: str, text: str = "text", limit: int = 2048, frequent: int = FREQUENT
+    docs: DataFrame,
+    tokenizer_path: str,
+    id: str = "doc_id",
+    text: str = "text",
+    limit: int = 2048,
+    frequent: int = FREQUENT,
 ) -> DataFrame:
-    """Add ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) to every document.
+    """``(id, n_bytes, n_tokens, over_limit)`` per document: UTF-8 bytes, tokens, and whether these exceed ``limit``.
 
     The count is what the tokenizer file's library gives for the whole text without begin
     or end tokens. The ``frequent`` commonest pre-tokens, a list of fixed size, go to every
     task. Only occurrences of rarer ones are shuffled, so no join key is hot. Null and
-    empty texts have no tokens. Every row is counted by itself, repeated ones too. Input
-    columns named like a result are replaced.
+    empty texts have no tokens. Every row is counted by itself, also with a repeated or null
+    id. Other columns are not used.
     """
-    docs = without(docs, ["n_bytes", "n_tokens", "over_limit", "_row", "_pre_token", "_times", "_known"])
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer_json = file.read()
     vocabulary = durable(pre_token_counts(docs, tokenizer_json, text))
@@ -86,14 +90,17 @@ def count_tokens(
         """A row with what is known of each document, then a row for each rarer pre-token."""
         pieces = shared.value
         for batch in batches:
-            rows, keys, times, sums = [], [], [], []
-            for row, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            rows, keys, times, sums, sizes, places = [], [], [], [], [], []
+            for place, (row, value) in enumerate(zip(batch.column(0).to_pylist(), batch.column(2), strict=True)):
+                encoded = (value.as_py() or "").encode()
                 at, total = len(rows), 0
                 rows.append(row)
                 keys.append(b" %d" % row)  # no pre-token holds a space, so this key is the row's own
                 times.append(0)
                 sums.append(0)
-                for word, n in Counter((value.as_py() or "").encode().split()).items():
+                sizes.append(len(encoded))
+                places.append(place)
+                for word, n in Counter(encoded.split()).items():
                     if (count := pieces.get(word)) is not None:
                         total += count * n
                     else:
@@ -101,29 +108,31 @@ def count_tokens(
                         keys.append(word)
                         times.append(n)
                         sums.append(0)
+                        sizes.append(0)
+                        places.append(None)
                 sums[at] = total
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(rows, pa.int64()),
+                    batch.column(1).take(pa.array(places, pa.int64())),
                     pa.array(keys, pa.binary()).cast(pa.string()),
                     pa.array(times, pa.int64()),
                     pa.array(sums, pa.int64()),
+                    pa.array(sizes, pa.int64()),
                 ],
-                ["_row", "_pre_token", "_times", "_known"],
+                ["row", "id", "key", "times", "known", "bytes"],
             )
 
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    parts = numbered.select("_row", F.col(text).cast("string")).mapInArrow(
-        split, "_row long, _pre_token string, _times long, _known long"
+    numbered = docs.select(F.monotonically_increasing_id(), F.col(id), F.col(text).cast("string"))
+    parts = numbered.mapInArrow(
+        split,
+        f"row long, id {docs.schema[id].dataType.simpleString()}, key string, times long, known long, bytes long",
     )
-    sums = (
-        parts.join(vocabulary.select("pre_token", "pieces"), F.col("_pre_token") == F.col("pre_token"), "left")
-        .groupBy("_row")
-        .agg(F.sum(F.col("_known") + F.col("_times") * F.coalesce("pieces", F.lit(0))).alias("n_tokens"))
-    )
-    measured = numbered.withColumn("n_bytes", F.coalesce(F.octet_length(text), F.lit(0)).cast("long"))
+    tokens = F.col("known") + F.col("times") * F.coalesce("pieces", F.lit(0))
     return (
-        measured.join(sums, "_row")
-        .drop("_row")
+        parts.join(vocabulary.select("pre_token", "pieces"), F.col("key") == F.col("pre_token"), "left")
+        .groupBy("row")
+        .agg(F.max("id").alias(id), F.sum("bytes").alias("n_bytes"), F.sum(tokens).alias("n_tokens"))
+        .drop("row")
         .withColumn("over_limit", F.col("n_tokens") > limit)
     )
