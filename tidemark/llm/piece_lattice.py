@@ -98,13 +98,14 @@ class PieceTable:
 
         A-star search from the end of the segment to its start. The forward score of a place
         is exactly what the rest of the way will add, so no path is followed that can't be
-        among the next best. Equal scores come in the order in which they were found.
+        among the next best. Of equal scores (to six decimals) the path that came furthest goes
+        first; else the many equal ways through a long run of one letter would all grow at once.
         """
         best, ending = self.lattice(segment)
         found, count = [], 0
-        queue: list[tuple[float, int, int, float, tuple | None]] = [(-best[-1], 0, len(segment), 0.0, None)]
+        queue: list[tuple[float, int, int, float, tuple | None]] = [(0.0, len(segment), 0, 0.0, None)]
         while queue and len(found) < n:
-            _, _, place, behind, path = heapq.heappop(queue)
+            _, place, _, behind, path = heapq.heappop(queue)
             if place == 0:
                 ids: list[int] = []
                 while path:
@@ -115,7 +116,8 @@ class PieceTable:
             for start, entry, score in ending[place]:
                 count += 1
                 total = behind + score
-                heapq.heappush(queue, (-(total + best[start]), count, start, total, (start, entry, path)))
+                loss = round(best[-1] - total - best[start], 6)
+                heapq.heappush(queue, (loss, start, count, total, (start, entry, path)))
         return found
 
     def best(self, segment: str) -> tuple[float, list[int], float]:
