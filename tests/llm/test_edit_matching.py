@@ -39,7 +39,7 @@ def test_pieces_make_up_the_item():
 
 def test_finds_items_within_the_budget_and_no_others(spark, monkeypatch):
     monkeypatch.setattr(edit_matching, "ITEM_BLOCK", 3)  # several blocks
-    rng = random.Random(2)
+    rng = random.Random(1002)  # prose() uses the small seeds; one of its own would repeat an item
     items = [sentence(rng, 20) for _ in range(8)]
     budget = [len(edit_matching.normalised(t)) // 20 for t in items]
     texts = [f"{prose(i)} {edited(t, n, rng)} {prose(i + 50)}" for i, (t, n) in enumerate(zip(items, budget, strict=True))]

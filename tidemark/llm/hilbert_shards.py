@@ -38,11 +38,16 @@ def quantised(df: DataFrame, dimensions: Sequence[str], levels: int = LEVELS) ->
     cells = {}
     for (name, code), limits in zip(codes.items(), borders, strict=True):
         limits = sorted(set(limits or []))  # a value that fills several cells takes one
-        above = F.filter(F.array(*map(F.lit, limits)), lambda limit, c=code: c > limit) if limits else F.array()
-        cells[name] = F.when(code.isNull() | F.isnan(code), 0).otherwise(F.size(above)).cast("int")
+        cells[name] = F.when(code.isNull() | F.isnan(code), 0).otherwise(_borders_below(code, limits)).cast("int")
     return cells
 
 
+def _borders_below(code: Column, limits: Sequence[float]) -> Column:
+    """How many of the limits the code exceeds; the one-element array has the code computed once."""
+    borders = F.array(*map(F.lit, limits)).cast("array<double>")
+    return F.transform(F.array(code), lambda c: F.size(F.filter(borders, lambda limit: c > limit)))[0]
+
+
 def cube_corners(cells: Sequence[Column], levels: int = LEVELS) -> Column:
     """An array with one number per level, from the highest: that level's bit of every dimension."""
     return F.array(
