@@ -35,7 +35,7 @@ def test_counts_equal_plain_ones(spark):
 def test_lines_go_first_and_then_documents_that_lost_too_much(spark):
     menu = "Home | News | Sport | Contact | About"
     plain = [line.rstrip(".") for line in prose(4, 9).split("\n")]
-    noise = [line + "$$$$$$$$$$." for line in prose(5, 3).split("\n")] + plain  # symbols; no punctuation
+    noise = [line + "$" * 20 + "." for line in prose(5, 3).split("\n")] + plain  # symbols; no punctuation
     texts = [prose(1), f"{menu}\n{prose(2)}\nAll rights reserved.\n", "\n".join([prose(3, 5), *noise, ""])]
     rows = clean_lines(documents(spark, texts)).collect()
     assert [r.kept for r in rows] == [True, True, False]

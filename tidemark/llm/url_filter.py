@@ -21,6 +21,7 @@ FEATURES = [
 ]
 # Rows of the suffix statistics are at most the training rows, so they may go to every task.
 MAX_TRAINING = 20_000
+HIDDEN_SUFFIXES = 4  # one training row in so many
 
 
 @dataclass(frozen=True)
@@ -130,8 +131,14 @@ def train_url_model(labelled: DataFrame, max_rows: int = MAX_TRAINING, trees: in
         )
     )
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    gbt = GBTClassifier(labelCol="blocked", maxIter=trees, maxDepth=depth, seed=7)
-    rows = _with_suffixes(sample.withColumn("blocked", blocked), suffixes)
+    gbt = GBTClassifier(labelCol="blocked", weightCol="weight", maxIter=trees, maxDepth=depth, seed=7)
+    # Some rows hide their suffix, so that the trees learn what to make of one never seen.
+    hidden = F.pmod(F.xxhash64("_url", F.lit("hidden")), F.lit(HIDDEN_SUFFIXES)) == 0
+    marked = sample.withColumn("blocked", blocked).withColumn("_suffix", F.when(~hidden, F.col("_suffix")))
+    # Both verdicts weigh the same: how often the rules block says nothing about other hosts.
+    share = sample.agg(F.avg(blocked)).first()[0]
+    weight = F.when(F.col("blocked") == 1, 0.5 / share).otherwise(0.5 / (1 - share))
+    rows = _with_suffixes(marked.withColumn("weight", weight), suffixes)
     return UrlModel(Pipeline(stages=[assembler, gbt]).fit(rows), suffixes, "allow")
 
 
