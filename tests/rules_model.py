@@ -33,7 +33,7 @@ def as_utc(value):
 def parse_ts(text):
     if not isinstance(text, str):
         return None
-    m = ISO.match(text)
+    m = ISO.fullmatch(text)
     if not m:
         return None
     y, mo, d, h, mi, s, frac, zone = m.groups()

@@ -294,9 +294,61 @@ def test_backfill_skips_accepted_and_reruns_insert_nothing(spark):
     first = backfill(spark, history, dim, "2026-01-08T09:00:00", "2026-01-08T10:00:00", layout)
     assert sorted(r["event_id"] for r in first.collect()) == [4, 5]
     again = backfill(spark, history, dim, "2026-01-08T09:00:00", "2026-01-08T10:00:00", layout)
-    assert sorted(r["event_id"] for r in again.collect()) == [4, 5]  # the same run's rows, rewritten
+    assert again.count() == 0
     overlap = backfill(spark, history, dim, "2026-01-08T08:00:00", "2026-01-08T11:00:00", layout)
     assert overlap.count() == 0
+    moved = history.withColumn("event_ts", F.expr("event_ts - INTERVAL 3 DAYS"))
+    assert backfill(spark, moved, dim, "2026-01-05T00:00:00", "2026-01-06T00:00:00", layout).count() == 0
+
+
+def test_a_crashed_backfill_is_finished_by_the_next(spark, monkeypatch):
+    from tidemark.plans import backfill as plan
+    from tidemark.sinks.analytics import read_analytics
+    from tidemark.sinks.state_store import EngagementState
+    from tidemark.streaming.pipeline import PipelineLayout
+
+    layout = PipelineLayout(tempfile.mkdtemp(prefix="tidemark-crash-"))
+    ts = dt.datetime(2026, 1, 8, 9, 30)
+
+    def source(count):
+        return spark.createDataFrame(
+            [(i, 1, 999, "play", ts, 1000, "web") for i in range(count)],
+            "event_id bigint, content_id bigint, user_id bigint, event_type string, event_ts timestamp, duration_ms int, device string",
+        )
+
+    dim = spark.createDataFrame([(1, "video", 300)], "content_id bigint, content_type string, length_seconds int")
+    hours = "2026-01-08T09:00:00", "2026-01-08T10:00:00"
+
+    def crash(*args):
+        raise OSError("lost")
+
+    for broken in ("AcceptedSet.record", "EngagementState.apply", "_log"):
+        own = PipelineLayout(f"{layout.root}/{broken}")
+        with monkeypatch.context() as patched:
+            if broken == "_log":
+                log = plan._log
+                patched.setattr(plan, "_log", lambda *a: crash() if a[-1] == "finished" else log(*a))
+            else:
+                owner, name = broken.split(".")
+                patched.setattr(getattr(plan, owner), name, crash)
+            with pytest.raises(OSError):
+                plan.backfill(spark, source(2), dim, *hours, own)
+        again = plan.backfill(spark, source(3), dim, *hours, own)
+        assert sorted(r["event_id"] for r in again.collect()) == [0, 1, 2]
+        assert sorted(r["event_id"] for r in read_analytics(spark, own.analytics).collect()) == [0, 1, 2]
+        assert [tuple(r) for r in EngagementState(spark, own.state).counts().collect()] == [(1, 3)]
+
+
+def test_a_resend_with_another_event_date_is_refused_across_batches(spark):
+    from tidemark.sinks.analytics import read_analytics
+    from tidemark.streaming.pipeline import EngagementPipeline, PipelineLayout
+
+    layout = PipelineLayout(tempfile.mkdtemp(prefix="tidemark-resend-"))
+    dim = spark.createDataFrame([], "content_id bigint, content_type string, length_seconds int")
+    pipe = EngagementPipeline(spark, lambda s: dim, layout, "w1")
+    pipe(messages(spark, [envelope("c", after(1, event_ts="2026-01-08T00:10:00Z"))]), 0)
+    pipe(messages(spark, [envelope("c", after(1, event_ts="2026-01-07T23:50:00Z"))], partition=1), 1)
+    assert read_analytics(spark, layout.analytics).count() == 1
 
 
 class FlakyTransport:

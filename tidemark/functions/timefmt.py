@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 # ISO-8601 forms accepted for event times: a date, 'T' or one space, hh:mm:ss,
 # an optional fraction of 1 to 6 digits and an optional zone ('Z', +hh:mm, -hh:mm).
-ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_event_ts(text: Column) -> Column:

@@ -10,15 +10,18 @@ from tidemark.functions.timefmt import utc_trunc
 # Accuracy of the approximate percentiles: rank error at most 1/10000 of a group.
 PERCENTILE_ACCURACY = 10_000
 LATENCY_TARGET_MS = 5_000.0
+WHITE_SPACE = " \t\n\r\x0b\x0c"
 
 
 def is_success(status: Column, body: Column) -> Column:
     """An attempt succeeded: HTTP 200 and a JSON object body whose ``status`` is
     ``ok``, ignoring case and surrounding white space.  A timeout (null status),
     another status, an error body or a missing or non-JSON body is a failure."""
-    parsed = F.from_json(body, "status string")
-    ok_text = F.lower(F.trim(parsed["status"])) == F.lit("ok")
-    return F.coalesce((status == 200) & F.trim(body).startswith("{") & ok_text, F.lit(False))
+    # Text after the object would keep the mark from being the second element.
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"mark"]')))
+    whole = F.try_variant_get(parsed, "$[1]", "string") == "mark"
+    ok_text = F.lower(F.btrim(F.try_variant_get(parsed, "$[0].status", "string"), F.lit(WHITE_SPACE))) == "ok"
+    return F.coalesce((status == 200) & whole & ok_text, F.lit(False))
 
 
 def distinct_attempts(log: DataFrame) -> DataFrame:

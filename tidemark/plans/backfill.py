@@ -1,19 +1,24 @@
 """Backfilling a time range of the source table into the analytics table and state.
 
 A backfill replays ``[start, end)`` of the source events table, skips every
-event id already accepted (by the stream or an earlier backfill, with no
+event id already accepted (by the stream or any earlier backfill, with no
 expiry), enriches the rest and feeds the same sinks as a stream batch except
-HTTP.  It writes under writer ``backfill`` with a batch id derived from the
-range, so a rerun of the same range replaces its own rows, and the inserted
-ids join the shared accepted set, so an overlapping range inserts nothing
-twice.  Stream and backfill must not write at the same time: stop the stream,
-backfill, then resume the stream from its checkpoint.
+HTTP.  So a second run of a range inserts only what was added to the source
+since.
+
+Each run stores its rows first and logs them as planned; only then does it feed
+the sinks, and at the end it is logged as finished.  After a crash the next
+backfill, of whatever range, first feeds the sinks with the stored rows of the
+planned run: every sink knows a run by its id and takes its rows once.  Stream
+and backfill must not write at the same time: stop the stream, backfill, then
+resume the stream from its checkpoint.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +30,7 @@ from tidemark.sinks.accepted import AcceptedSet
 from tidemark.sinks.analytics import append_enriched
 from tidemark.sinks.keyvalue import publish_state
 from tidemark.sinks.state_store import EngagementState
+from tidemark.sinks.stored import read_if_written
 from tidemark.sources.tables import in_time_range
 from tidemark.plans.common import content, history
 from tidemark.plans.streams import replay_topic
@@ -35,10 +41,31 @@ DEFAULT_START = "2026-03-03T00:00:00"
 DEFAULT_END = "2026-03-04T00:00:00"
 
 
-def range_batch_id(start, end) -> int:
-    """A stable batch id for one backfill range."""
-    text = f"{parse_instant(start).isoformat()}|{parse_instant(end).isoformat()}"
-    return int(hashlib.sha1(text.encode("utf-8")).hexdigest()[:12], 16)
+def _log(spark: SparkSession, layout: PipelineLayout, run: int, step: str) -> None:
+    entry = spark.range(1).select(F.lit(run).cast("bigint").alias("run"), F.lit(step).alias("step"))
+    entry.write.mode("append").parquet(f"{layout.backfills}/log")
+
+
+def _unfinished(spark: SparkSession, layout: PipelineLayout) -> list[int]:
+    """Runs that stored their rows but stopped before all sinks had them: at most one, if runs don't overlap."""
+    log = read_if_written(spark, f"{layout.backfills}/log")
+    if log is None:
+        return []
+    steps = log.groupBy("run").agg(F.collect_set("step").alias("steps"))
+    return [r["run"] for r in steps.where(~F.array_contains("steps", "finished")).orderBy("run").collect()]
+
+
+def _feed_sinks(spark: SparkSession, layout: PipelineLayout, run: int, kv_client_factory) -> DataFrame:
+    """Gives a planned run's stored rows to every sink; repeating it changes nothing."""
+    rows = spark.read.parquet(f"{layout.backfills}/rows/{run}")
+    append_enriched(rows, layout.analytics, run, BACKFILL_WRITER, ENRICHED_COLUMNS + ["accepted_at"])
+    AcceptedSet(spark, layout.accepted).record(rows, BACKFILL_WRITER, run)
+    state = EngagementState(spark, layout.state)
+    state.apply(rows, f"{BACKFILL_WRITER}/{run}")
+    if kv_client_factory is not None:
+        publish_state(state.records_for(rows), kv_client_factory)
+    _log(spark, layout, run, "finished")
+    return rows
 
 
 def backfill(
@@ -51,45 +78,26 @@ def backfill(
     accepted_at: dt.datetime | None = None,
     kv_client_factory=None,
 ) -> DataFrame:
-    """Inserts the range's unseen events; returns the rows this run inserted.
+    """Inserts the range's unseen events; returns the rows this call inserted.
 
-    The seen ids are read only for the event dates of the range (the accepted
-    set is partitioned by event date) and excluding this range's own earlier
-    write, so a rerun recomputes the same rows and overwrites them.  State is
-    updated through its versioned tables; with ``kv_client_factory`` the
-    touched keys are also sent to a networked store.
+    These include the rows of a crashed run that this call finishes.  State is
+    updated through its versioned tables; with ``kv_client_factory`` the touched
+    keys are also sent to a networked store.
     """
-    batch_id = range_batch_id(start, end)
-    lo, hi = parse_instant(start), parse_instant(end)
-    accepted_set = AcceptedSet(spark, layout.accepted)
-    events = in_time_range(events, lo, hi)
-    written_at = accepted_at or dt.datetime.now(dt.timezone.utc)
+    finished = [_feed_sinks(spark, layout, run, kv_client_factory) for run in _unfinished(spark, layout)]
 
-    days = [lo.date() + dt.timedelta(days=i) for i in range((hi.date() - lo.date()).days + 1)]
-    seen = accepted_set.read_dates(days)
-    already = None
-    if seen is not None:
-        own = (F.col("_writer") == BACKFILL_WRITER) & (F.col("_batch") == batch_id)
-        in_dates = (F.col("event_date") >= F.lit(lo.date())) & (F.col("event_date") <= F.lit(hi.date()))
-        seen_ids = seen.where(in_dates & ~own).select("event_id")
-        events = events.join(seen_ids, "event_id", "left_anti")
-        already = seen.where(own).select("event_id", "accepted_at")
-    inserted = enrich(events, content_df).withColumn("accepted_at", F.lit(written_at))
-    if already is not None:
-        # A rerun of the same range keeps the acceptance time its first run wrote.
-        inserted = inserted.drop("accepted_at").join(already, "event_id", "left")
-        inserted = inserted.withColumn("accepted_at", F.coalesce(F.col("accepted_at"), F.lit(written_at)))
-    inserted = inserted.select(*ENRICHED_COLUMNS, "accepted_at").checkpoint(eager=True)
-    if inserted.isEmpty():
-        return inserted
-
-    append_enriched(inserted, layout.analytics, batch_id, BACKFILL_WRITER, ENRICHED_COLUMNS + ["accepted_at"])
-    accepted_set.record(inserted, BACKFILL_WRITER, batch_id)
-    state = EngagementState(spark, layout.state)
-    state.apply(inserted, f"{BACKFILL_WRITER}/{batch_id}")
-    if kv_client_factory is not None:
-        publish_state(state.records_for(inserted), kv_client_factory)
-    return inserted
+    run = time.time_ns() // 1000  # later runs have greater ids
+    events = in_time_range(events, parse_instant(start), parse_instant(end))
+    seen = AcceptedSet(spark, layout.accepted).prior_for(events, BACKFILL_WRITER, run, ttl_seconds=None)
+    fresh = enrich(events.join(seen, "event_id", "left_anti"), content_df)
+    written_at = accepted_at or dt.datetime.now(dt.timezone.utc)
+    stored = f"{layout.backfills}/rows/{run}"
+    fresh.withColumn("accepted_at", F.lit(written_at)).select(*ENRICHED_COLUMNS, "accepted_at").write.parquet(stored)
+    rows = spark.read.parquet(stored)
+    if not rows.isEmpty():
+        _log(spark, layout, run, "planned")
+        rows = _feed_sinks(spark, layout, run, kv_client_factory)
+    return reduce(DataFrame.unionByName, finished, rows)
 
 
 def backfill_report(inserted: DataFrame, start, end) -> DataFrame:

@@ -1,26 +1,28 @@
 """The accepted set shared by the stream and backfills.
 
 Each accepted copy is recorded as ``(event_id, accepted_at)``, partitioned by
-event date, then writer and batch.  The accepted row itself is the dedup
-marker, so a crash between claiming and writing loses nothing: a replayed batch
-recomputes its claims against every *other* batch and overwrites its own
-partitions.  Copies of one event share its event time, so a batch reads only
-the folders of the event dates it touches: file listing grows with those dates,
-not with the table's history.
+the date of acceptance, then writer and batch.  The accepted row itself is the
+dedup marker, so a crash between claiming and writing loses nothing: a replayed
+batch recomputes its claims against every *other* batch and overwrites its own
+partitions.  An acceptance older than the lifetime can't refuse anything, so a
+stream batch opens only the folders of dates from its earliest copy minus the
+lifetime onward: its cost doesn't grow with the table's history, and what it
+finds doesn't depend on event times, which a re-sent copy may carry changed.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_BROADCAST_MAX_ROWS
 from tidemark.functions.timefmt import utc_date
+from tidemark.sinks.stored import read_if_written
 
 SCHEMA = "event_id bigint, accepted_at timestamp"
-# Event dates a batch may list before the read falls back to scanning all dates.
-MAX_PRUNED_DATES = 1_000
+EPOCH = dt.datetime.fromtimestamp(0, dt.timezone.utc)
 
 
 class AcceptedSet:
@@ -28,64 +30,45 @@ class AcceptedSet:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _table(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.root)
-        except AnalysisException:
-            return None
-
-    def read_dates(self, dates) -> DataFrame | None:
-        """Acceptances (with writer, batch and event date) of the given event
-        dates only; the full table when there are too many dates to list."""
-        dates = list(dates)
-        if len(dates) > MAX_PRUNED_DATES:
-            return self._table()
-        return self._dates(dates)
-
-    def _dates(self, dates) -> DataFrame | None:
-        """Only the folders of the given event dates (None if none exists)."""
-        if not dates:
-            return None
-        names = ",".join(f"event_date={d.isoformat()}" for d in sorted(dates))
-        try:
-            return self.spark.read.option("basePath", self.root).parquet(f"{self.root}/{{{names}}}")
-        except AnalysisException:
-            return None
-
-    def read_with_partitions(self) -> DataFrame | None:
-        """Every acceptance with its writer, batch and event date, or None."""
-        return self._table()
+    def _since(self, first: dt.date, last: dt.date) -> DataFrame | None:
+        """Acceptances of the given dates; only their folders are opened."""
+        days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+        names = ",".join(f"accepted_date={day.isoformat()}" for day in days)
+        return read_if_written(self.spark, f"{self.root}/{{{names}}}", basePath=self.root)
 
     def read(self) -> DataFrame:
         """Every recorded acceptance, as ``(event_id, accepted_at)``."""
-        table = self._table()
+        table = read_if_written(self.spark, self.root)
         if table is None:
             return self.spark.createDataFrame([], SCHEMA)
         return table.select("event_id", "accepted_at")
 
-    def prior_for(self, copies: DataFrame, writer_id: str, batch_id: int) -> DataFrame:
-        """Earlier acceptances of the ids in ``copies``, from other batches."""
-        table = self._table()
+    def prior_for(self, copies: DataFrame, writer_id: str, batch_id: int, ttl_seconds: int | None) -> DataFrame:
+        """Earlier acceptances, from other batches, that may refuse a copy in ``copies``.
+
+        Without a lifetime every date is read.  With one, ``copies`` carry their arrival
+        as ``timestamp``.
+        """
+        arrival = F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))
+        first, last, ids = copies.agg(
+            *(arrival if ttl_seconds is not None else (F.lit(0), F.lit(0))), F.count_distinct("event_id")
+        ).first()
+        if not ids:
+            return self.spark.createDataFrame([], SCHEMA)
+        if ttl_seconds is None:
+            table = read_if_written(self.spark, self.root)
+        else:
+            oldest = EPOCH + dt.timedelta(microseconds=first) - dt.timedelta(seconds=ttl_seconds)
+            # A backfill accepts at the time it runs, which may be later than any arrival.
+            newest = max(EPOCH + dt.timedelta(microseconds=last), dt.datetime.now(dt.timezone.utc))
+            table = self._since(oldest.date(), newest.date() + dt.timedelta(days=1))
         if table is None:
             return self.spark.createDataFrame([], SCHEMA)
-        # One pass over the batch gives its event dates (a bounded list: at most
-        # MAX_PRUNED_DATES + 1 are kept) and the number of its ids, which bounds
-        # the broadcast of the id list.
-        summary = copies.agg(
-            F.slice(F.collect_set(utc_date(F.col("event_ts"))), 1, MAX_PRUNED_DATES + 1).alias("dates"),
-            F.count_distinct("event_id").alias("ids"),
-        ).first()
-        dates = summary["dates"] or []
-        if len(dates) <= MAX_PRUNED_DATES:
-            table = self._dates(dates)
-            if table is None:
-                return self.spark.createDataFrame([], SCHEMA)
         own = (F.col("_writer") == str(writer_id)) & (F.col("_batch") == int(batch_id))
-        table = table.where(~own)
-        ids = copies.select("event_id").distinct()
-        if summary["ids"] <= DEFAULT_BROADCAST_MAX_ROWS:
-            ids = F.broadcast(ids)
-        return table.join(ids, "event_id", "left_semi").select("event_id", "accepted_at")
+        wanted = copies.select("event_id").distinct()
+        if ids <= DEFAULT_BROADCAST_MAX_ROWS:
+            wanted = F.broadcast(wanted)
+        return table.where(~own).join(wanted, "event_id", "left_semi").select("event_id", "accepted_at")
 
     def record(self, accepted: DataFrame, writer_id: str, batch_id: int) -> None:
         """Writes a batch's acceptances; a replay overwrites the same partitions."""
@@ -94,11 +77,11 @@ class AcceptedSet:
             "accepted_at",
             F.lit(str(writer_id)).alias("_writer"),
             F.lit(int(batch_id)).cast("bigint").alias("_batch"),
-            utc_date(F.col("event_ts")).alias("event_date"),
+            utc_date(F.col("accepted_at")).alias("accepted_date"),
         )
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date", "_writer", "_batch")
+            .partitionBy("accepted_date", "_writer", "_batch")
             .parquet(self.root)
         )

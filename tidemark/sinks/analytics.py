@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.schemas import ARRIVAL_ORDER, ENRICHED_COLUMNS
+from tidemark.sinks.stored import read_if_written
 
 PARTITION_COLUMNS = ["_writer", "_batch"]
 DEFAULT_JDBC_WRITERS = 8
@@ -37,9 +37,8 @@ def _write_partition(rows: DataFrame, target: str) -> None:
 
 def read_analytics(spark: SparkSession, target: str, with_partitions: bool = False) -> DataFrame | None:
     """The table's rows, or None if nothing was written yet."""
-    try:
-        rows = spark.read.parquet(target)
-    except AnalysisException:
+    rows = read_if_written(spark, target)
+    if rows is None:
         return None
     return rows if with_partitions else rows.drop(*PARTITION_COLUMNS)
 
@@ -120,5 +119,5 @@ def compact_enriched(spark: SparkSession, target: str, order_columns: list[str]
         _write_partition(keeps.checkpoint(eager=True), target)
         return int(removed)
     whole = singles.select(*table.columns).unionByName(kept_copies).checkpoint(eager=True)
-    whole.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(target)
+    whole.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITION_COLUMNS).parquet(target)
     return int(removed)

@@ -86,7 +86,7 @@ def _send(transport, body: bytes, timeout: float):
     except Exception as exc:  # a failed request is an outcome to record, not a crash
         error = f"{type(exc).__name__}: {exc}"
     elapsed = int((dt.datetime.now(dt.timezone.utc) - start).total_seconds() * 1000)
-    return start.replace(tzinfo=None), status, text, error, elapsed
+    return start, status, text, error, elapsed
 
 
 def post_batches(payloads: DataFrame, transport, max_rows: int = 500, timeout: float = 2.0) -> DataFrame:

@@ -62,7 +62,7 @@ def _ttl(expires_at, now: dt.datetime) -> int | None:
     if expires_at is None:
         return None
     if expires_at.tzinfo is None:
-        expires_at = expires_at.replace(tzinfo=dt.timezone.utc)
+        expires_at = expires_at.astimezone(dt.timezone.utc)  # rows carry times in the worker's own zone
     return max(1, int((expires_at - now).total_seconds()))
 
 

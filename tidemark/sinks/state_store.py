@@ -3,9 +3,8 @@
 Each of the three tables is a ``VersionedTable``.  A batch produces version
 ``n`` of each from version ``n - 1`` plus the batch (counts add, latest takes
 the greater row, buckets add per minute), tagged with the batch's identity.
-A batch replayed after a crash finds its tag, recomputes from the version
-before it and rewrites the same version, so increments are never applied twice
-and the version being read is never overwritten.  There is no watermark: a
+A batch replayed after a crash finds its tag in the log and leaves that table as
+it is, so increments are never applied twice, whatever was written since.  There is no watermark: a
 late event adds to its own minute however old it is.
 """
 
@@ -33,17 +32,16 @@ class EngagementState:
         self.contents = VersionedTable(spark, f"{root}/contents")
         self.buckets = VersionedTable(spark, f"{root}/minute_counts")
 
-    @staticmethod
-    def _base(table: VersionedTable, tag: str) -> tuple[DataFrame | None, int | None]:
-        """The version a batch builds on, and the version number it writes."""
-        table.refresh()
-        done = table.version_of(tag)
-        if done is not None:
-            return (table.read(done - 1) if done > 0 else None), done
-        return table.read(), None
-
     def apply(self, batch: DataFrame, tag: str) -> None:
-        """Folds a batch of accepted enriched rows (with ``accepted_at``) in."""
+        """Folds a batch of accepted enriched rows (with ``accepted_at``) in, once for each tag."""
+        self.contents.refresh()
+        if self.contents.version_of(tag) is None:
+            self._apply_contents(batch, tag)
+        self.buckets.refresh()
+        if self.buckets.version_of(tag) is None:
+            self._apply_buckets(batch, tag)
+
+    def _apply_contents(self, batch: DataFrame, tag: str) -> None:
         batch = batch.select(*ENRICHED_COLUMNS, "accepted_at")
         rest = [c for c in ENRICHED_COLUMNS if c not in LATEST_ORDER] + ["accepted_at"]
         contents = batch.groupBy("content_id").agg(
@@ -51,7 +49,7 @@ class EngagementState:
             F.max(F.struct(*LATEST_ORDER, *rest)).alias("latest"),
             F.max("accepted_at").alias("last_written"),
         )
-        base, version = self._base(self.contents, tag)
+        base = self.contents.read()
         if base is not None:
             contents = (
                 base.unionByName(contents)
@@ -62,9 +60,7 @@ class EngagementState:
                     F.max("last_written").alias("last_written"),
                 )
             )
-        self.contents.commit(contents, version, tag)
-
-        self._apply_buckets(batch, tag)
+        self.contents.commit(contents, tag=tag)
 
     def _apply_buckets(self, batch: DataFrame, tag: str) -> None:
         """Bucket state is kept in one part per UTC day of event time; a batch
@@ -79,9 +75,7 @@ class EngagementState:
         buckets = fresh
         try:
             days = [r["day"] for r in fresh.select("day").distinct().collect()]
-            self.buckets.refresh()
-            done = self.buckets.version_of(tag)
-            base_version = (done - 1 if done > 0 else None) if done is not None else self.buckets.latest_version()
+            base_version = self.buckets.latest_version()
             base = None if base_version is None else self.buckets.read_parts(days, base_version)
             if base is not None:
                 buckets = (
@@ -90,7 +84,7 @@ class EngagementState:
                     .groupBy("day", "minute", "content_id")
                     .agg(F.sum("score").cast("bigint").alias("score"), F.max("last_written").alias("last_written"))
                 )
-            self.buckets.commit_parts(buckets, "day", days, base_version, done, tag)
+            self.buckets.commit_parts(buckets, "day", days, base_version, tag=tag)
         finally:
             fresh.unpersist()
 

@@ -20,10 +20,11 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.sinks.stored import read_if_written
+
 
 class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
@@ -39,10 +40,8 @@ class VersionedTable:
 
     def _entries(self) -> list[tuple[int, str | None, str, int, dict | None]]:
         if self._log is None:
-            try:
-                rows = self.spark.read.parquet(self.log_path).collect()
-            except AnalysisException:
-                rows = []
+            log = read_if_written(self.spark, self.log_path)
+            rows = [] if log is None else log.collect()
             entries = [
                 (
                     int(r["version"]),

@@ -25,7 +25,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +43,7 @@ from tidemark.sinks.http import post_batches
 from tidemark.sinks.keyvalue import publish_state
 from tidemark.sources.tables import spread
 from tidemark.sinks.state_store import EngagementState
+from tidemark.sinks.stored import read_if_written
 from tidemark.sinks.versioned import VersionedTable
 
 
@@ -70,6 +70,10 @@ class PipelineLayout:
     def accepted(self) -> str:
         return f"{self.root}/accepted"
 
+    @property
+    def backfills(self) -> str:
+        return f"{self.root}/backfills"
+
     @property
     def state(self) -> str:
         return f"{self.root}/state"
@@ -141,7 +145,7 @@ class EngagementPipeline:
     def accept(self, decoded: DataFrame, batch_id: int, hold=None) -> DataFrame:
         """Accepted, enriched copies of a decoded batch, with ``accepted_at``."""
         copies = valid_from_decoded(decoded, self.ops)
-        prior = self.accepted.prior_for(copies, self.writer_id, batch_id)
+        prior = self.accepted.prior_for(copies, self.writer_id, batch_id, self.ttl_seconds)
         if hold is None:
             accepted = accept_first_copies(copies, self.ttl_seconds, prior)
         else:
@@ -169,14 +173,16 @@ class EngagementPipeline:
             decoded = hold(decode_changes(spread(batch), keep_text=True))
             self._write_partition(rejects_from_decoded(decoded, self.ops), self.layout.rejects, batch_id)
             enriched = hold(self.accept(decoded, batch_id, hold))
+            self.last_batch_time = batch_time
             if enriched.isEmpty():
+                if self.fan_out:  # time has passed, so scores may have left the window
+                    self.refresh_leaderboard(batch_time)
                 return
             columns = ENRICHED_COLUMNS + ["accepted_at"]
             append_enriched(enriched, self.layout.analytics, batch_id, self.writer_id, columns)
             self.accepted.record(enriched, self.writer_id, batch_id)
             if not self.fan_out:
                 return
-            self.last_batch_time = batch_time
             self.state.apply(enriched, self.tag(batch_id))
             if self.kv_client_factory is not None:
                 publish_state(self.state.records_for(enriched), self.kv_client_factory, now=batch_time)
@@ -230,11 +236,9 @@ class EngagementPipeline:
         with the number of batches delivered.
         """
         own = f"{self.layout.deliveries}/_writer={self.writer_id}/_batch={int(batch_id)}"
-        try:
-            if not self.spark.read.parquet(own).isEmpty():
-                return
-        except AnalysisException:
-            pass
+        posted = read_if_written(self.spark, own)
+        if posted is not None and not posted.isEmpty():
+            return
         payloads = enriched.select("event_id", event_payload().alias("payload"))
         outcomes = post_batches(payloads, self.transport, self.max_post_rows)
         self._write_partition(outcomes, self.layout.deliveries, batch_id)
