@@ -41,22 +41,22 @@ def with_passages(messages: DataFrame, text: str) -> DataFrame:
     ).drop("_lines", "_starts")
 
 
-def passage_keys(messages: DataFrame, level: int, min_chars: int) -> DataFrame:
-    """``(_conv, _turn, key, weight)``: hashes of the passages at a quote level, and of their single lines.
+def passage_keys(messages: DataFrame, min_chars: int) -> DataFrame:
+    """``(_conv, _turn, level, key, weight)``: hashes of what a message wrote (level 0) or quotes (1), and of its lines.
 
     Letter case, punctuation and line breaks don't count, so a rewrapped quote still matches
     as a whole, and a shortened one by its lines.
     """
     parts = F.expr(
-        f"""array_distinct(flatten(transform(filter(_passages, p -> p.level = {level}),
-              p -> array_append(split(p.text, '\n'), p.text))))"""
+        """array_distinct(flatten(transform(filter(_passages, p -> p.level <= 1),
+             p -> transform(array_append(split(p.text, '\n'), p.text), x -> named_struct('level', p.level, 'part', x)))))"""
     )
-    exploded = messages.select("_conv", "_turn", F.explode(parts).alias("part"))
+    exploded = messages.select("_conv", "_turn", F.inline(parts))
     plain = exploded.select(
-        "_conv", "_turn", F.trim(F.regexp_replace(F.lower("part"), r"[^\p{L}\p{N}]+", " ")).alias("plain")
+        "_conv", "_turn", "level", F.trim(F.regexp_replace(F.lower("part"), r"[^\p{L}\p{N}]+", " ")).alias("plain")
     )
     return plain.where(F.length("plain") >= min_chars).select(
-        "_conv", "_turn", F.xxhash64("plain").alias("key"), F.length("plain").alias("weight")
+        "_conv", "_turn", "level", F.xxhash64("plain").alias("key"), F.length("plain").alias("weight")
     )
 
 
@@ -113,8 +113,9 @@ def link_quotations(
     parsed = with_passages(
         messages.withColumns({"_conv": F.col(conversation), "_turn": F.col(turn)}), text
     )
-    wrote = passage_keys(parsed, 0, min_chars).groupBy("_conv", "key").agg(F.min("_turn").alias("origin"))
-    quoted = passage_keys(parsed, 1, min_chars).join(wrote, ["_conv", "key"]).where("origin < _turn")
+    keys = durable(passage_keys(parsed, min_chars))  # numbers only: the texts are parsed once for both sides
+    wrote = keys.where("level = 0").groupBy("_conv", "key").agg(F.min("_turn").alias("origin"))
+    quoted = keys.where("level = 1").join(wrote, ["_conv", "key"]).where("origin < _turn")
     replies = (
         quoted.groupBy("_conv", "_turn", "origin")
         .agg(F.sum("weight").alias("weight"))
