@@ -24,6 +24,8 @@ CASES = [
     (history.run_read_content, history.READ_CONTENT_SQL),
     (history.run_minute_bucket, history.MINUTE_BUCKET_SQL),
     (history.run_engagement_by_type, history.ENGAGEMENT_BY_TYPE_SQL),
+    (history.run_device_breakdown, history.DEVICE_BREAKDOWN_SQL),
+    (history.run_find_client_retries, history.CLIENT_RETRIES_SQL),
 ]
 
 

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.config import work_dir
 from tidemark.functions.metrics import engagement_pct, engagement_seconds
 from tidemark.functions.payload import event_payload
-from tidemark.functions.timefmt import minute_bucket, utc_date
+from tidemark.functions.timefmt import minute_bucket, utc_date, utc_trunc
 from tidemark.operators import aggregates, ranking
 from tidemark.operators.enrich import enrich, join_content
 from tidemark.plans.common import DEFAULT_AS_OF, content, enriched_history, history
-from tidemark.sources.tables import in_time_range
+from tidemark.sources.tables import in_time_range, table_path
+
+WATCH_TIME = "decimal(27,6)"
 
 
 def run_read_content(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,6 +164,43 @@ def run_engagement_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_device_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events and watch time per device and UTC hour, each with the device's totals of the 24 hours that end with it.
+
+    Devices are free text: case and outer white space don't count, and a blank one is null.
+    The window runs over hourly totals, so a popular device is a row for each hour there.
+    """
+    name = F.lower(F.btrim("device", F.lit(" \t\r\n")))
+    hourly = (
+        history(spark, tables_dir)
+        .groupBy(utc_trunc("hour", F.col("event_ts")).alias("hour"), F.nullif(name, F.lit("")).alias("device"))
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            F.coalesce(F.sum(engagement_seconds(F.col("duration_ms"))), F.lit(0)).cast(WATCH_TIME).alias("watch_seconds"),
+        )
+    )
+    day = Window.partitionBy("device").orderBy(F.unix_seconds("hour")).rangeBetween(-23 * 3600, 0)
+    return hourly.withColumns(
+        {
+            "day_events": F.sum("events").over(day),
+            "day_watch_seconds": F.sum("watch_seconds").over(day).cast(WATCH_TIME),
+        }
+    )
+
+
+def run_find_client_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events that repeat an earlier one in everything but the id, each with the lowest id of its copies.
+
+    Rows meet by a digest of their values, so that long payloads aren't shuffled.
+    """
+    events = spark.read.parquet(table_path(tables_dir, "engagement_events"))
+    values = [F.unix_micros(c).alias(c) if c == "event_ts" else F.col(c) for c in events.columns if c != "id"]
+    rows = events.select(F.col("id").alias("event_id"), F.sha2(F.to_json(F.struct(*values)), 256).alias("values"))
+    originals = rows.groupBy("values").agg(F.min("event_id").alias("original_id"), F.max("event_id").alias("last"))
+    copied = originals.where("last > original_id").select("values", "original_id")
+    return rows.join(copied, "values").where("event_id > original_id").select("event_id", "original_id").distinct()
+
+
 # Expected results as SQL (DuckDB dialect, tables registered as views under their names):
 # what the jobs above return, written independently as plain queries.
 
@@ -271,3 +310,22 @@ SELECT CAST(timezone('UTC', event_ts) AS DATE) AS day, lower(trim(content_type))
        count(*) AS events, sum(engagement_seconds) AS watch_seconds, avg(CAST(engagement_pct AS DOUBLE)) AS mean_pct
 FROM ({ENRICHED_SELECT_SQL}) x GROUP BY 1, 2
 """
+
+DEVICE_BREAKDOWN_SQL = """
+WITH hourly AS (
+  SELECT date_trunc('hour', event_ts) AS hour, nullif(lower(trim(device, chr(32) || chr(9) || chr(10) || chr(13))), '') AS device,
+         count(*) AS events, coalesce(sum(CAST(duration_ms AS DECIMAL(17,6)) * 0.001), 0) AS watch_seconds
+  FROM engagement_events GROUP BY 1, 2)
+SELECT hour, device, events, CAST(watch_seconds AS DECIMAL(27,6)) AS watch_seconds,
+       CAST(sum(events) OVER day AS BIGINT) AS day_events,
+       CAST(sum(watch_seconds) OVER day AS DECIMAL(27,6)) AS day_watch_seconds
+FROM hourly
+WINDOW day AS (PARTITION BY device ORDER BY hour RANGE BETWEEN INTERVAL 23 HOURS PRECEDING AND CURRENT ROW)
+"""
+
+CLIENT_RETRIES_SQL = """
+SELECT DISTINCT id AS event_id, original_id
+FROM (SELECT id, min(id) OVER (PARTITION BY content_id, user_id, event_type, event_ts, duration_ms, device, raw_payload) AS original_id
+      FROM engagement_events)
+WHERE id > original_id
+"""
