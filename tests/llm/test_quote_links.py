@@ -27,6 +27,22 @@ def test_replies_are_ordered_by_what_they_quote(spark):
     assert found[1, 4].own_text == "A new subject." and found[2, 1].root == 1
 
 
+def test_deeper_quotes_and_short_answers_link(spark):
+    # Made-up chats: a message without text is answered, and short answers are quoted.
+    rows = [
+        (1, 0, "a", "Shall we meet on Monday?"),
+        (1, 1, "b", None),
+        (1, 2, "a", ">> Shall we meet on Monday?\nStill no answer?"),
+        (1, 3, "b", "> Still no answer?\n>>> Shall we meet on Monday?\nYes."),
+        (1, 4, "a", "> Yes.\n\U0001f44d"),
+        (1, 5, "b", "> \U0001f44d\n好的。"),
+        (1, 6, "a", "> 好的。\nYes.\nAnd bring the tickets."),
+        (1, 7, "b", ">\n> And bring the tickets.\nI will."),
+    ]
+    found = link(spark, rows)
+    assert [found[1, i].reply_to for i in range(8)] == [None, None, 0, 2, 3, 4, 5, 6]
+
+
 def test_long_chains(spark):
     import random
 

@@ -42,22 +42,36 @@ def with_passages(messages: DataFrame, text: str) -> DataFrame:
 
 
 def passage_keys(messages: DataFrame, min_chars: int) -> DataFrame:
-    """``(_conv, _turn, level, key, weight)``: hashes of what a message wrote (level 0) or quotes (1), and of its lines.
+    """``(_conv, _turn, level, key, weight)``: hashes of what a message wrote (level 0) or quotes, and of its longer lines.
 
     Letter case, punctuation and line breaks don't count, so a rewrapped quote still matches
-    as a whole, and a shortened one by its lines.
+    as a whole, and a shortened one by its lines. In a passage of signs only, the signs count.
     """
-    parts = F.expr(
-        """array_distinct(flatten(transform(filter(_passages, p -> p.level <= 1),
-             p -> transform(array_append(split(p.text, '\n'), p.text), x -> named_struct('level', p.level, 'part', x)))))"""
-    )
-    exploded = messages.select("_conv", "_turn", F.inline(parts))
-    plain = exploded.select(
-        "_conv", "_turn", "level", F.trim(F.regexp_replace(F.lower("part"), r"[^\p{L}\p{N}]+", " ")).alias("plain")
+    plain = pinned(
+        messages.where("_conv IS NOT NULL AND _turn IS NOT NULL"),
+        _plain=F.transform(
+            "_passages",
+            lambda p: F.struct(
+                p.level.alias("level"),
+                F.filter(
+                    F.transform(
+                        F.split(p.text, "\n"),
+                        lambda line: F.trim(F.regexp_replace(F.lower(line), r"[^\p{L}\p{N}]+", " ")),
+                    ),
+                    lambda line: line != "",
+                ).alias("lines"),
+                p.text.alias("text"),
+            ),
+        ),
     )
-    return plain.where(F.length("plain") >= min_chars).select(
-        "_conv", "_turn", "level", F.xxhash64("plain").alias("key"), F.length("plain").alias("weight")
+    parts = F.expr(
+        f"""flatten(transform(array_distinct(_plain.level), level -> transform(
+              array_distinct(flatten(transform(filter(_plain, p -> p.level = level), p -> array_append(
+                filter(p.lines, x -> length(x) >= {int(min_chars)}),
+                if(size(p.lines) > 0, array_join(p.lines, ' '), regexp_replace(p.text, '[ \t\n]+', '')))))),
+              x -> named_struct('level', level, 'key', xxhash64(x), 'weight', length(x)))))"""
     )
+    return plain.select("_conv", "_turn", F.inline(parts)).where("weight > 0")
 
 
 def _threads(replies: DataFrame) -> DataFrame:
@@ -96,16 +110,17 @@ def link_quotations(
 
     * ``own_text``: the message without quoted lines; ``quoted_levels``: how deep its quotes nest.
     * ``reply_to``: the turn of the earlier message of the conversation that the outermost
-      quotes come from. A passage belongs to the first message that wrote it itself; if quotes
-      come from several messages, the most quoted text decides, then the later turn. Null
-      without a quote that is found.
+      quotes come from; deeper quotes decide if no earlier message wrote any of the outer ones.
+      A passage belongs to the first message that wrote it itself; if quotes come from several
+      messages, the most quoted text decides, then the later turn. Null without a quote that
+      is found.
     * ``root`` and ``depth``: the first message of the chain of replies, and the steps to it.
     * ``position``: the place in the conversation (from 0), by root, depth and turn, so that a
       message always follows the one it answers.
 
     Only hashes of passages are joined, and each passage of a conversation counts once, so a
-    common line makes no pairs. Passages under ``min_chars`` characters don't link. Null texts
-    are empty; messages with a null conversation or turn aren't linked, and those with a null
+    common line makes no pairs. Passages of any length link as a whole, and single lines of them
+    from ``min_chars`` characters. Null texts are empty; messages with a null conversation or turn aren't linked, and those with a null
     conversation are numbered as one conversation. Repeated rows are kept. Input columns named
     like a result are replaced.
     """
@@ -115,12 +130,12 @@ def link_quotations(
     )
     keys = durable(passage_keys(parsed, min_chars))  # numbers only: the texts are parsed once for both sides
     wrote = keys.where("level = 0").groupBy("_conv", "key").agg(F.min("_turn").alias("origin"))
-    quoted = keys.where("level = 1").join(wrote, ["_conv", "key"]).where("origin < _turn")
+    quoted = keys.where("level > 0").join(wrote, ["_conv", "key"]).where("origin < _turn")
     replies = (
-        quoted.groupBy("_conv", "_turn", "origin")
+        quoted.groupBy("_conv", "_turn", "level", "origin")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("_conv", "_turn")
-        .agg(F.max_by("origin", F.struct("weight", "origin")).alias("reply_to"))
+        .agg(F.max_by("origin", F.struct(-F.col("level"), "weight", "origin")).alias("reply_to"))
     )
     replies = durable(replies)
     linked = replies.join(_threads(replies), ["_conv", "_turn"])
