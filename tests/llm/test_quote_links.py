@@ -43,6 +43,15 @@ def test_deeper_quotes_and_short_answers_link(spark):
     assert [found[1, i].reply_to for i in range(8)] == [None, None, 0, 2, 3, 4, 5, 6]
 
 
+def test_a_repeated_answer_links_to_its_last_writer(spark):
+    # A made-up chat in which every other message gives the same answer, and the next one quotes it.
+    rows = [(1, i, "a", "That is fine with me." if i % 2 else f"> That is fine with me.\nQuestion {i}?") for i in range(400)]
+    rows += [(2, 0, "a", "That is fine with me."), (2, 1, "b", "> That is fine with me.\nThat is fine with me.")]
+    found = link(spark, rows)
+    assert all(found[1, i].reply_to == (i - 1 if i and i % 2 == 0 else None) for i in range(400))
+    assert found[2, 1].reply_to == 0
+
+
 def test_long_chains(spark):
     import random
 

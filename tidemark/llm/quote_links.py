@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import durable, pinned, without
-from tidemark.llm.ordering import with_running_totals
+from tidemark.llm.ordering import with_last_value, with_running_totals
 
 RESULTS = ["own_text", "quoted_levels", "reply_to", "root", "depth", "position"]
 # Followed chains double in length with each round, so this is far more than any need.
@@ -74,14 +76,34 @@ def passage_keys(messages: DataFrame, min_chars: int) -> DataFrame:
     return plain.select("_conv", "_turn", F.inline(parts)).where("weight > 0")
 
 
+def quoted_origins(keys: DataFrame) -> DataFrame:
+    """The quoted ones of ``passage_keys`` with ``origin``: the last turn before theirs that wrote the same passage.
+
+    Writers and quotes are sorted together, so a passage that many messages write and quote
+    makes no pairs and spreads over several tasks.
+    """
+    marked = keys.withColumns({"_wrote": F.col("level") == 0, "_row": F.monotonically_increasing_id()})
+    writer = F.when(F.col("_wrote"), F.struct("_conv", "key", "_turn"))
+    # Within a turn quotes come first: no message quotes itself.
+    found = with_last_value(marked, ["_conv", "key", "_turn", "_wrote", "_row"], writer)
+    same = (F.col("last._conv") == F.col("_conv")) & (F.col("last.key") == F.col("key"))
+    return found.where(~F.col("_wrote") & same).select(
+        "_conv", "_turn", "level", "weight", F.col("last._turn").alias("origin")
+    )
+
+
 def _threads(replies: DataFrame) -> DataFrame:
-    """``(_conv, _turn, root, depth)`` for every message that replies to another, by following twice as far each round."""
-    state = durable(replies.select("_conv", "_turn", F.col("reply_to").alias("root"), F.lit(1).alias("depth")))
+    """``(_conv, _turn, root, depth)`` for every message that replies to another, by following twice as far each round.
+
+    Messages that have reached their root rest, so a few long chains don't have all others joined again.
+    """
+    following = durable(replies.select("_conv", "_turn", F.col("reply_to").alias("root"), F.lit(1).alias("depth")))
+    arrived: list[DataFrame] = []
     for _ in range(MAX_ROUNDS):
-        further = state.select(
+        further = reduce(DataFrame.unionByName, arrived, following).select(
             "_conv", F.col("_turn").alias("root"), F.col("root").alias("_up"), F.col("depth").alias("_more")
         )
-        moved = state.join(further, ["_conv", "root"], "left")
+        moved = following.join(further, ["_conv", "root"], "left")
         after = durable(
             moved.select(
                 "_conv",
@@ -91,9 +113,10 @@ def _threads(replies: DataFrame) -> DataFrame:
                 F.col("_up").isNotNull().alias("_moved"),
             )
         )
-        state = after.drop("_moved")
-        if after.where("_moved").isEmpty():
-            return state
+        arrived.append(after.where("NOT _moved").drop("_moved"))
+        following = after.where("_moved").drop("_moved")
+        if following.isEmpty():
+            return reduce(DataFrame.unionByName, arrived)
     raise RuntimeError("replies form a circle")
 
 
@@ -111,28 +134,27 @@ def link_quotations(
     * ``own_text``: the message without quoted lines; ``quoted_levels``: how deep its quotes nest.
     * ``reply_to``: the turn of the earlier message of the conversation that the outermost
       quotes come from; deeper quotes decide if no earlier message wrote any of the outer ones.
-      A passage belongs to the first message that wrote it itself; if quotes come from several
-      messages, the most quoted text decides, then the later turn. Null without a quote that
-      is found.
+      A passage comes from the last message before the quote that wrote it itself; if quotes
+      come from several messages, the most quoted text decides, then the later turn. Null
+      without a quote that is found.
     * ``root`` and ``depth``: the first message of the chain of replies, and the steps to it.
     * ``position``: the place in the conversation (from 0), by root, depth and turn, so that a
       message always follows the one it answers.
 
-    Only hashes of passages are joined, and each passage of a conversation counts once, so a
-    common line makes no pairs. Passages of any length link as a whole, and single lines of them
-    from ``min_chars`` characters. Null texts are empty; messages with a null conversation or turn aren't linked, and those with a null
-    conversation are numbered as one conversation. Repeated rows are kept. Input columns named
-    like a result are replaced.
+    Only hashes of passages are compared, and each quote finds one writer, so a common line
+    makes no pairs. Passages of any length link as a whole, and single lines of them from
+    ``min_chars`` characters. Null texts are empty; messages with a null conversation or turn
+    aren't linked, and those with a null conversation are numbered as one conversation.
+    Repeated rows are kept. Input columns named like a result are replaced.
     """
     messages = without(messages, [*RESULTS, "before", "_row", "_conv", "_turn", "_one", "_start", "_passages"])
     parsed = with_passages(
         messages.withColumns({"_conv": F.col(conversation), "_turn": F.col(turn)}), text
     )
-    keys = durable(passage_keys(parsed, min_chars))  # numbers only: the texts are parsed once for both sides
-    wrote = keys.where("level = 0").groupBy("_conv", "key").agg(F.min("_turn").alias("origin"))
-    quoted = keys.where("level > 0").join(wrote, ["_conv", "key"]).where("origin < _turn")
+    keys = durable(passage_keys(parsed, min_chars))  # stored, as sorting reads them twice
     replies = (
-        quoted.groupBy("_conv", "_turn", "level", "origin")
+        quoted_origins(keys)
+        .groupBy("_conv", "_turn", "level", "origin")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("_conv", "_turn")
         .agg(F.max_by("origin", F.struct(-F.col("level"), "weight", "origin")).alias("reply_to"))
