@@ -50,6 +50,16 @@ def test_finds_items_within_the_budget_and_no_others(spark, monkeypatch):
     assert {d: sorted(i) for d, i in got.items()} == want
 
 
+def test_short_items_match_verbatim_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "Who wrote Hamlet?"), (2, "What is the capital of France?"), (3, "?!")], ITEMS)
+    texts = ["who wrote  HAMLET", "Quiz: who wrote Hamlets? Who wrote Hamlet?", "Who wrote Hamlets?", "Show who wrote ham.",
+             "What is the capitol of France?", "So what is the capital of France? Who wrote Hamlet?!"]
+    found = match_items(documents(spark, texts), items).collect()
+    assert {r.doc_id: [(m.item_id, m.errors) for m in r.matches] for r in found} == {
+        0: [(1, 0)], 1: [(1, 0)], 2: [], 3: [], 4: [], 5: [(1, 0), (2, 0)]
+    }
+
+
 def test_odd_rows(spark):
     items = spark.createDataFrame([(None, prose(1, 2)), (1, None), (2, ""), (3, "short one"), (4, prose(1, 2))], ITEMS)
     docs = odd_documents(spark).withColumnRenamed("source", "Matches")

@@ -56,8 +56,11 @@ def closest(item: str, window: str) -> tuple[int, int]:
 class ItemFinder:
     """The pieces of a block of items in one automaton, and the check of what it hits."""
 
-    def __init__(self, items: list[tuple[int, str]], error_share: float):
-        self.items = [(item_id, text, int(len(text) * error_share)) for item_id, text in items]
+    def __init__(self, items: list[tuple[int, str]], error_share: float, min_chars: int):
+        self.min_chars = min_chars
+        self.items = [
+            (item_id, text, int(len(text) * error_share) if len(text) >= min_chars else 0) for item_id, text in items
+        ]
         places: dict[str, list[tuple[int, int]]] = {}
         for at, (_, text, errors) in enumerate(self.items):
             for offset, piece in pieces_of(text, errors):
@@ -68,7 +71,7 @@ class ItemFinder:
         self.automaton.make_automaton()
 
     def find(self, text: str | None) -> list[dict]:
-        """Each item that the whole text holds within its error budget, at its closest place."""
+        """Each item that the whole text holds within its error budget, at its closest place; short ones as whole words."""
         text, found = normalised(text), {}
         checked: dict[int, list[int]] = {}
         for end, places in self.automaton.iter(text):
@@ -78,6 +81,10 @@ class ItemFinder:
                 # Pieces of one occurrence point to starts at most 2 * errors apart.
                 if (best := found.get(at)) and best["errors"] == 0 or start in (seen := checked.setdefault(at, [])):
                     continue
+                if len(item) < self.min_chars:
+                    if text[max(0, start - 1) : start] in ("", " ") and text[end + 1 : end + 2] in ("", " "):
+                        found[at] = {"item_id": item_id, "errors": 0, "passage": item}
+                    continue
                 seen.append(start)
                 low = max(0, start - errors)
                 distance, stop = closest(item, text[low : start + len(item) + errors])
@@ -94,9 +101,11 @@ def match_items(
 
     Letter case, punctuation and white space don't count. ``items`` has ``item_id`` and
     ``text``. Items go to the tasks in blocks of a fixed size, and every document is searched
-    for each block in place, so nothing is shuffled. Equal items are all reported. Items that
-    are null or shorter than ``min_chars`` after normalisation say too little and are left
-    out. A null or empty text has no matches. An input column named ``matches`` is replaced.
+    for each block in place, so nothing is shuffled. Equal items are all reported. Items
+    shorter than ``min_chars`` after normalisation must occur without edits and as whole words,
+    as a few edits can turn them into something else. Items that are null or have no letter or
+    digit are left out. A null or empty text has no matches. An input column named ``matches``
+    is replaced.
     """
     docs = without(docs, ["matches"])
     usable = items.where("text IS NOT NULL").select(F.col("item_id").cast("long"), F.col("text"))
@@ -105,17 +114,17 @@ def match_items(
     found = []
     for number in range(blocks):
         rows = sorted({(r.item_id, normalised(r.text)) for r in usable.where(block == number).collect()}, key=str)
-        finder_items = [(item_id, t) for item_id, t in rows if len(t) >= min_chars]
+        finder_items = [(item_id, t) for item_id, t in rows if t]
         if finder_items:
-            found.append(_matches_of(finder_items, error_share)(F.col(text).cast("string")))
+            found.append(_matches_of(finder_items, error_share, min_chars)(F.col(text).cast("string")))
     none = F.array().cast(MATCHES)
     return docs.withColumn("matches", F.concat(*found) if found else none)
 
 
-def _matches_of(items: list[tuple[int, str]], error_share: float):
+def _matches_of(items: list[tuple[int, str]], error_share: float, min_chars: int):
     @F.pandas_udf(MATCHES)
     def matches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        finder = ItemFinder(items, error_share)
+        finder = ItemFinder(items, error_share, min_chars)
         for texts in batches:
             yield pd.Series([finder.find(t) for t in texts], dtype=object)
 
