@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tidemark.llm.common import durable
 
@@ -21,6 +22,11 @@ def group_key(value: Column) -> Column:
     return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))
 
 
+def group_value(key: Column, type: DataType) -> Column:
+    """The value whose ``group_key`` is ``key``."""
+    return F.when(key != "", F.substr(key, F.lit(2)).cast(type))
+
+
 def numbered(df: DataFrame, group: str, order: Sequence[str], ties: Sequence[str] = ()) -> DataFrame:
     """Add ``_at`` (the row's place in its group, from 0) and ``_size`` (the group's rows).
 
@@ -31,9 +37,9 @@ def numbered(df: DataFrame, group: str, order: Sequence[str], ties: Sequence[str
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(partitions, group, *order).sortWithinPartitions(group, *order, *ties)
-    stored = durable(ranged.withColumn("_id", F.monotonically_increasing_id()))
-    stored = stored.withColumn("_part", F.shiftright("_id", ROW_BITS))
-    parts = stored.groupBy(group, "_part").agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"))
+    stored = durable(ranged.withColumn("_row_id", F.monotonically_increasing_id()))
+    stored = stored.withColumn("_part", F.shiftright("_row_id", ROW_BITS))
+    parts = stored.groupBy(group, "_part").agg(F.count("*").alias("_rows"), F.min("_row_id").alias("_first"))
     whole = Window.partitionBy(group)
     before = F.sum("_rows").over(whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
     starts = parts.select(
@@ -42,8 +48,8 @@ def numbered(df: DataFrame, group: str, order: Sequence[str], ties: Sequence[str
         (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"),
         F.sum("_rows").over(whole).alias("_size"),
     )
-    return stored.join(starts, [group, "_part"]).withColumn("_at", F.col("_id") + F.col("_shift")).drop(
-        "_id", "_part", "_shift"
+    return stored.join(starts, [group, "_part"]).withColumn("_at", F.col("_row_id") + F.col("_shift")).drop(
+        "_row_id", "_part", "_shift"
     )
 
 
