@@ -7,14 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.chosen_paths import similar_documents
 from tidemark.llm.common import table
 from tidemark.llm.edit_matching import match_items
 from tidemark.llm.hilbert_shards import hilbert_shards
 from tidemark.llm.line_cleaning import clean_lines
+from tidemark.llm.merkle import fold_proof, proof_digest, record_digest, with_proofs
 from tidemark.llm.piece_lattice import decode_pieces, encode_pieces
 from tidemark.llm.simhash_trie import near_duplicates
 from tidemark.llm.token_counts import count_tokens
 from tidemark.llm.toxicity import fit_toxicity, language_threshold, toxicity_score
+from tidemark.llm.turn_alignment import conversation_digests, repair_conversations
 from tidemark.llm.url_filter import Rule, judge_urls
 
 URL_RULES = (
@@ -133,3 +136,44 @@ def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates(docs).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def run_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's distinct five-word shingles, its group of near-duplicates and whether it stands for the group."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    return similar_documents(docs).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def conversation_repairs(turns: DataFrame, ids: DataFrame) -> DataFrame:
+    """What each conversation of ``ids`` lacks, the cheapest repair and the digest of the repaired text.
+
+    A conversation without turns has no faults and an empty repair.
+    """
+    report, repaired = repair_conversations(turns)
+    found = report.join(conversation_digests(repaired), "conv_id", "left")
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return ids.select("conv_id").distinct().join(found, "conv_id", "left").select(
+        "conv_id",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def manifest_check(docs: DataFrame, received_text: Column) -> DataFrame:
+    """A manifest of the documents, and whether each proof still holds for the text received."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    records = docs.select(
+        "doc_id",
+        "source",
+        record_digest([*fields, F.col("text")]).alias("leaf"),
+        record_digest([*fields, received_text]).alias("received"),
+    )
+    return with_proofs(records).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        proof_digest(F.col("proof")).alias("proof_sha256"),
+        fold_proof(F.col("received"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
