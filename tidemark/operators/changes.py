@@ -8,60 +8,77 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.timefmt import parse_event_ts
-from tidemark.schemas import ENVELOPE, MALFORMED_COLUMN, MESSAGE_IDENTITY, REQUIRED_FIELDS
+from tidemark.schemas import ENVELOPE_DDL, MESSAGE_IDENTITY, REQUIRED_FIELDS
 
 
-def _value_text() -> Column:
-    return F.make_valid_utf8(F.col("value").cast("string"))
+def _kept(df: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns``, each computed once whatever refers to it later.
 
+    They pass through a one-row generator: without it the optimizer copies a costly
+    expression into every filter and projection that names its column.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
 
-def decode_changes(messages: DataFrame, keep_text: bool = False) -> DataFrame:
-    """Parse each message value with the fixed envelope schema.
-
-    One row per message, repeats included.  ``corrupt`` is true when the value is
-    present but not valid JSON; then every decoded field is null.  A field that
-    is missing, null or of the wrong type is null on its own, without touching
-    the others (the JSON reader keeps partial results).  The reader marks both
-    broken text and type mismatches as malformed, so only those rows are parsed
-    a second time to tell the two apart.  With ``keep_text`` the decoded value
-    text is kept as ``raw_value``.
+
+def typed(value: Column, kind: str) -> Column:
+    """A VARIANT's value if it has the JSON type ``kind``, ``bigint`` or ``string``, else null.
+
+    A number in quotes is text, and text that looks like a number isn't one.
     """
-    text = _value_text()
-    env = F.from_json(text, ENVELOPE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED_COLUMN})
-    # The one-row generator is a barrier: filters on decoded fields stay above
-    # it instead of being pushed down with the parse inlined into each of them,
-    # so every value is parsed exactly once.
-    row = F.struct(
-        F.col("topic"), F.col("partition"), F.col("offset"), F.col("timestamp"), text.alias("_text"), env.alias("_env")
-    )
-    parsed = messages.select(F.inline(F.array(row)))
-    broken = F.col("_text").isNotNull() & (
-        F.col("_env").isNull()
-        | F.when(F.col(f"_env.{MALFORMED_COLUMN}").isNotNull(), F.try_parse_json(F.col("_text")).isNull()).otherwise(
-            F.lit(False)
-        )
+    return F.when(F.schema_of_variant(value) == kind.upper(), F.try_variant_get(value, "$", kind))
+
+
+def read_envelopes(messages: DataFrame) -> DataFrame:
+    """Each message's position and arrival, its value as ``text``, the ``envelope`` in it and whether it is ``corrupt``.
+
+    A value is corrupt if it isn't one valid JSON value (an object that repeats a name isn't).
+    The JSON reader stops after the first value, so the text is parsed as the first of two list
+    elements: anything more in it would stand between them or behind.
+    """
+    position = ["topic", "partition", "offset", "timestamp"]
+    text = F.make_valid_utf8(F.col("value").cast("string")).alias("text")
+    pair = F.try_parse_json(F.concat(F.lit("["), "text", F.lit(',"end"]'))).alias("pair")
+    parsed = _kept(_kept(messages, *position, text), *position, "text", pair)
+    whole = F.try_variant_get("pair", "$[1]", "string").eqNullSafe("end") & F.try_variant_get("pair", "$[2]", "variant").isNull()
+    return _kept(
+        parsed,
+        *position,
+        "text",
+        F.when(whole, F.try_variant_get("pair", "$[0]", ENVELOPE_DDL)).alias("envelope"),
+        (F.col("text").isNotNull() & ~whole).alias("corrupt"),
     )
-    ok = ~F.col("corrupt")
 
-    def field(name: str, alias: str) -> Column:
-        return F.when(ok, F.col(f"_env.after.{name}")).alias(alias)
 
-    extra = [F.col("_text").alias("raw_value")] if keep_text else []
-    return parsed.withColumn("corrupt", broken).select(
+def after_image() -> list[Column]:
+    """The event fields of an envelope's ``after`` object, each null if missing or of another type."""
+    return [
+        typed(F.col("envelope.after.id"), "bigint").alias("event_id"),
+        typed(F.col("envelope.after.content_id"), "bigint").alias("content_id"),
+        typed(F.col("envelope.after.user_id"), "bigint").alias("user_id"),
+        typed(F.col("envelope.after.event_type"), "string").alias("event_type"),
+        typed(F.col("envelope.after.event_ts"), "string").alias("event_ts_text"),
+        typed(F.col("envelope.after.duration_ms"), "bigint").try_cast("int").alias("duration_ms"),
+        typed(F.col("envelope.after.device"), "string").alias("device"),
+    ]
+
+
+def decode_changes(messages: DataFrame, keep_text: bool = False) -> DataFrame:
+    """Read each message value as a change envelope.
+
+    One row per message, repeats included. ``corrupt`` is true when the value is present but
+    isn't valid JSON; then every decoded field is null. A field that is missing, null, out of
+    range or of another JSON type is null on its own, without touching the others. With
+    ``keep_text`` the decoded value text is kept as ``raw_value``.
+    """
+    return read_envelopes(messages).select(
         "topic",
         "partition",
         "offset",
         "timestamp",
-        *extra,
-        F.when(ok, F.col("_env.op")).alias("op"),
-        (ok & F.col("_env.after").isNotNull()).alias("has_after"),
-        field("id", "event_id"),
-        field("content_id", "content_id"),
-        field("user_id", "user_id"),
-        field("event_type", "event_type"),
-        field("event_ts", "event_ts_text"),
-        field("duration_ms", "duration_ms"),
-        field("device", "device"),
+        *([F.col("text").alias("raw_value")] if keep_text else []),
+        typed(F.col("envelope.op"), "string").alias("op"),
+        F.col("envelope.after").isNotNull().alias("has_after"),
+        *after_image(),
         "corrupt",
     )
 

@@ -4,29 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-# Column the JSON reader fills with the raw text of a record it could not read in full.
-MALFORMED_COLUMN = "_malformed"
-
-# The insert image inside a change envelope; unknown fields are ignored.
-AFTER_IMAGE = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("content_id", T.LongType()),
-        T.StructField("user_id", T.LongType()),
-        T.StructField("event_type", T.StringType()),
-        T.StructField("event_ts", T.StringType()),
-        T.StructField("duration_ms", T.IntegerType()),
-        T.StructField("device", T.StringType()),
-    ]
-)
-
-# The change envelope as read from a message value.  Only 'op' and 'after' are used.
-ENVELOPE = T.StructType(
-    [
-        T.StructField("after", AFTER_IMAGE),
-        T.StructField("op", T.StringType()),
-        T.StructField(MALFORMED_COLUMN, T.StringType()),
-    ]
+# The change envelope inside a message value. Leaves are VARIANT, so that their JSON types can be told apart.
+ENVELOPE_DDL = (
+    "struct<op: variant, "
+    "after: struct<id: variant, content_id: variant, user_id: variant, event_type: variant, event_ts: variant, "
+    "duration_ms: variant, device: variant, raw_payload: variant>, "
+    "before: struct<id: variant>, source: struct<lsn: variant, ts_ms: variant>>"
 )
 
 # Columns of the broker source (Kafka's, also used for landed topic files).
