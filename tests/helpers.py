@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from collections import Counter
 from decimal import Decimal
 
@@ -12,6 +13,21 @@ import duckdb
 TABLES = ["content_catalog", "engagement_events", "change_messages", "delivery_log"]
 
 
+class FolderTransport:
+    """A stand-in for an HTTP receiver: keeps each body as a file and gives a fixed answer."""
+
+    def __init__(self, folder: str, status: int = 200, answer: str = '{"status":"ok"}'):
+        self.folder, self.status, self.answer = folder, status, answer
+
+    def __call__(self, body: bytes, timeout: float) -> tuple[int, str]:
+        with open(os.path.join(self.folder, uuid.uuid4().hex), "wb") as out:
+            out.write(body)
+        return self.status, self.answer
+
+    def bodies(self) -> list[bytes]:
+        return [open(os.path.join(self.folder, name), "rb").read() for name in os.listdir(self.folder)]
+
+
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

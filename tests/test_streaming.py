@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests import rules_model as model
-from tests.helpers import norm
+from tests.helpers import FolderTransport, norm
 from tests.test_changes_model import assert_counter_equal, model_rows, rows_of
 from tidemark.plans import streams
 from tidemark.plans.common import messages
@@ -50,6 +50,7 @@ def test_stream_in_many_batches_equals_model(spark, odd):
     )
     query.awaitTermination()
     assert pipeline.batches_seen == 6
+    pipeline.state.catch_up()
     from tidemark.streaming.pipeline import PipelineLayout
 
     got = streams.analytics_rows(spark, PipelineLayout(root))
@@ -73,6 +74,7 @@ def test_stream_in_many_batches_equals_model(spark, odd):
     before = rows_of(got, COLS)
     last = spark.read.parquet(f"{folder}/006")
     pipeline(last, 5)
+    pipeline.state.catch_up()
     assert rows_of(streams.analytics_rows(spark, PipelineLayout(root)), COLS) == before
     assert {r["content_id"]: r["event_count"] for r in pipeline.state.counts().collect()} == dict(counts)
 
@@ -118,11 +120,10 @@ def crash_once(obj, name, state):
     setattr(obj, name, wrapped)
 
 
-@pytest.mark.parametrize("step", ["accepted.record", "state.apply", "refresh_leaderboard", "post"])
+@pytest.mark.parametrize("step", ["accepted.record", "post"])
 def test_restart_after_a_crash_between_sinks_equals_clean_run(spark, odd, step):
     from pyspark.errors import StreamingQueryException
 
-    from tidemark.sinks.http import FileDropTransport
     from tidemark.streaming.pipeline import EngagementPipeline, PipelineLayout, writer_identity
     from tidemark.streaming.runner import run_checkpointed
     from tidemark.sources.topic import read_change_stream
@@ -136,7 +137,7 @@ def test_restart_after_a_crash_between_sinks_equals_clean_run(spark, odd, step):
     def make():
         return EngagementPipeline(
             spark, lambda s: dim, PipelineLayout(root), writer_identity(checkpoint), fan_out=True,
-            transport=FileDropTransport(root + "/outbox"),
+            transport=FolderTransport(tempfile.mkdtemp(prefix="tidemark-outbox-")),
         )
 
     state = {"batch": -1, "crashed": False}
@@ -157,6 +158,7 @@ def test_restart_after_a_crash_between_sinks_equals_clean_run(spark, odd, step):
     assert state["crashed"]
     second = make()
     run(second)
+    second.state.catch_up()
 
     want = model.enrich(model.accepted(msgs), content)
     assert_counter_equal(rows_of(streams.analytics_rows(spark, PipelineLayout(root)), COLS), model_rows(want, COLS))
@@ -168,3 +170,43 @@ def test_restart_after_a_crash_between_sinks_equals_clean_run(spark, odd, step):
     assert sum(scores.values()) == sum(r["event_count"] for r in second.state.counts().collect())
     posted = Counter(r["event_id"] for r in spark.read.parquet(PipelineLayout(root).deliveries).collect())
     assert posted == Counter(r["event_id"] for r in want)
+
+
+def test_state_after_a_crash_while_publishing_equals_a_clean_run(spark, odd):
+    from pyspark.errors import StreamingQueryException
+
+    path, msgs, content = odd
+    folder = land(spark, path, 2)
+    root = tempfile.mkdtemp(prefix="tidemark-state-")
+    query, pipeline = streams.enrich_stream(
+        spark, folder + "/*/*.parquet", table_path(path, "content_catalog"), root, root + "/_ck",
+        fan_out=True, available_now=True, max_per_trigger=1,
+    )
+    query.awaitTermination()
+    state = {"batch": 1, "crashed": False}
+    crash_once(pipeline.state, "refresh_leaderboard", state)
+    with pytest.raises(StreamingQueryException):
+        pipeline.state.catch_up()
+    pipeline.state.catch_up()
+    want = Counter(r["content_id"] for r in model.enrich(model.accepted(msgs), content))
+    assert {r["content_id"]: r["event_count"] for r in pipeline.state.counts().collect()} == dict(want)
+
+
+def test_a_batch_writes_only_the_keys_it_changed(spark):
+    root = tempfile.mkdtemp(prefix="tidemark-changes-")
+    from tidemark.schemas import ENRICHED_ACCEPTED_DDL, ENRICHED_COLUMNS
+    from tidemark.sinks.analytics import publish_batch
+    from tidemark.sinks.state_store import EngagementState
+
+    state = EngagementState(spark, f"{root}/events", f"{root}/state")
+    for batch, contents in enumerate([[1, 2, 3], [3]]):
+        rows = spark.createDataFrame([(batch * 10 + c, c) for c in contents], "event_id bigint, content_id bigint")
+        filled = rows.withColumns({"event_ts": F.lit("2026-03-05T10:00:30Z").cast("timestamp"), "accepted_at": F.current_timestamp()})
+        empty = spark.createDataFrame([], ENRICHED_ACCEPTED_DDL)
+        full = empty.unionByName(filled, allowMissingColumns=True)
+        for _ in range(2):  # the second time the batch is in place already
+            publish_batch(full, f"{root}/events", batch, "w", [*ENRICHED_COLUMNS, "accepted_at"])
+        state.catch_up()
+    written = spark.read.parquet(state.changes).where("_batch = 1").collect()
+    assert [(r["content_id"], r["event_count"]) for r in written] == [(3, 2), (3, 2)]
+    assert {r["content_id"]: r["score"] for r in state.minute_counts().collect()} == {1: 1, 2: 1, 3: 2}

@@ -21,13 +21,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.config import checkpoint_root
 from tidemark.functions.timefmt import parse_instant, plus_seconds
 from tidemark.operators.enrich import sized_broadcast
-from tidemark.schemas import ARRIVAL_ORDER, MESSAGE_IDENTITY
+from tidemark.schemas import ARRIVAL_ORDER
 
 DEFAULT_TTL_SECONDS = 86_400
 
@@ -51,8 +51,8 @@ def accept_first_copies(
     """Accepted copies of ``copies`` with ``accepted_at`` (the copy's timestamp).
 
     ``copies`` are valid inserts carrying ``event_id`` and the message columns
-    ``topic``, ``partition``, ``offset`` and ``timestamp``; a repeated message
-    (same topic, partition and offset) is one copy.  ``prior`` holds earlier
+    ``topic``, ``partition``, ``offset`` and ``timestamp``; a message that was landed
+    twice has one place in that order and so counts once.  ``prior`` holds earlier
     acceptances as ``(event_id, accepted_at)`` rows, from the shared accepted
     table; copies are judged against each id's latest one.  The result does not
     depend on how the copies were split into batches, as long as batches arrive
@@ -61,14 +61,13 @@ def accept_first_copies(
     its data at the end of the batch passes ``persist`` instead.
     """
     checkpoint_root(copies.sparkSession)
-    msgs = copies.dropDuplicates(MESSAGE_IDENTITY)
-    columns = msgs.columns
+    columns = copies.columns
     payload = [c for c in columns if c not in ARRIVAL_ORDER and c != "event_id"]
 
-    pending = msgs
+    pending = copies
     if prior is not None:
         last = prior.groupBy("event_id").agg(F.max("accepted_at").alias("_last"))
-        pending = msgs.join(last, "event_id", "left")
+        pending = copies.join(last, "event_id", "left")
         if ttl_seconds is None:
             keep = F.col("_last").isNull()
         else:
@@ -86,7 +85,7 @@ def accept_first_copies(
         if again.isEmpty():
             break
         pending = (
-            msgs.join(sized_broadcast(again), "event_id")
+            copies.join(sized_broadcast(again), "event_id")
             .where(F.col("timestamp") >= F.col("_floor"))
             .drop("_floor")
         )
@@ -95,6 +94,22 @@ def accept_first_copies(
     return accepted.select(*columns, F.col("timestamp").alias("accepted_at"))
 
 
+def accept_copies_where(
+    copies: DataFrame, condition: Column, ttl_seconds: int | None = DEFAULT_TTL_SECONDS
+) -> DataFrame:
+    """The accepted copies that meet ``condition``, without judging the copies of all other events.
+
+    Whether a copy is accepted depends on every earlier copy of its event, also on those that
+    don't meet the condition. So the events with a copy that does are found first, and only
+    their copies are deduplicated. Where the condition selects a small part of the topic, the
+    shuffle stays small however long the topic is.
+    """
+    checkpoint_root(copies.sparkSession)
+    ids = checkpointed(copies.where(condition).select("event_id").distinct())
+    chosen = copies.join(sized_broadcast(ids), "event_id", "left_semi")
+    return accept_first_copies(chosen, ttl_seconds).where(condition)
+
+
 def live_claims(accepted: DataFrame, now=None, ttl_seconds: int | None = DEFAULT_TTL_SECONDS) -> DataFrame:
     """Event ids with an acceptance at or before ``now`` still within its lifetime.
 

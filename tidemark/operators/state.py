@@ -16,7 +16,6 @@ from tidemark.operators.aggregates import latest_per_content, trailing_window
 
 LAST_TTL_SECONDS = 3_600
 BUCKET_TTL_SECONDS = 900
-LEADERBOARD_TTL_SECONDS = 120
 LEADERBOARD_KEY = "top:content:10m"
 
 
@@ -91,17 +90,6 @@ def live_trailing_scores(accepted: DataFrame, as_of, minutes: int = 10) -> DataF
     return live.groupBy("content_id").agg(F.sum("score").cast("bigint").alias("score")).where(F.col("score") > 0)
 
 
-def leaderboard_records(scores: DataFrame, as_of) -> DataFrame:
-    """The whole score set under the leaderboard key, expiring two minutes after ``as_of``."""
-    expires = plus_seconds(F.lit(parse_instant(as_of)), LEADERBOARD_TTL_SECONDS)
-    return scores.select(
-        F.lit(LEADERBOARD_KEY).alias("key"),
-        F.col("content_id").cast("string").alias("member"),
-        F.col("score").cast("bigint").alias("score"),
-        expires.alias("expires_at"),
-    )
-
-
 def _last_records(last_enriched: DataFrame, lifetime: Column) -> DataFrame:
     return last_enriched.select(
         F.concat(F.lit("content:last:"), F.col("content_id").cast("string")).alias("key"),
@@ -163,26 +151,3 @@ def store_entries(accepted: DataFrame, enrich_rows, now) -> DataFrame:
     )
     entries = last_rows.unionByName(counts).unionByName(buckets)
     return entries.where(F.col("expires_at").isNull() | (F.col("expires_at") > at))
-
-
-def merge_counts(state: DataFrame | None, batch: DataFrame, batch_time_col: str = "batch_time") -> DataFrame:
-    """State version n from version n - 1 and batch n's bucket counts.
-
-    ``batch`` holds accepted copies with ``event_ts`` and a batch time column;
-    ``state`` holds ``(minute, content_id, score, last_batch)`` or is None for the
-    first version.  There is no watermark: a late copy adds to its own minute.
-    The caller writes the result as a new version and never overwrites the one
-    it read, so reprocessing a batch against the previous version gives the same
-    next version.
-    """
-    counts = batch.groupBy(minute_start(F.col("event_ts")).alias("minute"), "content_id").agg(
-        F.count(F.lit(1)).alias("score"), F.max(batch_time_col).alias("last_batch")
-    )
-    if state is None:
-        return counts
-    return (
-        state.select("minute", "content_id", "score", "last_batch")
-        .unionByName(counts)
-        .groupBy("minute", "content_id")
-        .agg(F.sum("score").cast("bigint").alias("score"), F.max("last_batch").alias("last_batch"))
-    )

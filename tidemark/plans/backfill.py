@@ -27,8 +27,7 @@ from tidemark.functions.timefmt import parse_instant
 from tidemark.operators.enrich import enrich
 from tidemark.schemas import ENRICHED_COLUMNS
 from tidemark.sinks.accepted import AcceptedSet
-from tidemark.sinks.analytics import append_enriched
-from tidemark.sinks.keyvalue import publish_state
+from tidemark.sinks.analytics import publish_batch
 from tidemark.sinks.state_store import EngagementState
 from tidemark.sinks.stored import read_if_written
 from tidemark.sources.tables import in_time_range
@@ -58,12 +57,9 @@ def _unfinished(spark: SparkSession, layout: PipelineLayout) -> list[int]:
 def _feed_sinks(spark: SparkSession, layout: PipelineLayout, run: int, kv_client_factory) -> DataFrame:
     """Gives a planned run's stored rows to every sink; repeating it changes nothing."""
     rows = spark.read.parquet(f"{layout.backfills}/rows/{run}")
-    append_enriched(rows, layout.analytics, run, BACKFILL_WRITER, ENRICHED_COLUMNS + ["accepted_at"])
+    publish_batch(rows, layout.analytics, run, BACKFILL_WRITER, ENRICHED_COLUMNS + ["accepted_at"])
     AcceptedSet(spark, layout.accepted).record(rows, BACKFILL_WRITER, run)
-    state = EngagementState(spark, layout.state)
-    state.apply(rows, f"{BACKFILL_WRITER}/{run}")
-    if kv_client_factory is not None:
-        publish_state(state.records_for(rows), kv_client_factory)
+    EngagementState(spark, layout.analytics, layout.state, kv_client_factory).catch_up()
     _log(spark, layout, run, "finished")
     return rows
 
@@ -80,8 +76,8 @@ def backfill(
 ) -> DataFrame:
     """Inserts the range's unseen events; returns the rows this call inserted.
 
-    These include the rows of a crashed run that this call finishes.  State is
-    updated through its versioned tables; with ``kv_client_factory`` the touched
+    These include the rows of a crashed run that this call finishes.  The state
+    takes the rows in from the analytics table; with ``kv_client_factory`` the touched
     keys are also sent to a networked store.
     """
     finished = [_feed_sinks(spark, layout, run, kv_client_factory) for run in _unfinished(spark, layout)]
@@ -133,5 +129,5 @@ def run_stream_then_backfill(spark: SparkSession, tables_dir: str, start=DEFAULT
     """Per-content counts after the stream and then a backfill share one accepted set."""
     layout = _stream_then_layout(spark, tables_dir, "stream-then-backfill")
     backfill(spark, history(spark, tables_dir), content(spark, tables_dir), start, end, layout)
-    return EngagementState(spark, layout.state).counts()
+    return EngagementState(spark, layout.analytics, layout.state).counts()
 

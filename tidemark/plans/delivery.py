@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,15 @@ from pyspark.sql import functions as F
 
 from tidemark.config import work_dir
 from tidemark.functions.payload import event_payload
+from tidemark.functions.timefmt import parse_instant
 from tidemark.operators import delivery
 from tidemark.plans.common import accepted_copies, accepted_enriched, delivery_log
 from tidemark.schemas import ENRICHED_COLUMNS
-from tidemark.sinks.http import FileDropTransport, post_batches, send_each
+from tidemark.sinks.http import post_batches, send_each, transport_to
+from tidemark.sinks.stored import read_if_written
+
+# How long an acknowledgement recorded by ``deliver_once`` keeps an event from being sent again.
+ACK_TTL_SECONDS = 86_400
 
 
 def run_delivery_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,22 +38,38 @@ def first_accepted_payloads(accepted: DataFrame) -> DataFrame:
     return rows.select("event_id", event_payload().alias("payload"))
 
 
-def deliver_once(payloads: DataFrame, acknowledged: DataFrame, transport, acks_path: str, timeout: float = 3.0) -> DataFrame:
+def deliver_once(
+    payloads: DataFrame,
+    log: DataFrame,
+    transport,
+    acks_path: str,
+    now=None,
+    timeout: float = 3.0,
+    ttl_seconds: int = ACK_TTL_SECONDS,
+) -> DataFrame:
     """Sends each unacknowledged event once, records acknowledgements, and
     fails if any send failed.
 
-    Events with an acknowledgement are skipped (anti-join).  Sending happens on
+    Events acknowledged in the delivery ``log`` are never sent again. An acknowledgement that
+    an earlier call recorded below ``acks_path`` counts until ``ttl_seconds`` after it was
+    written; ``now`` is the time of the call. Both are left out by an anti-join.  Sending happens on
     the executors; the outcome is written once, then read back, so no second
     action sends again.  Only successes are recorded as acknowledgements, so a
     replay after the failure sends only what is still unacknowledged.
     """
     spark = payloads.sparkSession
-    pending = payloads.join(acknowledged.select("event_id").distinct(), "event_id", "left_anti")
+    done = delivery.acknowledged(log)
+    recorded = read_if_written(spark, f"{acks_path}/acks")
+    if recorded is not None:
+        at = parse_instant(now or dt.datetime.now(dt.timezone.utc))
+        live = F.col("sent_at") > F.lit(at - dt.timedelta(seconds=ttl_seconds))
+        done = done.unionByName(recorded.where(live).select("event_id")).distinct()
+    pending = payloads.join(done, "event_id", "left_anti")
     outcome_path = f"{acks_path}/outcomes/run={uuid.uuid4().hex[:12]}"
     send_each(pending, transport, timeout).write.mode("errorifexists").parquet(outcome_path)
     outcomes = spark.read.parquet(outcome_path)
     outcomes.where(F.col("acknowledged")).select(
-        "event_id", "sent_at", F.lit(200).alias("http_status"), F.lit('{"status":"ok"}').alias("response_body")
+        "event_id", "sent_at"
     ).write.mode("append").parquet(f"{acks_path}/acks")
     failed = outcomes.where(~F.col("acknowledged")).count()
     if failed:
@@ -55,23 +77,22 @@ def deliver_once(payloads: DataFrame, acknowledged: DataFrame, transport, acks_p
     return outcomes.select("event_id", "payload")
 
 
-def run_deliver_once(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivers every accepted event the log shows unacknowledged, one object each.
+def run_deliver_once(spark: SparkSession, tables_dir: str, receiver, acks_dir: str | None = None) -> DataFrame:
+    """Delivers every accepted event the log shows unacknowledged, one object each, to ``receiver``.
 
-    Deliveries go to a file outbox below the checkpoint root.
+    Give the same ``acks_dir`` again to leave out what earlier runs delivered.
     """
-    root = work_dir(spark, "deliver-once")
+    root = acks_dir or work_dir(spark, "deliver-once")
     payloads = first_accepted_payloads(accepted_enriched(spark, tables_dir))
-    return deliver_once(payloads, delivery.acknowledged(delivery_log(spark, tables_dir)), FileDropTransport(f"{root}/outbox"), root)
+    return deliver_once(payloads, delivery_log(spark, tables_dir), transport_to(receiver), root)
 
 
-def run_post_batches(spark: SparkSession, tables_dir: str, max_rows: int = 500) -> DataFrame:
-    """Posts accepted events as JSON arrays, best effort, and returns every outcome.
+def run_post_batches(spark: SparkSession, tables_dir: str, receiver, max_rows: int = 500) -> DataFrame:
+    """Posts accepted events to ``receiver`` as JSON arrays, best effort, and returns every outcome.
 
-    Requests go to a file outbox below the checkpoint root; the outcome table is
-    written once and read back.
+    The outcome table is written once and read back, so nothing is posted twice.
     """
     root = work_dir(spark, "post-batches")
     payloads = accepted_enriched(spark, tables_dir).select("event_id", event_payload().alias("payload"))
-    post_batches(payloads, FileDropTransport(f"{root}/outbox"), max_rows).write.parquet(f"{root}/outcomes")
+    post_batches(payloads, transport_to(receiver), max_rows).write.parquet(f"{root}/outcomes")
     return spark.read.parquet(f"{root}/outcomes")

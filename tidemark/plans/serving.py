@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import work_dir
-from tidemark.functions.timefmt import utc_trunc
 from tidemark.operators import ranking, state
-from tidemark.operators.aggregates import latest_per_content
+from tidemark.operators.aggregates import latest_per_content, trailing_window
+from tidemark.operators.changes import valid_inserts
+from tidemark.operators.dedup import accept_copies_where
 from tidemark.operators.enrich import enrich
-from tidemark.plans.common import DEFAULT_AS_OF, DEFAULT_NOW, accepted_copies, content
+from tidemark.plans.common import DEFAULT_AS_OF, DEFAULT_NOW, accepted_copies, content, messages
 from tidemark.schemas import EVENT_COLUMNS
-from tidemark.sinks.keyvalue import TableKeyValueStore
+from tidemark.sinks.keyvalue import TableKeyValueStore, publish_leaderboard
 
 DEFAULT_LOOKUP_IDS = (702114, 702115, 706004, 999999999)
 
@@ -40,7 +41,8 @@ def run_served_content_last(spark: SparkSession, tables_dir: str, now=DEFAULT_NO
 def run_lookup_content(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, ids=DEFAULT_LOOKUP_IDS) -> DataFrame:
     """Served latest events of the given content ids at ``now``."""
     wanted = sorted({int(i) for i in ids})
-    accepted = _narrow(accepted_copies(spark, tables_dir, until=now)).where(F.col("content_id").isin(wanted))
+    copies = valid_inserts(messages(spark, tables_dir, until=now))
+    accepted = _narrow(accept_copies_where(copies, F.col("content_id").isin(wanted)))
     return enrich(state.served_content_last(accepted, now), content(spark, tables_dir))
 
 
@@ -55,21 +57,6 @@ def run_expire_state(spark: SparkSession, tables_dir: str, now="2026-03-05T12:10
     return state.expire_state(accepted_copies(spark, tables_dir, until=now), now)
 
 
-def run_merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final bucket state when batches are the seconds of arrival.
-
-    Folding batch counts version by version adds each batch's counts to the
-    previous version, so the final version holds, per bucket, the total count
-    and the latest batch that touched it; that closed form is computed here in
-    one aggregation.  ``tidemark.operators.state.merge_counts`` is the
-    version-by-version fold the stream uses.
-    """
-    batches = accepted_copies(spark, tables_dir).withColumn("batch_time", utc_trunc("second", F.col("accepted_at")))
-    return state.merge_counts(None, batches).select(
-        "minute", "content_id", F.col("score").cast("bigint").alias("score"), "last_batch"
-    )
-
-
 def run_state_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest events, counters and buckets as key-value records with lifetimes."""
     return state.state_records(_narrow(accepted_copies(spark, tables_dir)), _enricher(spark, tables_dir))
@@ -79,23 +66,22 @@ def run_publish_state(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW) ->
     """Publishes the state as of ``now`` to a fresh store and reads back its live entries."""
     store = TableKeyValueStore(spark, work_dir(spark, "publish-state"))
     accepted = _narrow(accepted_copies(spark, tables_dir, until=now))
-    store.publish(state.store_entries(accepted, _enricher(spark, tables_dir), now))
+    store.publish(state.store_entries(accepted, _enricher(spark, tables_dir), now), now)
     return store.live(now)
 
 
 def _leaderboard_scores(spark: SparkSession, tables_dir: str, as_of) -> DataFrame:
-    return state.live_trailing_scores(accepted_copies(spark, tables_dir, until=as_of), as_of)
+    lo, hi = trailing_window(as_of)
+    in_window = (F.col("event_ts") >= F.lit(lo)) & (F.col("event_ts") < F.lit(hi))
+    copies = valid_inserts(messages(spark, tables_dir, until=as_of))
+    return state.live_trailing_scores(accept_copies_where(copies, in_window), as_of)
 
 
 def run_publish_leaderboard(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Stores the whole ten-minute score set under the leaderboard key and reads it back."""
     store = TableKeyValueStore(spark, work_dir(spark, "publish-leaderboard"))
     scores = _leaderboard_scores(spark, tables_dir, as_of)
-    records = state.leaderboard_records(scores, as_of)
-    store.publish(
-        records.select("key", "member", F.col("score").cast("string").alias("value"), "expires_at"),
-        keys=[state.LEADERBOARD_KEY],
-    )
+    publish_leaderboard(scores, as_of, store)
     stored = store.entries().where(F.col("key") == state.LEADERBOARD_KEY)
     return stored.select("key", "member", F.col("value").cast("bigint").alias("score"), "expires_at")
 
@@ -104,10 +90,5 @@ def run_refresh_leaderboard(spark: SparkSession, tables_dir: str, as_of=DEFAULT_
     """Recomputes the leaderboard from live buckets, stores all scores, returns the top ``k``."""
     store = TableKeyValueStore(spark, work_dir(spark, "refresh-leaderboard"))
     scores = _leaderboard_scores(spark, tables_dir, as_of).checkpoint(eager=True)
-    store.publish(
-        state.leaderboard_records(scores, as_of).select(
-            "key", "member", F.col("score").cast("string").alias("value"), "expires_at"
-        ),
-        keys=[state.LEADERBOARD_KEY],
-    )
+    publish_leaderboard(scores, as_of, store)
     return ranking.top_content(scores, k)

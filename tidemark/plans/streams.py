@@ -8,6 +8,7 @@ return the final tables, which is how a recorded topic is reprocessed.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.config import work_dir
+from tidemark.functions.timefmt import utc_trunc
 from tidemark.operators.changes import valid_inserts
 from tidemark.operators.enrich import join_content
 from tidemark.schemas import ENRICHED_ACCEPTED_DDL, ENRICHED_COLUMNS, EVENT_COLUMNS
 from tidemark.sinks.analytics import read_analytics
-from tidemark.sinks.http import FileDropTransport
+from tidemark.sinks.change_log import ChangeLog
+from tidemark.sinks.http import transport_to
 from tidemark.sources.tables import read_content, table_path
 from tidemark.sources.topic import message_text, read_change_stream
 from tidemark.streaming.pipeline import EngagementPipeline, PipelineLayout, writer_identity
@@ -55,8 +58,9 @@ def enrich_stream(
     Messages are read with the fixed envelope schema; broken and incomplete
     ones go to the reject table; duplicates are removed before any sink;
     accepted rows are appended to the analytics table; offsets are
-    checkpointed.  With ``fan_out`` the batch also updates state, the
-    key-value store, the leaderboard and the HTTP receiver.
+    checkpointed.  With ``fan_out`` the batch also goes to the HTTP receiver, and
+    ``pipeline.state`` starts a second stream that keeps counts, latest events and the
+    leaderboard; with ``available_now`` the caller lets it catch up afterwards.
     """
     stream = read_change_stream(spark, source, starting_offsets, max_per_trigger, checkpoint)
     pipeline = EngagementPipeline(
@@ -70,6 +74,8 @@ def enrich_stream(
         kv_client_factory=kv_client_factory,
     )
     query = run_checkpointed(stream, pipeline, checkpoint, trigger, available_now)
+    if fan_out and not available_now:
+        pipeline.state.start(trigger=trigger)
     return query, pipeline
 
 
@@ -83,10 +89,12 @@ def fan_out_stream(
     kv_client_factory=None,
     starting_offsets="latest",
     trigger: str = "1 second",
+    max_per_trigger: int | None = None,
 ) -> tuple[StreamingQuery, EngagementPipeline]:
     """Starts the fan-out stream: each accepted event once into the analytics
     table, the engagement state, the stored leaderboard and the HTTP receiver,
-    one handler call per batch, from the latest offset by default."""
+    one handler call per batch, from the latest offset by default. ``max_per_trigger`` limits a
+    batch to so many messages (Kafka) or files."""
     return enrich_stream(
         spark,
         source,
@@ -98,6 +106,7 @@ def fan_out_stream(
         transport=transport,
         kv_client_factory=kv_client_factory,
         trigger=trigger,
+        max_per_trigger=max_per_trigger,
     )
 
 
@@ -107,7 +116,7 @@ def replay_topic(
     name: str,
     fan_out: bool = False,
     ops: Sequence[str] = ("c",),
-    with_transport: bool = False,
+    transport=None,
     root: str | None = None,
     checkpoint: str | None = None,
     source: str | None = None,
@@ -115,7 +124,6 @@ def replay_topic(
     """Runs the stream over the landed topic until it has caught up."""
     root = root or work_dir(spark, name)
     checkpoint = checkpoint or f"{root}/_checkpoint"
-    transport = FileDropTransport(f"{root}/outbox") if with_transport else None
     query, pipeline = enrich_stream(
         spark,
         source or table_path(tables_dir, "change_messages"),
@@ -128,6 +136,8 @@ def replay_topic(
         available_now=True,
     )
     query.awaitTermination()
+    if fan_out:
+        pipeline.state.catch_up()
     return PipelineLayout(root), pipeline
 
 
@@ -151,20 +161,21 @@ def run_snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics_rows(spark, layout)
 
 
-def run_fan_out_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fan-out stream: accepted rows into the table, state, leaderboard and HTTP."""
-    layout, _ = replay_topic(spark, tables_dir, "fan-out-stream", fan_out=True, with_transport=True)
+def run_fan_out_stream(spark: SparkSession, tables_dir: str, receiver) -> DataFrame:
+    """The fan-out stream: accepted rows into the table, state, leaderboard and the HTTP ``receiver``."""
+    layout, _ = replay_topic(spark, tables_dir, "fan-out-stream", fan_out=True, transport=transport_to(receiver))
     return analytics_rows(spark, layout)
 
 
-def run_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The key-value view the per-batch handler leaves, at the last batch's time."""
-    _, pipeline = replay_topic(spark, tables_dir, "fan-out", fan_out=True, with_transport=True)
-    return pipeline.served()
+def run_fan_out(spark: SparkSession, tables_dir: str, receiver) -> DataFrame:
+    """The key-value view that the fan-out stream leaves at the time of the last accepted event."""
+    _, pipeline = replay_topic(spark, tables_dir, "fan-out", fan_out=True, transport=transport_to(receiver))
+    last = pipeline.state.latest().agg(F.max("last_written")).first()[0]
+    return pipeline.state.served(last or dt.datetime.now(dt.timezone.utc))
 
 
 def run_stream_content_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All-time accepted copies per content, kept as versioned stream state."""
+    """All-time accepted copies per content, kept as stream state."""
     _, pipeline = replay_topic(spark, tables_dir, "stream-content-counts", fan_out=True)
     return pipeline.state.counts()
 
@@ -172,7 +183,15 @@ def run_stream_content_counts(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_stream_minute_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted copies per content and minute of event time, late ones included."""
     _, pipeline = replay_topic(spark, tables_dir, "stream-minute-counts", fan_out=True)
-    return pipeline.state.minute_counts()
+    return pipeline.state.minute_counts().drop("last_written")
+
+
+def run_merge_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bucket state after every batch was added to the state before it, with the second of each bucket's last change."""
+    _, pipeline = replay_topic(spark, tables_dir, "merge-counts", fan_out=True)
+    return pipeline.state.minute_counts().select(
+        "minute", "content_id", "score", utc_trunc("second", F.col("last_written")).alias("last_batch")
+    )
 
 
 def run_stream_latest_per_content(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -216,11 +235,15 @@ def run_join_content_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(out).drop("_batch")
 
 
-def run_run_checkpointed(spark: SparkSession, tables_dir: str, timeout_seconds: int = 600) -> DataFrame:
-    """The enrichment stream on its one-second trigger, stopped once caught up.
+def committed_batches(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """``(batch_id, committed_at)`` of every batch that a stream's checkpoint records as done."""
+    logs = spark.read.format("binaryFile").load(f"{checkpoint}/commits")
+    batch = F.regexp_extract("path", r"/(\d+)$", 1)
+    return logs.where(batch != "").select(batch.cast("bigint").alias("batch_id"), F.col("modificationTime").alias("committed_at"))
 
-    Returns the committed batches as ``(batch_id, input_rows)``.
-    """
+
+def run_run_checkpointed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The enrichment stream on its one-second trigger, stopped once caught up: its committed batches and their accepted rows."""
     root = work_dir(spark, "run-checkpointed")
     query, _ = enrich_stream(
         spark,
@@ -233,23 +256,27 @@ def run_run_checkpointed(spark: SparkSession, tables_dir: str, timeout_seconds:
         query.processAllAvailable()
     finally:
         query.stop()
-    progress = [(int(p["batchId"]), int(p["numInputRows"])) for p in query.recentProgress]
-    return spark.createDataFrame(progress, "batch_id bigint, input_rows bigint").where(F.col("input_rows") > 0)
+    rows = read_analytics(spark, PipelineLayout(root).analytics, with_partitions=True)
+    batches = committed_batches(spark, f"{root}/_checkpoint")
+    if rows is None:
+        return batches.withColumn("accepted_rows", F.lit(0).cast("bigint"))
+    accepted = rows.groupBy(F.col("_batch").cast("bigint").alias("batch_id")).agg(F.count("*").alias("accepted_rows"))
+    return batches.join(accepted, "batch_id", "left").fillna(0, "accepted_rows")
 
 
 def run_stream_dedup_within_watermark(spark: SparkSession, tables_dir: str, delay: str = "24 hours") -> DataFrame:
     """Optional dedup: Spark's own ``dropDuplicatesWithinWatermark`` on event id,
-    bounded by a watermark on arrival time instead of the shared accepted set.
+    bounded by a watermark on event time instead of the shared accepted set.
 
-    State is kept only for ``delay``; a copy arriving later than that after
-    the first is kept again.  Unlike the accepted set, this state cannot be
+    State is kept only until event time has moved on by ``delay``; a copy that comes later is
+    kept again, and an event that is older than the watermark is dropped.  Unlike the accepted set, this state cannot be
     shared with a backfill.
     """
     root = work_dir(spark, "dedup-within-watermark")
     stream = read_change_stream(spark, table_path(tables_dir, "change_messages"))
     events = (
         valid_inserts(stream)
-        .withWatermark("timestamp", delay)
+        .withWatermark("event_ts", delay)
         .dropDuplicatesWithinWatermark(["event_id"])
         .select(*EVENT_COLUMNS, F.col("timestamp").alias("accepted_at"))
     )
@@ -262,3 +289,21 @@ def run_stream_dedup_within_watermark(spark: SparkSession, tables_dir: str, dela
     )
     query.awaitTermination()
     return spark.read.parquet(f"{root}/events")
+
+
+def _mirrored(spark: SparkSession, tables_dir: str, name: str) -> ChangeLog:
+    root = work_dir(spark, name)
+    log = ChangeLog(spark, f"{root}/changes")
+    stream = read_change_stream(spark, table_path(tables_dir, "change_messages"))
+    run_checkpointed(stream, log.apply, f"{root}/_checkpoint", available_now=True).awaitTermination()
+    return log
+
+
+def run_mirror_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A current copy of the source events table, kept from its inserts, updates and deletes."""
+    return _mirrored(spark, tables_dir, "mirror-events").present()
+
+
+def run_event_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each source event with its period, for reports as of a past moment."""
+    return _mirrored(spark, tables_dir, "event-versions").versions()

@@ -10,6 +10,7 @@ to directly; that path is at-least-once, as plain JDBC offers no partition swap.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +61,26 @@ def append_enriched(
     _write_partition(_tag(rows, writer_id, batch_id), target)
 
 
+def publish_batch(batch: DataFrame, target: str, batch_id: int, writer_id: str, columns: list[str]) -> None:
+    """Adds a batch to the table in one step and never again, so that streams may read the table.
+
+    A stream takes every new file once; a batch written again under new file names would count
+    twice. So the rows are written aside and then renamed into place, and a batch that is
+    already in place is left as it is. The rename is atomic on file systems such as HDFS.
+    """
+    spark = batch.sparkSession
+    folder = f"{target}/_writer={writer_id}/_batch={int(batch_id)}"
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(path(folder)):
+        return
+    aside = f"{target}/_aside/{uuid.uuid4().hex}"
+    batch.select(*columns).write.parquet(aside)
+    files.mkdirs(path(folder).getParent())
+    if not files.rename(path(aside), path(folder)):
+        raise OSError(f"could not move {aside} to {folder}")
+
+
 def first_per_event(rows: DataFrame) -> DataFrame:
     """One row per event id: the copy first in arrival order."""
     rest = [c for c in rows.columns if c not in ARRIVAL_ORDER and c != "event_id"]

@@ -9,12 +9,9 @@ Spark driver.  A transport is a picklable callable ``(body: bytes, timeout) ->
 from __future__ import annotations
 
 import datetime as dt
-import json
-import os
 import sys
 import urllib.error
 import urllib.request
-import uuid
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -52,30 +49,9 @@ class UrlTransport:
             return err.code, err.read().decode("utf-8", "replace")
 
 
-class FileDropTransport:
-    """Writes each body as one file into a folder and answers ``ok``.
-
-    An outbox for receivers that collect files instead of requests, and the
-    way to run delivery jobs where no receiver is reachable.  The folder must
-    be a path every executor has mounted (a local path in local mode); other
-    file-system schemes are refused rather than written to a local disk.
-    """
-
-    def __init__(self, folder: str):
-        if folder.startswith("file:"):
-            folder = folder[len("file:") :]
-            while folder.startswith("//"):
-                folder = folder[1:]
-        if "://" in folder:
-            raise ValueError(f"the outbox needs a mounted path, not {folder!r}")
-        self.folder = folder
-
-    def __call__(self, body: bytes, timeout: float) -> tuple[int, str]:
-        os.makedirs(self.folder, exist_ok=True)
-        path = os.path.join(self.folder, f"{uuid.uuid4().hex}.json")
-        with open(path, "wb") as out:
-            out.write(body)
-        return 200, '{"status":"ok"}'
+def transport_to(receiver):
+    """``receiver`` itself if it is a transport, else a transport to that URL."""
+    return UrlTransport(receiver) if isinstance(receiver, str) else receiver
 
 
 def _send(transport, body: bytes, timeout: float):
@@ -138,12 +114,3 @@ def send_each(payloads: DataFrame, transport, timeout: float = 3.0) -> DataFrame
 
     sent = payloads.select("event_id", "payload").mapInPandas(run, DELIVERY_SCHEMA)
     return sent.withColumn("acknowledged", is_success(F.col("http_status"), F.col("response_body")))
-
-
-def outcome_summary(outcomes: DataFrame) -> dict:
-    """Counts of requests by outcome, for logs (a handful of numbers)."""
-    row = outcomes.agg(
-        F.count(F.lit(1)).alias("events"),
-        F.sum(F.col("error").isNotNull().cast("int")).alias("errors"),
-    ).first()
-    return json.loads(json.dumps(row.asDict()))

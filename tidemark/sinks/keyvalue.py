@@ -2,10 +2,8 @@
 
 Two writers share one record layout, ``(key, member, value, expires_at)``:
 
-* ``TableKeyValueStore`` keeps the store as versioned Parquet below the
-  checkpoint root.  Publishing replaces every key a batch touches as a whole
-  with absolute values and writes a new version, so readers never see a
-  partial update and a replayed batch rewrites the same values.
+* ``TableKeyValueStore`` keeps the records in a Parquet table. Publishing adds the keys that it
+  touches, with absolute values, as one partition; a key holds the rows of its newest partition.
 * ``publish_state`` sends the same records to a networked store from the
   executors (one pipelined client per partition), through a client factory
   with the ``pipeline()/set/zadd/expire/execute`` interface of common Redis
@@ -16,14 +14,14 @@ from __future__ import annotations
 
 import datetime as dt
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timefmt import parse_instant
-from tidemark.sinks.versioned import VersionedTable
+from tidemark.sinks.stored import read_if_written
 
 # Code in this module runs inside tasks; it is shipped to executors by value,
 # so they need pandas and pyarrow but not this package.
@@ -33,29 +31,39 @@ RECORD_SCHEMA = "key string, member string, value string, expires_at timestamp"
 
 
 class TableKeyValueStore:
+    """A table of published keys, partitioned by the instant of publishing."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.table = VersionedTable(spark, root)
+        self.root = root
 
     def entries(self) -> DataFrame:
-        current = self.table.read()
-        return current if current is not None else self.spark.createDataFrame([], RECORD_SCHEMA)
+        """The rows that each key got when it was last published."""
+        rows = read_if_written(self.spark, self.root)
+        if rows is None:
+            return self.spark.createDataFrame([], RECORD_SCHEMA)
+        newest = rows.groupBy("key").agg(F.max("published").alias("published"))
+        current = rows.join(newest, ["key", "published"]).where("value IS NOT NULL")
+        return current.select("key", "member", "value", "expires_at")
 
     def live(self, now) -> DataFrame:
         """Entries not expired at ``now``."""
         at = F.lit(parse_instant(now))
         return self.entries().where(F.col("expires_at").isNull() | (F.col("expires_at") > at))
 
-    def publish(self, records: DataFrame, keys: list[str] | None = None, version: int | None = None) -> int:
-        """Replaces every key present in ``records`` (and every key in ``keys``,
-        which may have no rows left) with exactly the given rows."""
-        records = records.select("key", "member", "value", "expires_at")
-        touched = records.select("key").distinct()
-        if keys:
-            listed = self.spark.range(1).select(F.explode(F.array(*[F.lit(k) for k in keys])).alias("key"))
-            touched = touched.unionByName(listed).distinct()
-        kept = self.entries().join(touched, "key", "left_anti")
-        return self.table.commit(kept.unionByName(records), version)
+    def publish(self, records: DataFrame, now, keys: Sequence[str] = ()) -> None:
+        """Replaces every key in ``records``, and every one of ``keys``, with exactly the given rows.
+
+        The rows become visible together. Publishing again at the same instant replaces the
+        rows of the first time, so a repeated batch changes nothing.
+        """
+        rows = records.select("key", "member", "value", "expires_at")
+        if keys:  # a row without a value empties a key that gets no other rows
+            emptied = self.spark.range(1).select(F.explode(F.array(*map(F.lit, keys))).alias("key"))
+            rows = rows.unionByName(emptied, allowMissingColumns=True)
+        micros = int(parse_instant(now).timestamp() * 1_000_000)
+        writer = rows.withColumn("published", F.lit(micros)).write.mode("overwrite").partitionBy("published")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.root)
 
 
 def _ttl(expires_at, now: dt.datetime) -> int | None:
@@ -113,8 +121,8 @@ def publish_leaderboard(
 ) -> None:
     """Replaces the stored leaderboard with the whole score set, not only the top.
 
-    ``scores`` holds ``(content_id, score)``.  In the table store the key is
-    replaced as one new version.  In a networked store the set is written under
+    ``scores`` holds ``(content_id, score)``.  In the table store the key gets a
+    new partition.  In a networked store the set is written under
     a fresh key from the executors and then renamed over the served key in one
     step, so readers see the old set or the new one, never a mix; an empty set
     deletes the key.  Either way the set expires ``ttl_seconds`` after ``as_of``.
@@ -128,7 +136,7 @@ def publish_leaderboard(
         expires.alias("expires_at"),
     )
     if store is not None:
-        store.publish(records, keys=[key])
+        store.publish(records, at, [key])
     if client_factory is not None:
         staging = f"{key}:next:{int(at.timestamp())}"
         publish_state(records.withColumn("key", F.lit(staging)), client_factory, now=at)

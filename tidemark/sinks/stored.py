@@ -17,3 +17,9 @@ def read_if_written(spark: SparkSession, *paths: str, **options: str) -> DataFra
         if error.getCondition() not in NOT_WRITTEN:
             raise
         return None
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Creates the folder at ``path`` unless it is there, so that a stream can start before the first write."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)

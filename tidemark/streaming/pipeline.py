@@ -8,8 +8,10 @@ For each micro-batch of raw change messages:
    shared accepted set (other batches) and within the batch.
 4. Join the accepted copies to the dimension, read afresh for this batch, and
    derive the metrics.
-5. Feed, in order: the analytics table, the accepted set, the engagement state
-   and its key-value records, the leaderboard, then HTTP (best effort).
+5. Feed, in order: the analytics table, the accepted set, then HTTP (best effort).
+
+A second stream over the analytics table keeps counts, latest events, minute buckets and the
+leaderboard (see ``tidemark.sinks.state_store``); it takes in backfills in the same way.
 
 Every write is keyed by (writer, batch id) and replaces what the same batch
 wrote before, so a batch replayed after a crash changes no sink.  The writer
@@ -19,7 +21,6 @@ at 0 and so must write under a new identity.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -30,21 +31,16 @@ from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_BROADCAST_MAX_ROWS
 from tidemark.functions.payload import event_payload
-from tidemark.functions.timefmt import parse_instant
 from tidemark.operators.changes import decode_changes, rejects_from_decoded, valid_from_decoded
 from tidemark.operators.dedup import DEFAULT_TTL_SECONDS, accept_first_copies
 from tidemark.operators.enrich import enrich
-from tidemark.operators.ranking import top_content
-from tidemark.operators.state import leaderboard_records, trailing_window
 from tidemark.schemas import ENRICHED_COLUMNS, EVENT_COLUMNS
 from tidemark.sinks.accepted import AcceptedSet
-from tidemark.sinks.analytics import append_enriched
+from tidemark.sinks.analytics import publish_batch
 from tidemark.sinks.http import post_batches
-from tidemark.sinks.keyvalue import publish_state
 from tidemark.sources.tables import spread
 from tidemark.sinks.state_store import EngagementState
 from tidemark.sinks.stored import read_if_written
-from tidemark.sinks.versioned import VersionedTable
 
 
 def writer_identity(checkpoint: str) -> str:
@@ -78,10 +74,6 @@ class PipelineLayout:
     def state(self) -> str:
         return f"{self.root}/state"
 
-    @property
-    def store(self) -> str:
-        return f"{self.root}/kv_store"
-
     @property
     def deliveries(self) -> str:
         return f"{self.root}/deliveries"
@@ -91,10 +83,10 @@ class EngagementPipeline:
     """The batch handler; call it as ``handler(batch_df, batch_id)``.
 
     ``content_reader`` returns the dimension and is called once per batch.
-    ``fan_out`` turns on the state, key-value, leaderboard and HTTP sinks
+    ``fan_out`` turns on the HTTP sink and, where the stream is started, the state
     (the enrichment stream only writes the analytics table).  ``transport`` is
     the HTTP transport (None sends nothing); ``kv_client_factory`` optionally
-    mirrors state records to a networked store.
+    sends state and leaderboard to a networked store.
     """
 
     def __init__(
@@ -119,17 +111,11 @@ class EngagementPipeline:
         self.ops = tuple(ops)
         self.fan_out = fan_out
         self.transport = transport
-        self.kv_client_factory = kv_client_factory
         self.max_post_rows = max_post_rows
         self.broadcast_max_rows = broadcast_max_rows
         self.accepted = AcceptedSet(spark, layout.accepted)
-        self.state = EngagementState(spark, layout.state)
-        self.board = VersionedTable(spark, f"{layout.store}/leaderboard")
+        self.state = EngagementState(spark, layout.analytics, layout.state, kv_client_factory)
         self.batches_seen = 0
-        self.last_batch_time: dt.datetime | None = None
-
-    def tag(self, batch_id: int) -> str:
-        return f"{self.writer_id}/{batch_id}"
 
     def _write_partition(self, rows: DataFrame, path: str, batch_id: int) -> None:
         tagged = rows.withColumn("_writer", F.lit(self.writer_id)).withColumn(
@@ -155,12 +141,8 @@ class EngagementPipeline:
         return enrich(rows, content, self.broadcast_max_rows)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        # One small job gives both the empty-batch test and the batch's time
-        # (its latest arrival), which drives expiry and the leaderboard.
-        latest_micros = batch.agg(F.max(F.unix_micros("timestamp"))).first()[0]
-        if latest_micros is None:
+        if batch.isEmpty():
             return
-        batch_time = dt.datetime.fromtimestamp(0, dt.timezone.utc) + dt.timedelta(microseconds=latest_micros)
         self.batches_seen += 1
         held: list[DataFrame] = []
 
@@ -173,62 +155,16 @@ class EngagementPipeline:
             decoded = hold(decode_changes(spread(batch), keep_text=True))
             self._write_partition(rejects_from_decoded(decoded, self.ops), self.layout.rejects, batch_id)
             enriched = hold(self.accept(decoded, batch_id, hold))
-            self.last_batch_time = batch_time
             if enriched.isEmpty():
-                if self.fan_out:  # time has passed, so scores may have left the window
-                    self.refresh_leaderboard(batch_time)
                 return
-            columns = ENRICHED_COLUMNS + ["accepted_at"]
-            append_enriched(enriched, self.layout.analytics, batch_id, self.writer_id, columns)
+            publish_batch(enriched, self.layout.analytics, batch_id, self.writer_id, ENRICHED_COLUMNS + ["accepted_at"])
             self.accepted.record(enriched, self.writer_id, batch_id)
-            if not self.fan_out:
-                return
-            self.state.apply(enriched, self.tag(batch_id))
-            if self.kv_client_factory is not None:
-                publish_state(self.state.records_for(enriched), self.kv_client_factory, now=batch_time)
-            self.refresh_leaderboard(batch_time)
-            if self.transport is not None:
+            if self.fan_out and self.transport is not None:
                 self.post(enriched, batch_id)
         finally:
             for df in held:
                 df.unpersist()
 
-    def served(self, now=None) -> DataFrame:
-        """The key-value view at ``now`` (default: the last batch's time): latest
-        events, counters and minute buckets from the state, and the stored
-        leaderboard, all without expired entries."""
-        now = now or self.last_batch_time
-        at = F.lit(parse_instant(now))
-        served = self.state.served(now)
-        board = self.board.read()
-        if board is not None:
-            served = served.unionByName(board)
-        return served.where(F.col("expires_at").isNull() | (F.col("expires_at") > at))
-
-    def leaderboard_scores(self, as_of) -> DataFrame:
-        """Per content, the sum of its live buckets in the trailing ten minutes."""
-        lo, hi = trailing_window(as_of)
-        at = F.lit(as_of)
-        days = sorted({d.strftime("%Y-%m-%d") for d in (lo, hi - dt.timedelta(microseconds=1))})
-        buckets = self.state.bucket_table(days)
-        if buckets is None:
-            return self.spark.createDataFrame([], "content_id bigint, score bigint")
-        live = buckets.where((F.col("minute") >= F.lit(lo)) & (F.col("minute") < F.lit(hi)) & (F.col("expires_at") > at))
-        return live.groupBy("content_id").agg(F.sum("score").cast("bigint").alias("score")).where(F.col("score") > 0)
-
-    def refresh_leaderboard(self, as_of: dt.datetime) -> DataFrame:
-        """Replaces the stored leaderboard with all live scores and returns the top.
-
-        The whole set is written as one new version, so readers see the
-        previous set or this one; contents that stopped scoring disappear.
-        """
-        scores = self.leaderboard_scores(as_of)
-        records = leaderboard_records(scores, as_of).select(
-            "key", "member", F.col("score").cast("string").alias("value"), "expires_at"
-        )
-        self.board.commit(records)
-        return top_content(scores)
-
     def post(self, enriched: DataFrame, batch_id: int) -> None:
         """Posts the batch's accepted events once; a replayed batch posts nothing.
 

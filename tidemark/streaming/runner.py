@@ -15,6 +15,7 @@ def run_checkpointed(
     trigger: str | None = "1 second",
     available_now: bool = False,
     name: str | None = None,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Starts ``handler`` on every micro-batch of ``stream``.
 
@@ -24,7 +25,7 @@ def run_checkpointed(
     processes what is there and stops (backfills and tests); otherwise a
     processing-time trigger of ``trigger`` runs continuously.
     """
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if available_now:
