@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import FolderTransport
 from tidemark.functions.metrics import engagement_pct, engagement_seconds
 from tidemark.functions.payload import event_payload
 from tidemark.functions.timefmt import minute_bucket, parse_event_ts
@@ -304,7 +305,7 @@ def test_backfill_skips_accepted_and_reruns_insert_nothing(spark):
 def test_a_crashed_backfill_is_finished_by_the_next(spark, monkeypatch):
     from tidemark.plans import backfill as plan
     from tidemark.sinks.analytics import read_analytics
-    from tidemark.sinks.state_store import EngagementState
+    from tidemark.streaming.state import EngagementState
     from tidemark.streaming.pipeline import PipelineLayout
 
     layout = PipelineLayout(tempfile.mkdtemp(prefix="tidemark-crash-"))
@@ -322,7 +323,7 @@ def test_a_crashed_backfill_is_finished_by_the_next(spark, monkeypatch):
     def crash(*args):
         raise OSError("lost")
 
-    for broken in ("AcceptedSet.record", "EngagementState.apply", "_log"):
+    for broken in ("AcceptedSet.record", "EngagementState.catch_up", "_log"):
         own = PipelineLayout(f"{layout.root}/{broken}")
         with monkeypatch.context() as patched:
             if broken == "_log":
@@ -336,7 +337,7 @@ def test_a_crashed_backfill_is_finished_by_the_next(spark, monkeypatch):
         again = plan.backfill(spark, source(3), dim, *hours, own)
         assert sorted(r["event_id"] for r in again.collect()) == [0, 1, 2]
         assert sorted(r["event_id"] for r in read_analytics(spark, own.analytics).collect()) == [0, 1, 2]
-        assert [tuple(r) for r in EngagementState(spark, own.state).counts().collect()] == [(1, 3)]
+        assert [tuple(r) for r in EngagementState(spark, own.analytics, own.state).counts().collect()] == [(1, 3)]
 
 
 def test_a_resend_with_another_event_date_is_refused_across_batches(spark):
@@ -388,6 +389,31 @@ def test_deliver_once_fails_batch_and_replays_only_unacknowledged(spark):
     assert [r["event_id"] for r in sent.collect()] == [3]
 
 
+def test_recorded_acknowledgements_expire_after_a_day(spark):
+    from tidemark.plans.delivery import deliver_once
+
+    payloads = spark.createDataFrame([(1, json.dumps({"event_id": 1}))], "event_id bigint, payload string")
+    nothing = spark.createDataFrame([], "event_id bigint")
+    folder = tempfile.mkdtemp(prefix="tidemark-outbox-")
+    transport, acks = FolderTransport(folder), tempfile.mkdtemp(prefix="tidemark-acks-")
+    now = dt.datetime.now(dt.timezone.utc)
+    for later, requests in ((0, 1), (86_000, 1), (86_500, 2)):
+        deliver_once(payloads, nothing, transport, acks, now=now + dt.timedelta(seconds=later))
+        assert len(transport.bodies()) == requests
+
+
+def test_post_batches_posts_arrays_and_records_outcomes(spark):
+    from tidemark.sinks.http import post_batches
+
+    payloads = spark.range(5).selectExpr("id AS event_id", "to_json(struct(id)) AS payload").coalesce(1)
+    transport = FolderTransport(tempfile.mkdtemp(prefix="tidemark-outbox-"), status=503, answer="busy")
+    outcomes = post_batches(payloads, transport, max_rows=2).collect()
+    assert sorted(len(json.loads(body)) for body in transport.bodies()) == [1, 2, 2]
+    assert {(r["event_id"], r["request_no"], r["http_status"], r["response_body"]) for r in outcomes} == {
+        (i, i // 2, 503, "busy") for i in range(5)
+    }
+
+
 class RecordingPipeline:
     """Stands in for a networked key-value client: records commands to a folder."""
 

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same_rows, duck
-from tidemark.plans import history
+from tidemark.plans import behaviour, history
 
 CASES = [
     (history.run_content_counts, history.CONTENT_COUNTS_SQL),
@@ -26,6 +26,9 @@ CASES = [
     (history.run_engagement_by_type, history.ENGAGEMENT_BY_TYPE_SQL),
     (history.run_device_breakdown, history.DEVICE_BREAKDOWN_SQL),
     (history.run_find_client_retries, history.CLIENT_RETRIES_SQL),
+    (behaviour.run_user_engagement_sessions, behaviour.SESSIONS_SQL),
+    (behaviour.run_next_content, behaviour.NEXT_CONTENT_SQL),
+    (behaviour.run_user_retention, behaviour.RETENTION_SQL),
 ]
 
 

@@ -69,4 +69,4 @@ def test_no_python_in_transforms(spark, tables):
 
 def test_json_is_parsed_once_per_message(spark, tables):
     text = optimized(valid_inserts(messages(spark, tables)))
-    assert text.count("from_json(") == 1
+    assert text.count("parseJson") == 1

@@ -10,7 +10,7 @@ import pytest
 from tests import rules_model as model
 from tests.helpers import norm
 from tests.test_changes_model import assert_counter_equal, model_rows, rows_of
-from tidemark.plans import backfill, changes, delivery, serving
+from tidemark.plans import backfill, changes, delivery, serving, streams
 
 UTC = model.UTC
 AS_OF = dt.datetime(2026, 3, 5, 20, 0, 30, tzinfo=UTC)
@@ -102,7 +102,7 @@ def test_merge_counts(spark, tables):
         sec = r["accepted_at"].replace(microsecond=0)
         last[k] = max(last.get(k, sec), sec)
     want = Counter((norm(m), c, n, norm(last[(m, c)])) for (m, c), n in score.items())
-    got = rows_of(serving.run_merge_counts(spark, path), ["minute", "content_id", "score", "last_batch"])
+    got = rows_of(streams.run_merge_counts(spark, path), ["minute", "content_id", "score", "last_batch"])
     assert_counter_equal(got, want)
 
 

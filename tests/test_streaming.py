@@ -196,7 +196,7 @@ def test_a_batch_writes_only_the_keys_it_changed(spark):
     root = tempfile.mkdtemp(prefix="tidemark-changes-")
     from tidemark.schemas import ENRICHED_ACCEPTED_DDL, ENRICHED_COLUMNS
     from tidemark.sinks.analytics import publish_batch
-    from tidemark.sinks.state_store import EngagementState
+    from tidemark.streaming.state import EngagementState
 
     state = EngagementState(spark, f"{root}/events", f"{root}/state")
     for batch, contents in enumerate([[1, 2, 3], [3]]):

@@ -28,7 +28,7 @@ from tidemark.operators.enrich import enrich
 from tidemark.schemas import ENRICHED_COLUMNS
 from tidemark.sinks.accepted import AcceptedSet
 from tidemark.sinks.analytics import publish_batch
-from tidemark.sinks.state_store import EngagementState
+from tidemark.streaming.state import EngagementState
 from tidemark.sinks.stored import read_if_written
 from tidemark.sources.tables import in_time_range
 from tidemark.plans.common import content, history

@@ -40,7 +40,7 @@ def first_accepted_payloads(accepted: DataFrame) -> DataFrame:
 
 def deliver_once(
     payloads: DataFrame,
-    log: DataFrame,
+    acknowledged: DataFrame,
     transport,
     acks_path: str,
     now=None,
@@ -50,7 +50,7 @@ def deliver_once(
     """Sends each unacknowledged event once, records acknowledgements, and
     fails if any send failed.
 
-    Events acknowledged in the delivery ``log`` are never sent again. An acknowledgement that
+    Events in ``acknowledged`` are never sent again. An acknowledgement that
     an earlier call recorded below ``acks_path`` counts until ``ttl_seconds`` after it was
     written; ``now`` is the time of the call. Both are left out by an anti-join.  Sending happens on
     the executors; the outcome is written once, then read back, so no second
@@ -58,13 +58,13 @@ def deliver_once(
     replay after the failure sends only what is still unacknowledged.
     """
     spark = payloads.sparkSession
-    done = delivery.acknowledged(log)
+    done = acknowledged.select("event_id")
     recorded = read_if_written(spark, f"{acks_path}/acks")
     if recorded is not None:
         at = parse_instant(now or dt.datetime.now(dt.timezone.utc))
         live = F.col("sent_at") > F.lit(at - dt.timedelta(seconds=ttl_seconds))
-        done = done.unionByName(recorded.where(live).select("event_id")).distinct()
-    pending = payloads.join(done, "event_id", "left_anti")
+        done = done.unionByName(recorded.where(live).select("event_id"))
+    pending = payloads.join(done.distinct(), "event_id", "left_anti")
     outcome_path = f"{acks_path}/outcomes/run={uuid.uuid4().hex[:12]}"
     send_each(pending, transport, timeout).write.mode("errorifexists").parquet(outcome_path)
     outcomes = spark.read.parquet(outcome_path)
@@ -84,7 +84,7 @@ def run_deliver_once(spark: SparkSession, tables_dir: str, receiver, acks_dir: s
     """
     root = acks_dir or work_dir(spark, "deliver-once")
     payloads = first_accepted_payloads(accepted_enriched(spark, tables_dir))
-    return deliver_once(payloads, delivery_log(spark, tables_dir), transport_to(receiver), root)
+    return deliver_once(payloads, delivery.acknowledged(delivery_log(spark, tables_dir)), transport_to(receiver), root)
 
 
 def run_post_batches(spark: SparkSession, tables_dir: str, receiver, max_rows: int = 500) -> DataFrame:

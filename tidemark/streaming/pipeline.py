@@ -11,7 +11,7 @@ For each micro-batch of raw change messages:
 5. Feed, in order: the analytics table, the accepted set, then HTTP (best effort).
 
 A second stream over the analytics table keeps counts, latest events, minute buckets and the
-leaderboard (see ``tidemark.sinks.state_store``); it takes in backfills in the same way.
+leaderboard (see ``tidemark.streaming.state``); it takes in backfills in the same way.
 
 Every write is keyed by (writer, batch id) and replaces what the same batch
 wrote before, so a batch replayed after a crash changes no sink.  The writer
@@ -39,7 +39,7 @@ from tidemark.sinks.accepted import AcceptedSet
 from tidemark.sinks.analytics import publish_batch
 from tidemark.sinks.http import post_batches
 from tidemark.sources.tables import spread
-from tidemark.sinks.state_store import EngagementState
+from tidemark.streaming.state import EngagementState
 from tidemark.sinks.stored import read_if_written
 
 
