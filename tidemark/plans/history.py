@@ -125,13 +125,14 @@ def run_recent_events(spark: SparkSession, tables_dir: str, n: int = 5) -> DataF
 def run_replay_order(spark: SparkSession, tables_dir: str, export_dir: str | None = None) -> DataFrame:
     """The enriched history numbered 1..N by event id, written as a sorted export.
 
+    Numbering leaves the rows sorted over all partitions, and they are written as they lie.
     The export goes to ``export_dir`` (a fresh folder below the checkpoint root
     by default), sorted by event id across and within its files, and the
     result is read back from it.
     """
     target = export_dir or work_dir(spark, "replay-order")
     numbered = ranking.number_in_order(enriched_history(spark, tables_dir), "event_id")
-    numbered.orderBy("event_id").write.mode("errorifexists").parquet(target)
+    numbered.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +41,8 @@ def run_served_content_last(spark: SparkSession, tables_dir: str, now=DEFAULT_NO
 
 
 def run_lookup_content(spark: SparkSession, tables_dir: str, now=DEFAULT_NOW, ids=DEFAULT_LOOKUP_IDS) -> DataFrame:
-    """Served latest events of the given content ids at ``now``."""
-    wanted = sorted({int(i) for i in ids})
+    """Served latest events of the given content ids (or one id) at ``now``."""
+    wanted = sorted({int(i) for i in (ids if isinstance(ids, Iterable) else [ids])})
     copies = valid_inserts(messages(spark, tables_dir, until=now))
     accepted = _narrow(accept_copies_where(copies, F.col("content_id").isin(wanted)))
     return enrich(state.served_content_last(accepted, now), content(spark, tables_dir))

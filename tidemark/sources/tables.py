@@ -105,15 +105,19 @@ def in_time_range(events: DataFrame, start=None, end=None) -> DataFrame:
     return events
 
 
+# Splits (of 128 MB by default) up to which a scan counts as small.
+SMALL_SCAN = 64
+
+
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` spread round-robin over at least ``min_partitions`` tasks when its
     scan yields fewer splits (a few large row groups); otherwise unchanged.
 
     Used before JSON decoding, the costly per-row step, so that it runs on
-    every core.  A scan of a large topic already has many splits and is left
-    alone, so no shuffle is added at scale.
+    every core.  Only a small scan is spread, of fewer than ``SMALL_SCAN`` splits: a
+    large one keeps enough tasks busy, and moving its rows would cost more than it saves.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    target = min(min_partitions or df.sparkSession.sparkContext.defaultParallelism, SMALL_SCAN)
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)

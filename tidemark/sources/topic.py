@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.schemas import MESSAGE
+from tidemark.sinks.stored import NOT_WRITTEN
 
 
 def stream_glob(path: str) -> str:
@@ -69,8 +70,9 @@ def _latest_offsets(spark: SparkSession, path: str, record: str | None) -> dict:
         try:
             rows = spark.read.json(record).collect()
             return _nest(rows)
-        except AnalysisException:
-            pass
+        except AnalysisException as error:
+            if error.getCondition() not in NOT_WRITTEN:
+                raise
     present = spark.read.schema(MESSAGE).parquet(path)
     rows = present.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("start")).collect()
     if record:

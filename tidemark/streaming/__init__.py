@@ -2,5 +2,6 @@
 
 from tidemark.streaming.pipeline import EngagementPipeline, PipelineLayout
 from tidemark.streaming.runner import run_checkpointed
+from tidemark.streaming.state import EngagementState
 
-__all__ = ["EngagementPipeline", "PipelineLayout", "run_checkpointed"]
+__all__ = ["EngagementPipeline", "EngagementState", "PipelineLayout", "run_checkpointed"]
