@@ -199,6 +199,7 @@ def test_a_batch_writes_only_the_keys_it_changed(spark):
     from tidemark.streaming.state import EngagementState
 
     state = EngagementState(spark, f"{root}/events", f"{root}/state")
+    running = state.start()  # before the table has any rows
     for batch, contents in enumerate([[1, 2, 3], [3]]):
         rows = spark.createDataFrame([(batch * 10 + c, c) for c in contents], "event_id bigint, content_id bigint")
         filled = rows.withColumns({"event_ts": F.lit("2026-03-05T10:00:30Z").cast("timestamp"), "accepted_at": F.current_timestamp()})
@@ -206,7 +207,8 @@ def test_a_batch_writes_only_the_keys_it_changed(spark):
         full = empty.unionByName(filled, allowMissingColumns=True)
         for _ in range(2):  # the second time the batch is in place already
             publish_batch(full, f"{root}/events", batch, "w", [*ENRICHED_COLUMNS, "accepted_at"])
-        state.catch_up()
+        running.processAllAvailable()
+    running.stop()
     written = spark.read.parquet(state.changes).where("_batch = 1").collect()
     assert [(r["content_id"], r["event_count"]) for r in written] == [(3, 2), (3, 2)]
     assert {r["content_id"]: r["score"] for r in state.minute_counts().collect()} == {1: 1, 2: 1, 3: 2}

@@ -62,7 +62,9 @@ class EngagementState:
     def start(self, available_now: bool = False, trigger: str = "1 second") -> StreamingQuery:
         """Starts the stream that keeps the state; one per analytics table."""
         make_folder(self.spark, self.analytics)
-        accepted = self.spark.readStream.schema(ENRICHED_ACCEPTED_DDL).parquet(self.analytics)
+        # The partition columns are named too, as an empty folder doesn't tell them.
+        schema = f"{ENRICHED_ACCEPTED_DDL}, _writer string, _batch bigint"
+        accepted = self.spark.readStream.schema(schema).parquet(self.analytics)
         return run_checkpointed(
             keyed_state(accepted), self.publish, self.checkpoint, trigger, available_now, output_mode="update"
         )
