@@ -5,7 +5,7 @@ import pytest
 
 from tests.llm.helpers import WORDS, documents, empty, odd_documents
 from tidemark.llm import chosen_paths
-from tidemark.llm.chosen_paths import maybe_similar, shingle_set, similar_documents, sketch
+from tidemark.llm.chosen_paths import WordHashes, maybe_similar, shingle_set, similar_documents, sketch
 
 
 def plain_set(text, n=5):
@@ -53,7 +53,7 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert {i: r["n_shingles"] for i, r in got.items()} == {i: len(plain_set(t)) for i, t in enumerate(texts)}
 
 
-def test_large_nodes_branch_again_and_are_cut_into_blocks(spark, monkeypatch):
+def test_large_nodes_branch_again(spark, monkeypatch):
     monkeypatch.setattr(chosen_paths, "NODE", 4)
     rng = random.Random(2)
     base = [rng.choice(WORDS) for _ in range(200)]
@@ -82,6 +82,6 @@ def test_odd_rows(spark):
 
 
 def test_long_texts_have_all_their_shingles():
-    text = " ".join(str(i) for i in range(100_000))
-    assert len(shingle_set(text, 5)) == 99_996
-    assert sum(map(len, chosen_paths.chosen_branches(shingle_set(text, 5)))) < 200
+    found = shingle_set(" ".join(str(i) for i in range(100_000)), 5, WordHashes())
+    assert len(found) == 99_996
+    assert 4 < len(chosen_paths.chosen_branches(found)[0]) < 40  # two for each of eight functions, on average

@@ -9,6 +9,7 @@ Each tree is drawn anew, and with every further tree fewer similar pairs remain
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,52 +25,63 @@ from tidemark.llm.simhash_trie import smallest_linked
 from tidemark.operators.enrich import sized_broadcast
 
 # Trees of each wave. The second wave leaves out documents that the first has already linked.
-# A pair at a similarity of 0.85 stays unmet with a probability below one in a million where
-# nodes are small, and of about two in 100,000 where all of them need a second level.
-WAVES = (4, 8)
+# At a similarity of 0.85, one pair in a million stays unmet where nodes are small. In large
+# groups of near copies paths are longer and single pairs are missed, but not the group.
+WAVES = (3, 5)
 TREES = sum(WAVES)
-LEVELS = 2
-# Branches that a document takes at each level, on average; below 1 / similarity, paths would die out.
-BRANCHES = 1.5
+LEVELS = 3
+# Branches that a document takes on average, at the first level and below. With fewer than
+# 1 / similarity paths would die out; with more, each level multiplies the documents.
+BRANCHES, DEEPER = 2.0, 1.25
 # Documents compared with each other in one task.
-NODE = 512
+NODE = 2048
 SHINGLE_BLOCK = 1 << 14
 BINS = 512
 # Standard deviations by which a sketch may fall short before a pair is ruled out.
 SLACK = 5.0
 _random = np.random.default_rng(11)
-FUNCTIONS = _random.integers(0, 1 << 63, TREES * LEVELS, np.uint64) * np.uint64(2) + np.uint64(1)
+FUNCTIONS = _random.integers(0, 1 << 63, TREES, np.uint64) * np.uint64(2) + np.uint64(1)
 SKETCH_FUNCTION = _random.integers(0, 1 << 63, 1, np.uint64)[0] * np.uint64(2) + np.uint64(1)
-SCHEMA = "n long, digest binary, sketch binary, branches array<array<long>>"
+STEPS = "array<struct<function: int, branch: long>>"
+SCHEMA = f"n long, digest binary, sketch binary, branches {STEPS}"
+# Odd multiplier that orders the words of a shingle, and the most words whose hashes a task remembers.
+ORDER = np.uint64(0x9E3779B97F4A7C15)
+REMEMBERED = 1 << 20
 
 
-def shingle_set(text: str | None, words: int) -> np.ndarray:
+class WordHashes(dict):
+    """Hashes of words, each computed once; forgotten when there are too many."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = value = xxhash.xxh64_intdigest(word)
+        return value
+
+
+def shingle_set(text: str | None, words: int, hashes: WordHashes) -> np.ndarray:
     """The sorted 64-bit hashes of a text's distinct runs of ``words`` words; of the whole text if it has fewer."""
     found = (text or "").encode("utf-8", "replace").lower().split()
-    if not found:
-        return np.empty(0, np.uint64)
-    joined = b" ".join(found)
-    ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)) + 1) - 1
-    starts = np.concatenate(([0], ends[:-1] + 1))
     width = min(words, len(found))
-    spans = zip(starts[: len(found) - width + 1].tolist(), ends[width - 1 :].tolist(), strict=True)
-    digest = xxhash.xxh64_intdigest
-    return np.unique(np.fromiter((digest(joined[s:e]) for s, e in spans), np.uint64))
+    if not width:
+        return np.empty(0, np.uint64)
+    each = np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found))
+    runs = np.full(len(found) - width + 1, width, np.uint64)
+    for i in range(width):
+        runs = (runs ^ (runs >> np.uint64(29))) * ORDER + each[i : len(runs) + i]
+    return np.unique(runs)
 
 
-def chosen_branches(shingles: np.ndarray) -> list[np.ndarray]:
-    """For each level of each tree the hashes of the shingles whose branches the set takes."""
-    if not len(shingles):
-        return [np.empty(0, np.int64)] * len(FUNCTIONS)
-    limit = np.uint64(min(2.0**64 - 2048, BRANCHES / len(shingles) * 2.0**64))
-    found: list[list[np.ndarray]] = [[] for _ in FUNCTIONS]
+def chosen_branches(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The functions under which a shingle's hash is among the least, and these hashes: the branches the set takes."""
+    limit = np.uint64(min(BRANCHES / max(1, len(shingles)) * 2.0**64, 2.0**64 - 2048))
+    functions, branches = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for at in range(0, len(shingles), SHINGLE_BLOCK):
         hashed = shingles[at : at + SHINGLE_BLOCK] * FUNCTIONS[:, None]
-        which, column = np.nonzero(hashed <= limit)
-        cuts = np.searchsorted(which, np.arange(1, len(FUNCTIONS)))
-        for own, part in zip(found, np.split(hashed[which, column], cuts), strict=True):
-            own.append(part)
-    return [np.concatenate(parts).view(np.int64) for parts in found]
+        function, column = np.nonzero(hashed <= limit)
+        functions.append(function)
+        branches.append(hashed[function, column])
+    return np.concatenate(functions), np.concatenate(branches)
 
 
 def sketch(shingles: np.ndarray) -> bytes:
@@ -94,27 +106,33 @@ def maybe_similar(sketches: np.ndarray, least: float) -> np.ndarray:
     return near
 
 
+def common_shingles(sets: Sequence[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets share, counted on bitmaps over ``SHINGLE_BLOCK`` shared shingles at a time."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, shingle, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = holders[shingle] > 1
+    column = (np.cumsum(holders > 1) - 1)[shingle[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[shared][order], column[order]
+    common = np.zeros((len(sets), len(sets)), np.int64)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, SHINGLE_BLOCK):
+        low, high = np.searchsorted(column, [start, start + SHINGLE_BLOCK])
+        width = min(SHINGLE_BLOCK, -(-(int(column[high - 1]) - start + 1) // 64) * 64)
+        held = np.zeros((len(sets), width), bool)
+        held[owner[low:high], column[low:high] - start] = True
+        bits = np.packbits(held, axis=1).view(np.uint64)
+        for i in range(len(sets)):
+            common[i, :i] += np.bitwise_count(bits[i] & bits[:i]).sum(axis=1, dtype=np.int64)
+    return common
+
+
 def links(sets: Sequence[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs of similar sets that join the same groups as all such pairs would."""
-    root = list(range(len(sets)))
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = root[root[i]]
-            i = root[i]
-        return i
-
-    found = []
-    for i, own in enumerate(sets):
-        for j in range(i):
-            small, large = sorted((len(own), len(sets[j])))
-            if small * 100 < percent * large or find(i) == find(j):
-                continue
-            common = small + large - len(np.union1d(own, sets[j]))
-            if 100 * common >= percent * (small + large - common):
-                root[find(i)] = find(j)
-                found.append((i, j))
-    return found
+    """Each set with the first one that similar sets connect it to, itself left out."""
+    sizes = np.array([len(s) for s in sets], np.int64)
+    common = common_shingles(sets)
+    similar = np.tril(100 * common >= percent * (sizes[:, None] + sizes - common), -1)
+    first = smallest_linked(len(sets), *np.nonzero(similar))
+    return [(i, int(first[i])) for i in np.flatnonzero(first != np.arange(len(sets))).tolist()]
 
 
 def with_sets(docs: DataFrame, id: str, text: str, words: int) -> DataFrame:
@@ -122,14 +140,21 @@ def with_sets(docs: DataFrame, id: str, text: str, words: int) -> DataFrame:
     schema = T.StructType([docs.schema[id], *T.StructType.fromDDL(SCHEMA).fields])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_set(t, words) for t in batch.column(1).to_pylist()]
+            sets = [shingle_set(t, words, hashes) for t in batch.column(1).to_pylist()]
+            taken = [chosen_branches(s) for s in sets]
+            ends = np.cumsum([0, *(len(functions) for functions, _ in taken)])
+            functions, branches = (np.concatenate([own[k] for own in taken] or [np.empty(0)]) for k in (0, 1))
+            steps = pa.StructArray.from_arrays(
+                [pa.array(functions.astype(np.int32)), pa.array(branches.astype(np.uint64).view(np.int64))], ["function", "branch"]
+            )
             columns = [
                 batch.column(0),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                 pa.array([sketch(s) for s in sets], pa.binary()),
-                pa.array([chosen_branches(s) for s in sets], pa.list_(pa.list_(pa.int64()))),
+                pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), steps),
             ]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
@@ -137,38 +162,38 @@ def with_sets(docs: DataFrame, id: str, text: str, words: int) -> DataFrame:
 
 
 def _nodes(sets: DataFrame, trees: range) -> DataFrame:
-    """``(node, id)`` of all nodes with two documents or more, cut to at most ``NODE`` each.
+    """``(node, id)`` of all nodes that hold documents not linked yet; larger ones branch again.
 
-    Nodes that are still larger at the last level are cut into blocks, and each two blocks
-    make one node, so that no pair is lost.
+    Below the first level a tree goes on with the functions of the trees after it, and takes only
+    the least of their hashes. What is still too large after ``LEVELS`` levels shares much of its
+    text, so it would never part: it is cut into blocks, and each two blocks are compared, which
+    loses no pair.
     """
-    tree = F.explode(F.sequence(F.lit(trees[0]), F.lit(trees[-1]))).alias("tree")
-    at = sets.select("id", "branches", tree)
-    at = at.select("id", "tree", F.explode(F.col("branches")[F.col("tree")]).alias("branch"))
-    at = at.select("id", "tree", F.xxhash64("tree", "branch").alias("node"))
+    at = sets.select("id", "label", F.inline("branches")).where(F.col("function").between(trees[0], trees[-1]))
+    at = at.select("id", "label", F.col("function").alias("tree"), F.xxhash64("function", "branch").alias("node"))
     done = []
     for level in range(1, LEVELS + 1):
-        sizes = durable(at.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"))
+        apart = F.min("label") < F.max("label")
+        sizes = at.groupBy("node").agg(F.count("*").alias("size"), apart.alias("apart")).where("apart")
+        sizes = durable(sizes.select("node", "size"))
         sized = at.join(sizes, "node")
         done.append(sized.where(F.col("size") <= NODE).select("node", "id"))
-        large = sized.where(F.col("size") > NODE)
         if sizes.where(F.col("size") > NODE).isEmpty():
             break
-        if level < LEVELS:
-            deeper = F.explode(F.col("branches")[F.col("tree") + TREES * level]).alias("branch")
-            at = large.join(sets.select("id", "branches"), "id").select("id", "tree", "node", deeper)
-            at = durable(at.select("id", "tree", F.xxhash64("node", "branch").alias("node")))
-        else:
+        if level == LEVELS:
             blocks = F.ceil(2 * F.col("size") / NODE)
             block = F.pmod(F.xxhash64("id"), blocks)
             other = F.explode(F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda i: i != block))
-            pairs = large.select("node", "id", block.alias("block"), other.alias("other"))
-            pair = F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other"))
-            done.append(pairs.select(pair.alias("node"), "id"))
-    nodes = done[0]
-    for more in done[1:]:
-        nodes = nodes.union(more)
-    return nodes
+            rest = sized.where(F.col("size") > NODE).select("node", "id", block.alias("block"), other.alias("other"))
+            done.append(rest.select(F.xxhash64("node", F.least("block", "other"), F.greatest("block", "other")).alias("node"), "id"))
+            break
+        function = (F.col("tree") + level) % TREES
+        limit = F.lit(DEEPER * 2.0**64) / F.col("n")
+        large = sized.where(F.col("size") > NODE).join(sets.select("id", "n", "branches"), "id")
+        deeper = large.select("id", "label", "tree", "node", function.alias("next"), limit.alias("limit"), F.inline("branches"))
+        deeper = deeper.where("function = next AND branch <= limit")
+        at = durable(deeper.select("id", "label", "tree", F.xxhash64("node", "branch").alias("node")))
+    return reduce(DataFrame.union, done)
 
 
 def _candidates(nodes: DataFrame, sets: DataFrame, least: float) -> DataFrame:
@@ -199,9 +224,10 @@ def _confirmed(clusters: DataFrame, docs: DataFrame, words: int, percent: int) -
     """Links ``(a, b)`` within the clusters, confirmed on the full sets."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for cluster in runs(batches, ["cluster"]):
             ids = cluster["id"].to_pylist()
-            found = links([shingle_set(t, words) for t in cluster["text"].to_pylist()], percent)
+            found = links([shingle_set(t, words, hashes) for t in cluster["text"].to_pylist()], percent)
             ends = [pa.array([ids[pair[k]] for pair in found], pa.int64()) for k in (0, 1)]
             yield pa.RecordBatch.from_arrays(ends, ["a", "b"])
 
@@ -224,21 +250,24 @@ def similar_documents(
     named = docs.select(F.col(id).cast("long").alias("id"), F.col(text).alias("text"))
     rows = durable(with_sets(named, "id", "text", shingle_words))
     distinct = rows.where("n > 0 AND id IS NOT NULL").groupBy("digest")
-    sets = durable(distinct.agg(F.min("id").alias("id"), F.first(F.struct("sketch", "branches")).alias("_own")).select(
-        "digest", "id", "_own.*"
-    ))
-    edges, members, start = None, None, 0
+    own = distinct.agg(F.min("id").alias("id"), F.first(F.struct("n", "sketch", "branches")).alias("_own"))
+    sets = durable(own.select("digest", "id", "_own.*"))
+    fewest = -(-percent // max(1, 100 - percent))  # smaller sets are equal or not similar
+    edges, members, seen, start = None, None, None, 0
     for trees in WAVES:
         labelled = sets.withColumn("label", F.col("id"))
         if members is not None:
             labelled = sets.join(members, sets["id"] == members["node"], "left").select(
                 sets["*"], F.coalesce("component", "id").alias("label")
             )
-        labelled = durable(labelled.drop("digest"))
-        clusters = durable(_candidates(_nodes(labelled, range(start, start + trees)), labelled, percent / 100))
+        labelled = labelled.where(F.col("n") >= fewest).drop("digest")
+        clusters = _candidates(_nodes(labelled, range(start, start + trees)), labelled, percent / 100)
+        if seen is not None:  # compared before, and not all linked
+            clusters = clusters.join(seen.select("cluster").distinct(), "cluster", "left_anti")
+        clusters = seen = durable(clusters)
         found = durable(_confirmed(clusters, named, shingle_words, percent))
         edges = found if edges is None else edges.union(found)
-        members = connected_components(edges)
+        members = durable(connected_components(edges))
         start += trees
     # Copies of one set may be many: they take their component from one row for each part of the table.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
