@@ -2,6 +2,7 @@ import math
 import os
 
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from tests.llm.helpers import documents, empty, odd_documents, prose
@@ -60,3 +61,9 @@ def test_decoding_gives_the_text_back(spark):
 
 def test_one_best_needs_no_alternatives(spark):
     assert encode_pieces(documents(spark, [prose(1)]), PATH, n_best=1).first().alternatives == []
+
+
+def test_token_ids_are_the_librarys(spark):
+    library = sentencepiece.SentencePieceProcessor(model_file=PATH)
+    for row in encode_pieces(odd_documents(spark), PATH).collect():
+        assert row.token_ids == library.encode(row.text or "")

@@ -84,6 +84,7 @@ def run_piece_encoding(spark: SparkSession, tables_dir: str, tokenizer_dir: str
         F.size("pieces").cast("long").alias("n_pieces"),
         "score",
         "pieces",
+        "token_ids",
         "alternatives",
         (decode_pieces(F.col("pieces"), path) == F.coalesce("text", F.lit(""))).alias("round_trip"),
     )

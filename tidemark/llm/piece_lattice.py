@@ -21,9 +21,11 @@ from tidemark.llm.common import without
 MARK = "▁"  # how a model file writes a space
 # What no piece crosses: the end of a run of letters before a space, and line feeds.
 SEGMENT = re.compile(r"\n| *[^ \n]+| +")
-# Distinct segments a task remembers; with more, it starts anew at the next batch.
-REMEMBERED = 400_000
+# Distinct segments a Python process remembers; with more, it starts anew at the next batch.
+REMEMBERED = 200_000
 UNKNOWN_PENALTY = 10.0
+# Texts encoded at once, so that their ids need little memory.
+PART = 500
 
 Edge = tuple[int, int, float]  # start, entry of the piece table, score
 CHANGE = pa.struct([("segment", pa.int32()), ("pieces", pa.list_(pa.int32()))])
@@ -39,6 +41,22 @@ class PieceTable:
     byte_ids: list[int]
     longest: int
     unknown: float
+    prefixes: dict[str, tuple[int, float] | tuple[()]]  # of all pieces; empty where no piece ends
+    model: bytes  # the model file's content
+    segments: Segments | None = None
+    processor: sentencepiece.SentencePieceProcessor | None = None
+
+    def known_segments(self) -> Segments:
+        """What this process has searched, over all tasks that it runs; started anew when too large."""
+        if self.segments is None or len(self.segments) > REMEMBERED:
+            self.segments = Segments(self)
+        return self.segments
+
+    def library_ids(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids that the library itself gives, which models trained with this tokenizer expect."""
+        if self.processor is None:
+            self.processor = sentencepiece.SentencePieceProcessor(model_proto=self.model)
+        return [np.array(self.processor.encode(text, out_type=int), np.int32) for text in texts]
 
     @classmethod
     def load(cls, model_file: str) -> PieceTable:
@@ -69,7 +87,8 @@ class PieceTable:
                 p: (i, -math.log(min(-score, len(normal)) + 2) - total) for p, (i, score) in normal.items()
             }
         unknown = min(score for _, score in normal.values()) - UNKNOWN_PENALTY
-        return cls(normal, surface, byte_ids, max(map(len, normal)), unknown)
+        prefixes = {piece[:end]: () for piece in normal for end in range(1, len(piece))} | normal
+        return cls(normal, surface, byte_ids, max(map(len, normal)), unknown, prefixes, model.serialized_model_proto())
 
     def lattice(self, segment: str) -> tuple[list[float], list[list[Edge]]]:
         """Forward Viterbi: the best score up to each place, and the pieces that end there.
@@ -123,25 +142,37 @@ class PieceTable:
     def best(self, segment: str) -> tuple[float, list[int], float]:
         """The best segmentation with its score, and how far the second best falls behind.
 
-        Every other path uses a piece off the best path, so the second best score is the
-        highest of a path through such a piece: forward score, piece, backward score.
+        One forward pass keeps the two best scores up to each place: the second best way to a
+        place ends with another piece, or is the second best way to where its last piece starts.
         """
-        best, ending = self.lattice(segment)
-        size = len(segment)
-        after = [-math.inf] * size + [0.0]
-        way, place, second, ids = set(), size, -math.inf, []
+        size, prefixes = len(segment), self.prefixes
+        best, second = [0.0] + [-math.inf] * size, [-math.inf] * (size + 1)
+        last = [(0, -1)] * (size + 1)
+        for start in range(size):
+            here, behind = best[start], second[start]
+            for end in range(start + 1, size + 1):
+                found = prefixes.get(segment[start:end])
+                if found is None:
+                    if end > start + 1:
+                        break
+                    found = (-1, self.unknown)
+                elif not found:  # only the start of longer pieces
+                    if end > start + 1:
+                        continue
+                    found = (-1, self.unknown)
+                total = here + found[1]
+                if total > best[end]:
+                    second[end] = max(best[end], behind + found[1])
+                    best[end], last[end] = total, (start, found[0])
+                elif total > second[end]:
+                    second[end] = total
+        ids: list[Sequence[int]] = []
+        place = size
         while place:
-            start, entry, _ = max(ending[place], key=lambda e: best[e[0]] + e[2])
-            way.add((start, place))
+            start, entry = last[place]
             ids.append(self.ids_of(segment, start, entry))
             place = start
-        for end in range(size, 0, -1):
-            for start, _, score in ending[end]:
-                behind = score + after[end]
-                after[start] = max(after[start], behind)
-                if (start, end) not in way:
-                    second = max(second, best[start] + behind)
-        return best[-1], [i for piece in reversed(ids) for i in piece], best[-1] - second
+        return best[-1], [i for piece in reversed(ids) for i in piece], best[-1] - second[-1]
 
 
 class Segments(dict):
@@ -191,28 +222,29 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", n_best:
 
     * ``pieces``: the ids of the segmentation with the highest sum of piece scores, for the
       text with a space before it, as the library encodes it; ``score``: that sum.
+    * ``token_ids``: the ids that the tokenizer's library gives, for models trained with it. A BPE
+      model merges by rank, so these can differ from the best segmentation.
     * ``alternatives``: the second to ``n_best``-th best, each with its score and the segments
       (numbered from 0, each a word with the spaces before it) that it splits otherwise.
 
-    Each distinct segment is searched once per task. Null and empty texts have no pieces, a
+    Each Python process searches a distinct segment once, whatever tasks it runs. Null and empty texts have no pieces, a
     score of 0 and no alternatives. Input columns named like a result are replaced.
     """
-    docs = without(docs, ["pieces", "score", "alternatives"])
+    docs = without(docs, ["pieces", "score", "token_ids", "alternatives"])
     table = docs.sparkSession.sparkContext.broadcast(PieceTable.load(model_file))
 
     @F.arrow_udf(
-        "pieces array<int>, score double, "
+        "pieces array<int>, score double, token_ids array<int>, "
         "alternatives array<struct<score: double, changes: array<struct<segment: int, pieces: array<int>>>>>"
     )
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        segments = Segments(table.value)
-        for batch in batches:
-            if len(segments) > REMEMBERED:
-                segments = Segments(table.value)
+        parts = (batch.slice(at, PART) for batch in batches for at in range(0, max(1, len(batch)), PART))
+        for batch in parts:
+            segments = table.value.known_segments()
+            texts = [text or "" for text in batch.to_pylist()]
             # Every text as the numbers of its segments.
             coded = [
-                np.fromiter(map(segments.__getitem__, SEGMENT.findall(f" {text}") if text else ()), np.int64)
-                for text in (value.as_py() for value in batch)
+                np.fromiter(map(segments.__getitem__, SEGMENT.findall(f" {text}") if text else ()), np.int64) for text in texts
             ]
             ids, starts = np.array(segments.ids, np.int32), np.array(segments.starts)
             scores, gaps = np.array(segments.scores), np.array(segments.gaps)
@@ -229,13 +261,16 @@ def encode_pieces(docs: DataFrame, model_file: str, text: str = "text", n_best:
                         for loss, changes in more
                     ]
                 )
-            offsets = np.cumsum([0, *map(len, pieces)])
+            offsets, own_ids = np.cumsum([0, *map(len, pieces)]), table.value.library_ids(texts)
             columns = [
                 pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate([ids[:0], *pieces]))),
                 pa.array(totals, pa.float64()),
+                pa.ListArray.from_arrays(
+                    pa.array(np.cumsum([0, *map(len, own_ids)]), pa.int32()), pa.array(np.concatenate([ids[:0], *own_ids]))
+                ),
                 pa.array(others, ALTERNATIVES),
             ]
-            yield pa.StructArray.from_arrays(columns, ["pieces", "score", "alternatives"])
+            yield pa.StructArray.from_arrays(columns, ["pieces", "score", "token_ids", "alternatives"])
 
     encoded = docs.withColumn("_encoded", encode(F.col(text).cast("string")))
     return encoded.select("*", "_encoded.*").drop("_encoded")
