@@ -2,6 +2,9 @@
 dimension, time ranges pushed into the scan, map-side partial aggregation,
 bounded top-k operators, no Python in the transforms, one JSON parse per row."""
 
+import math
+import re
+
 import pytest
 
 from tidemark.operators.changes import valid_inserts
@@ -70,3 +73,9 @@ def test_no_python_in_transforms(spark, tables):
 def test_json_is_parsed_once_per_message(spark, tables):
     text = optimized(valid_inserts(messages(spark, tables)))
     assert text.count("parseJson") == 1
+
+
+def test_rolling_leaderboard_takes_more_tasks_for_more_events(spark, tables, monkeypatch):
+    monkeypatch.setattr(history, "WINDOW_ROWS_PER_TASK", 1000, raising=False)
+    tasks = math.ceil(spark.read.parquet(f"{tables}/engagement_events.parquet").count() * 10 / 1000)
+    assert re.search(rf"hashpartitioning\(content_id#\d+L, {tasks}\)", plan(history.run_rolling_top_content(spark, tables)))

@@ -25,14 +25,23 @@ def top_content(scores: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     return ranked.select("rank", "content_id", F.col("score").cast("bigint").alias("score"))
 
 
-def rolling_top_content(buckets: DataFrame, minutes: int = 10, k: int = DEFAULT_K) -> DataFrame:
+def rolling_top_content(
+    buckets: DataFrame, minutes: int = 10, k: int = DEFAULT_K, partitions: int | None = None
+) -> DataFrame:
     """The leaderboard at every minute: a ``minutes``-long window sliding by one.
 
     Each bucket is added to the ``minutes`` windows that cover it, the windows
     are summed per content, and the top ``k`` per window are kept.  The filter on
     ``row_number`` plans as a window group limit, so each task trims every window
     to ``k`` rows before the final ranking shuffle.
+
+    Buckets are dealt out by content before they multiply, so the sums need no
+    further shuffle; a content has one bucket a minute at most, so none is hot.  A
+    task holds ``minutes`` times its buckets in memory: with large tables, give as
+    many ``partitions`` as keep that small.
     """
+    by_content = [partitions, "content_id"] if partitions else ["content_id"]
+    buckets = buckets.repartition(*by_content)
     shifted = buckets.select(
         F.explode(F.sequence(F.lit(0), F.lit(minutes - 1))).alias("_shift"), "minute", "content_id", "score"
     ).select(

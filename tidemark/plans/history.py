@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from tidemark.plans.common import DEFAULT_AS_OF, content, enriched_history, hist
 from tidemark.sources.tables import in_time_range, table_path
 
 WATCH_TIME = "decimal(27,6)"
+# Sums of one content in one window that a task holds at most, about 100 bytes each.
+WINDOW_ROWS_PER_TASK = 2_500_000
 
 
 def run_read_content(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,9 +112,13 @@ def run_top_content(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, k
 
 
 def run_rolling_top_content(spark: SparkSession, tables_dir: str, minutes: int = 10, k: int = ranking.DEFAULT_K) -> DataFrame:
-    """The leaderboard at every minute of the history."""
-    buckets = aggregates.minute_counts(history(spark, tables_dir).select("event_ts", "content_id"))
-    return ranking.rolling_top_content(buckets, minutes, k)
+    """The leaderboard at every minute of the history.
+
+    The number of tasks follows the number of events, so that a task's memory doesn't grow with the history.
+    """
+    events = history(spark, tables_dir).select("event_ts", "content_id")
+    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(events.count() * minutes / WINDOW_ROWS_PER_TASK))
+    return ranking.rolling_top_content(aggregates.minute_counts(events), minutes, k, partitions)
 
 
 def run_recent_events(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
