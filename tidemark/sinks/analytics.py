@@ -102,7 +102,7 @@ def merge_enriched(batch: DataFrame, target: str, batch_id: int, writer_id: str,
     existing = read_analytics(spark, target, with_partitions=True)
     if existing is not None:
         others = existing.where(~((F.col("_writer") == str(writer_id)) & (F.col("_batch") == int(batch_id))))
-        candidates = candidates.join(others.select("event_id").distinct(), "event_id", "left_anti").select(*cols)
+        candidates = candidates.join(others.select("event_id"), "event_id", "left_anti").select(*cols)
     _write_partition(_tag(candidates, writer_id, batch_id), target)
 
 
