@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.operators.enrich import sized_broadcast
 from tidemark.schemas import ARRIVAL_ORDER, ENRICHED_COLUMNS
 from tidemark.sinks.stored import read_if_written
 
@@ -110,35 +112,39 @@ def compact_enriched(spark: SparkSession, target: str, order_columns: list[str]
     """Rewrites the table with one row per ``event_id``: the copy first by
     ``order_columns`` (arrival order when the table carries it).
 
-    Only partitions that hold a dropped copy are rewritten, each through
-    dynamic partition overwrite.  When some partition would be left with no
-    row at all (it held only later copies) the whole table is rewritten
-    instead, as a partition cannot be emptied by an overwrite of its rows.
-    The kept rows are checkpointed first so the write never reads the files it
-    replaces.  Returns the number of rows removed; a second run finds none and
-    writes nothing.
+    Repeated ids are found from the id column alone, and only their rows are compared. Only
+    partitions that hold a dropped copy are rewritten, through dynamic partition overwrite: it
+    puts the new files in place once all are written, so the rows are read from the table itself.
+    A partition that held only later copies then gets a file without rows. After a crash at any
+    point, another run finishes the work.  Returns the number of rows removed; a second run finds
+    none and writes nothing.
     """
     table = read_analytics(spark, target, with_partitions=True)
     if table is None:
         return 0
     order = [c for c in order_columns if c in table.columns] + PARTITION_COLUMNS
     rest = [c for c in table.columns if c not in order and c != "event_id"]
-    ranked = table.groupBy("event_id").agg(
-        F.min(F.struct(*order, *rest)).alias("_keep"), F.count(F.lit(1)).alias("_copies")
+    repeated = (
+        table.where(F.col("event_id").isNotNull())
+        .groupBy("event_id")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .where(F.col("_copies") > 1)
+        .checkpoint(eager=True)
     )
-    dupes = ranked.where(F.col("_copies") > 1).select("event_id", "_copies", "_keep.*").checkpoint(eager=True)
-    removed = dupes.agg(F.sum(F.col("_copies") - 1)).first()[0] or 0
+    removed = repeated.agg(F.sum(F.col("_copies") - 1)).first()[0] or 0
     if removed == 0:
         return 0
-    dupe_ids = dupes.select("event_id")
-    kept_copies = dupes.select(*table.columns)
-    singles = table.join(dupe_ids, "event_id", "left_anti")
-    touched = table.join(dupe_ids, "event_id", "left_semi").select(*PARTITION_COLUMNS).distinct()
-    keeps = singles.join(touched, PARTITION_COLUMNS, "left_semi").select(*table.columns).unionByName(kept_copies)
-    emptied = touched.join(keeps.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti")
-    if emptied.isEmpty():
-        _write_partition(keeps.checkpoint(eager=True), target)
-        return int(removed)
-    whole = singles.select(*table.columns).unionByName(kept_copies).checkpoint(eager=True)
-    whole.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*PARTITION_COLUMNS).parquet(target)
+    ids = sized_broadcast(repeated.select("event_id"))
+    copies = table.join(ids, "event_id", "left_semi")
+    first = copies.groupBy("event_id").agg(F.min(F.struct(*order, *rest)).alias("_keep"))
+    kept = first.select("event_id", "_keep.*").select(*table.columns).checkpoint(eager=True)
+    folder = F.regexp_extract("_metadata.file_path", "^(.*)/", 1)
+    touched = table.select("event_id", *PARTITION_COLUMNS, folder.alias("_folder")).join(ids, "event_id", "left_semi")
+    touched = touched.groupBy(*PARTITION_COLUMNS).agg(F.min("_folder").alias("_folder")).checkpoint(eager=True)
+    singles = table.join(ids, "event_id", "left_anti").join(F.broadcast(touched), PARTITION_COLUMNS, "left_semi")
+    keeps = singles.select(*table.columns).unionByName(kept)
+    emptied = touched.join(keeps.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti").collect()
+    _write_partition(keeps, target)
+    for partition in emptied:
+        table.drop(*PARTITION_COLUMNS).limit(0).write.mode("overwrite").parquet(unquote(partition["_folder"]))
     return int(removed)
