@@ -18,7 +18,7 @@ from tidemark.sources.tables import in_time_range, table_path
 
 WATCH_TIME = "decimal(27,6)"
 # Sums of one content in one window that a task holds at most, about 100 bytes each.
-WINDOW_ROWS_PER_TASK = 2_500_000
+WINDOW_ROWS_PER_TASK = 1_000_000
 
 
 def run_read_content(spark: SparkSession, tables_dir: str) -> DataFrame:
