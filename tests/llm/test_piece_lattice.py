@@ -1,12 +1,13 @@
 import math
 import os
+import random
 
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
 from tests.llm.helpers import documents, empty, odd_documents, prose
-from tidemark.llm.piece_lattice import PieceTable, decode_pieces, encode_pieces
+from tidemark.llm.piece_lattice import SEGMENT, PieceTable, Segments, decode_pieces, encode_pieces, split_segments
 
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 
@@ -67,3 +68,32 @@ def test_token_ids_are_the_librarys(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=PATH)
     for row in encode_pieces(odd_documents(spark), PATH).collect():
         assert row.token_ids == library.encode(row.text or "")
+
+
+def test_many_segments_at_once_equal_one_by_one(table):
+    rng = random.Random(5)
+    letters = "etaoinshr\u00e9\u65e5\U0001f600"
+    texts = {" " + "".join(rng.choices(letters, k=rng.randint(1, 12))) for _ in range(600)} | {"\n", "  "}
+    segments = Segments(table)
+    segments.learn(texts)
+    at = own_at = 0
+    for i, text in enumerate(segments.texts):
+        ids = segments.ids[at : (at := at + segments.counts[i])].tolist()
+        assert (segments.scores[i], ids, segments.gaps[i]) == table.best(text)
+        own = segments.own_ids[own_at : (own_at := own_at + segments.own_counts[i])].tolist()
+        # The library puts a space before a text.
+        assert own == (table.library_ids(text[1:]).tolist() if text[1:] else table.library_ids(text).tolist()[1:])
+    assert set(segments) == texts
+
+
+def test_splitting_finds_the_segments():
+    rng = random.Random(6)
+    for _ in range(3000):
+        text = "".join(rng.choices("ab \n\0\t", weights=[5, 5, 3, 2, 0.2, 1], k=rng.randint(1, 12)))
+        assert split_segments(text) == SEGMENT.findall(f" {text}")
+
+
+def test_decoding_needs_no_second_python_process(spark):
+    encoded = encode_pieces(documents(spark, ["a b"]), PATH)
+    plan = encoded.select(decode_pieces(F.col("pieces"), PATH))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
