@@ -15,6 +15,7 @@ from tests.test_changes_model import assert_counter_equal, model_rows, rows_of
 from tidemark.plans import streams
 from tidemark.plans.common import messages
 from tidemark.sources.tables import table_path
+from tidemark.streaming import pipeline as pipeline_module
 
 COLS = ["event_id", "content_id", "user_id", "event_type", "event_ts", "duration_ms", "device", "content_type",
         "length_seconds", "engagement_seconds", "engagement_pct", "accepted_at"]
@@ -212,3 +213,23 @@ def test_a_batch_writes_only_the_keys_it_changed(spark):
     written = spark.read.parquet(state.changes).where("_batch = 1").collect()
     assert [(r["content_id"], r["event_count"]) for r in written] == [(3, 2), (3, 2)]
     assert {r["content_id"]: r["score"] for r in state.minute_counts().collect()} == {1: 1, 2: 1, 3: 2}
+
+
+def test_a_small_batch_writes_few_files_and_holds_no_needless_text(spark, odd, monkeypatch):
+    path, root = odd[0], tempfile.mkdtemp(prefix="tidemark-files-")
+    held = []
+    rejects = pipeline_module.rejects_from_decoded
+    monkeypatch.setattr(pipeline_module, "rejects_from_decoded", lambda d, ops: held.append(
+        (d.where("raw_value is not null and not corrupt and event_id is not null").count(), d.count())) or rejects(d, ops))
+    shuffled = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        handler = pipeline_module.EngagementPipeline(
+            spark, streams.content_reader(table_path(path, "content_catalog")), pipeline_module.PipelineLayout(root), "w")
+        handler(messages(spark, path), 0)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffled)
+    files = spark.read.parquet(f"{root}/events_enriched").inputFiles()
+    assert len(files) <= spark.sparkContext.defaultParallelism
+    with_text, all_rows = held[0]
+    assert with_text < all_rows / 10

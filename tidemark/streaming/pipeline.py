@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_BROADCAST_MAX_ROWS
 from tidemark.functions.payload import event_payload
-from tidemark.operators.changes import decode_changes, rejects_from_decoded, valid_from_decoded
+from tidemark.operators.changes import decode_changes, keep_text_of_rejects, rejects_from_decoded, valid_from_decoded
 from tidemark.operators.dedup import DEFAULT_TTL_SECONDS, accept_first_copies
 from tidemark.operators.enrich import enrich
 from tidemark.schemas import ENRICHED_COLUMNS, EVENT_COLUMNS
@@ -42,6 +42,9 @@ from tidemark.sources.tables import spread
 from tidemark.streaming.state import EngagementState
 from tidemark.sinks.stored import read_if_written
 
+# Accepted rows in a file, about 50 MB, once a batch has more than one file for every core.
+ROWS_PER_FILE = 1_000_000
+
 
 def writer_identity(checkpoint: str) -> str:
     """A stable writer id for one checkpoint location."""
@@ -152,11 +155,14 @@ class EngagementPipeline:
             return held[-1]
 
         try:
-            decoded = hold(decode_changes(spread(batch), keep_text=True))
+            decoded = hold(keep_text_of_rejects(decode_changes(spread(batch), keep_text=True), self.ops))
             self._write_partition(rejects_from_decoded(decoded, self.ops), self.layout.rejects, batch_id)
             enriched = hold(self.accept(decoded, batch_id, hold))
-            if enriched.isEmpty():
+            rows = enriched.count()
+            if not rows:
                 return
+            # Held rows keep the shuffle's partitions, and each would become a file however few rows it has.
+            enriched = enriched.coalesce(max(self.spark.sparkContext.defaultParallelism, rows // ROWS_PER_FILE))
             publish_batch(enriched, self.layout.analytics, batch_id, self.writer_id, ENRICHED_COLUMNS + ["accepted_at"])
             self.accepted.record(enriched, self.writer_id, batch_id)
             if self.fan_out and self.transport is not None:
